@@ -22,6 +22,16 @@ def language_index(tags_col: str, vocabulary: Sequence[str]):
     return F.when(pos > 0, (pos - F.lit(1)).cast("int"))
 
 
+def language_name(idx, vocabulary: Sequence[str]):
+    """The vocabulary entry at a 0-based index column, NULL for a NULL index.
+
+    The NULL test is explicit: ``element_at`` with a NULL index is not reliably NULL in
+    generated code on Spark 4.1 (it can return the last element).
+    """
+    vocab = F.array(*[F.lit(v) for v in vocabulary])
+    return F.when(idx.isNotNull(), F.element_at(vocab, idx + F.lit(1)))
+
+
 def answer_stats(postings: DataFrame) -> DataFrame:
     """``parent_id, n_answers, best_score`` per answered parent (orphans included)."""
     return answers(postings).groupBy("parent_id").agg(

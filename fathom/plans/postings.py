@@ -45,7 +45,7 @@ def distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lang_name(idx: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in LANGUAGES]), idx + F.lit(1))
+    return threads.language_name(idx, LANGUAGES)
 
 
 def language_questions(spark: SparkSession, data_dir: str) -> DataFrame:
