@@ -110,23 +110,29 @@ class KMeansResult:
     trace: list[int]
 
 
+def kmeans_compact(compact: DataFrame, centres: Sequence[Centre], eta: float = 20.0, max_iter: int = 120) -> KMeansResult:
+    """Iterate :func:`update_centres` over a compact ``x, y, weight`` table (which the
+    caller should persist) until the summed squared shift is below ``eta``."""
+    current = [(int(a), int(b)) for a, b in centres]
+    trace: list[int] = []
+    steps = 0
+    while steps < max_iter:
+        step = update_centres(compact, current)
+        steps += 1
+        trace.append(step.total_shift)
+        current = step.new
+        if step.total_shift < eta:
+            break
+    return KMeansResult(current, steps, trace)
+
+
 def kmeans(
     points: DataFrame, centres: Sequence[Centre], eta: float = 20.0, max_iter: int = 120, x: str = "x", y: str = "y"
 ) -> KMeansResult:
-    """Iterate :func:`update_centres` until the summed squared shift is below ``eta``."""
+    """k-means over raw points: collapse them, persist the compact table, iterate."""
     compact = compact_points(points, x=x, y=y).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        current = [(int(a), int(b)) for a, b in centres]
-        trace: list[int] = []
-        steps = 0
-        while steps < max_iter:
-            step = update_centres(compact, current)
-            steps += 1
-            trace.append(step.total_shift)
-            current = step.new
-            if step.total_shift < eta:
-                break
-        return KMeansResult(current, steps, trace)
+        return kmeans_compact(compact, centres, eta, max_iter)
     finally:
         compact.unpersist()
 

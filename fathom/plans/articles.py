@@ -15,7 +15,7 @@ from fathom.operators import text
 from fathom.plans.languages import LANGUAGES
 from fathom.sources import articles as article_source
 from fathom.sources.storage import new_run_dir, write_table
-from fathom.sources.tables import read_table
+from fathom.sources.tables import read_table, spread
 
 ARTICLE_SEPARATORS = "#%?!. "
 # Stop words of the article word count.
@@ -26,7 +26,7 @@ DUMP_STOP_WORDS = ["the"]
 
 def load_articles(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Valid articles ``line_no, title, text``; malformed lines optionally written to a quarantine."""
-    lines = read_table(spark, data_dir, "page_lines")
+    lines = spread(read_table(spark, data_dir, "page_lines"))
     if quarantine_path:
         article_source.quarantined_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
     return article_source.articles(lines)
@@ -35,7 +35,7 @@ def load_articles(spark: SparkSession, data_dir: str, quarantine_path: str | Non
 def ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the dump, quarantine malformed lines and write the articles table."""
     run = new_run_dir(spark, "ingest_articles")
-    lines = read_table(spark, data_dir, "page_lines")
+    lines = spread(read_table(spark, data_dir, "page_lines"))
     write_table(article_source.quarantined_lines(lines), f"{run}/quarantine")
     return write_table(article_source.articles(lines), f"{run}/articles")
 
@@ -71,7 +71,7 @@ def count_mentions(spark: SparkSession, data_dir: str, keyword: str = "Scala") -
 
 def word_count_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count over every raw line, split on spaces, stop word 'the'."""
-    lines = read_table(spark, data_dir, "page_lines")
+    lines = spread(read_table(spark, data_dir, "page_lines"))
     return text.word_count(lines, "line", " ", DUMP_STOP_WORDS)
 
 
@@ -86,16 +86,18 @@ def top_words(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return text.top_words(word_count_dump(spark, data_dir), n)
 
 
-def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.004) -> DataFrame:
-    """Exact line count and a HyperLogLog++ estimate of the distinct dump words.
+def approx_distinct_words(spark: SparkSession, data_dir: str, lg_config_k: int = 18) -> DataFrame:
+    """Exact line count and a HyperLogLog estimate of the distinct dump words.
 
-    ``rsd`` is the relative standard deviation of the sketch; 0.004 keeps the error
-    well inside 2%. The sketch is merged per partition, so no word list is shuffled.
+    The DataSketches HLL sketch with 2^18 buckets has a relative standard error of
+    about 0.2%, so the 2% bound sits near ten standard errors. Each partition builds
+    one sketch and only the sketches are merged: no word list is shuffled. (It is also
+    an order of magnitude faster than ``approx_count_distinct`` at this precision.)
     """
     lines = read_table(spark, data_dir, "page_lines")
     n_lines = lines.agg(F.count(F.lit(1)).alias("lines"))
-    distinct = text.words(lines, "line", " ", DUMP_STOP_WORDS).agg(
-        F.approx_count_distinct("word", rsd).alias("distinct_words")
+    distinct = text.words(spread(lines), "line", " ", DUMP_STOP_WORDS).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)).alias("distinct_words")
     )
     return n_lines.crossJoin(distinct).select(
         F.col("lines").cast("bigint"), F.col("distinct_words").cast("bigint")

@@ -13,6 +13,7 @@ Conventions shared by every job here:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -144,7 +145,8 @@ def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """One Lloyd step from the 45 starting centres: old and new centres, sizes, shifts."""
-    step = cluster.update_centres(cluster.compact_points(vectorize_questions(spark, data_dir)), initial_centres())
+    compact = cluster.compact_points(vectorize_questions(spark, data_dir))
+    step = cluster.update_centres(compact, initial_centres())
     rows = [
         (i, o[0], o[1], n[0], n[1], c, s)
         for i, (o, n, c, s) in enumerate(zip(step.old, step.new, step.points, step.shifts))
@@ -155,8 +157,13 @@ def kmeans_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _centre_sizes(points: DataFrame, centres: list[tuple[int, int]]) -> DataFrame:
-    compact = cluster.compact_points(points)
+def compact_question_points(points: DataFrame) -> DataFrame:
+    """Question points collapsed to ``x, y, lang_index, weight`` and persisted: every
+    k-means step and the final report read this small table, not the postings."""
+    return cluster.compact_points(points, extra=["lang_index"]).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _centre_sizes(compact: DataFrame, centres: list[tuple[int, int]]) -> DataFrame:
     near = cluster.nearest_centre(centres)
     return compact.groupBy(near["centre_index"].cast("int").alias("centre_index")).agg(
         F.sum("weight").alias("points")
@@ -165,22 +172,21 @@ def _centre_sizes(points: DataFrame, centres: list[tuple[int, int]]) -> DataFram
 
 def kmeans_fixed_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means from the 45 fixed starting centres until the summed squared shift is below 20."""
-    points = vectorize_questions(spark, data_dir)
-    result = cluster.kmeans(points, initial_centres(), KMEANS_ETA, KMEANS_MAX_ITER)
-    centres = cluster.centres_frame(spark, result.centres)
-    sizes = _centre_sizes(points, result.centres)
-    return centres.join(sizes, "centre_index", "left").select(
-        "centre_index", "x", "y",
-        F.coalesce(F.col("points"), F.lit(0)).cast("bigint").alias("points"),
-        F.lit(result.steps).cast("int").alias("steps"),
-    )
-
-
-def cluster_report(points: DataFrame, centres: list[tuple[int, int]]) -> DataFrame:
-    """Per non-empty cluster: dominant language (ties: lowest index), its share in
-    percent, the cluster size and the median score (even counts average the two middle
-    values, truncated toward zero). Ordered by median score."""
-    compact = cluster.compact_points(points, extra=["lang_index"])
+    compact = compact_question_points(vectorize_questions(spark, data_dir))
+    try:
+        result = cluster.kmeans_compact(compact, initial_centres(), KMEANS_ETA, KMEANS_MAX_ITER)
+        sizes = {r["centre_index"]: int(r["points"]) for r in _centre_sizes(compact, result.centres).collect()}
+    finally:
+        compact.unpersist()
+    rows = [(i, x, y, sizes.get(i, 0), result.steps) for i, (x, y) in enumerate(result.centres)]
+    return spark.createDataFrame(rows, "centre_index int, x bigint, y bigint, points bigint, steps int")
+
+
+def cluster_report(compact: DataFrame, centres: list[tuple[int, int]]) -> DataFrame:
+    """Per non-empty cluster of a compact ``x, y, lang_index, weight`` table: dominant
+    language (ties: lowest index), its share in percent, the cluster size and the
+    median score (even counts average the two middle values, truncated toward zero).
+    Ordered by median score."""
     near = cluster.nearest_centre(centres)
     assigned = compact.select(near["centre_index"].cast("int").alias("centre_index"), "lang_index", "y", "weight")
     per_lang = assigned.groupBy("centre_index", "lang_index").agg(F.sum("weight").alias("c"))
@@ -203,11 +209,23 @@ def cluster_report(points: DataFrame, centres: list[tuple[int, int]]) -> DataFra
     )
 
 
+REPORT_SCHEMA = "centre_index int, dominant_lang string, lang_percent double, cluster_size bigint, median_score bigint"
+
+
+def _clustered_report(spark: SparkSession, points: DataFrame, centres: list[tuple[int, int]]) -> DataFrame:
+    """Run k-means from ``centres`` and return the (at most k rows) cluster report."""
+    compact = compact_question_points(points)
+    try:
+        result = cluster.kmeans_compact(compact, centres, KMEANS_ETA, KMEANS_MAX_ITER)
+        rows = cluster_report(compact, result.centres).collect()
+    finally:
+        compact.unpersist()
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
 def cluster_report_fixed_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster report after k-means from the 45 fixed starting centres."""
-    points = vectorize_questions(spark, data_dir)
-    result = cluster.kmeans(points, initial_centres(), KMEANS_ETA, KMEANS_MAX_ITER)
-    return cluster_report(points, result.centres)
+    return _clustered_report(spark, vectorize_questions(spark, data_dir), initial_centres())
 
 
 def sample_per_language(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -226,16 +244,16 @@ def cluster_threads(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     points, seed three centres per language by sampling, run k-means and report."""
     valid = src.valid_postings(raw_postings(spark, data_dir))
     scored = threads.best_answer_score(valid)
-    points = threads.vectorize_questions(scored, LANGUAGES, LANGUAGE_SPREAD)
-    seeds = sampling.sample_per_group(points, ["lang_index"], K_PER_LANGUAGE, ["question_id"], seed)
-    rows = seeds.select("lang_index", "question_id", "x", "y").orderBy("lang_index", "question_id").collect()
-    centres = [(int(r["x"]), int(r["y"])) for r in rows]
-    if not centres:
-        return spark.createDataFrame(
-            [], "centre_index int, dominant_lang string, lang_percent double, cluster_size bigint, median_score bigint"
-        )
-    result = cluster.kmeans(points, centres, KMEANS_ETA, KMEANS_MAX_ITER)
-    return cluster_report(points, result.centres)
+    points = threads.vectorize_questions(scored, LANGUAGES, LANGUAGE_SPREAD).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        seeds = sampling.sample_per_group(points, ["lang_index"], K_PER_LANGUAGE, ["question_id"], seed)
+        rows = seeds.select("lang_index", "question_id", "x", "y").orderBy("lang_index", "question_id").collect()
+        centres = [(int(r["x"]), int(r["y"])) for r in rows]
+        if not centres:
+            return spark.createDataFrame([], REPORT_SCHEMA)
+        return _clustered_report(spark, points, centres)
+    finally:
+        points.unpersist()
 
 
 # ---------------------------------------------------------------------------
@@ -381,12 +399,14 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def approx_answered_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: exact distinct answers and an estimate of distinct answered parents."""
+def approx_answered_per_day(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Per UTC day: exact distinct answers and an HLL estimate of distinct answered
+    parents (2^14 buckets: about 0.8% relative standard error against a 5% bound).
+    The hot question counts once per day whatever its number of answers."""
     a = src.answers(distinct_postings(spark, data_dir))
     return a.groupBy(utc_day(F.col("posted_at")).alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("answers"),
-        F.approx_count_distinct("parent_id", rsd).cast("bigint").alias("questions_answered"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("parent_id", lg_config_k)).cast("bigint").alias("questions_answered"),
     )
 
 

@@ -93,3 +93,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return df
     check_schema(df, expected, name)
     return df.select(*[f.name for f in expected.fields])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    A table stored as one large file with one row group is read by one task; heavy
+    per-row work (tokenising long texts) then runs on one core. On a table that
+    already has at least as many partitions as cores this is a no-op, so the extra
+    shuffle never happens at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
