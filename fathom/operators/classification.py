@@ -276,3 +276,136 @@ def accuracy(y: str, predicted: Column) -> Column:
 
 def sigmoid_value(z: float) -> float:
     return 1.0 / (1.0 + math.exp(-z))
+
+
+def _multi_pass(df: DataFrame, features: Sequence[str], y: str, thetas: np.ndarray) -> list[tuple[float, float, np.ndarray, np.ndarray]]:
+    """One pass over the rows for K parameter vectors at once (``thetas`` is K x d):
+    per model the row count, summed log loss, gradient and Hessian of the summed loss.
+    Each partition computes its NumPy partial sums; Spark adds them up by key."""
+    import pandas as pd
+
+    feats = list(features)
+    d = len(feats) + 1
+    k_models = thetas.shape[0]
+    upper = np.triu_indices(d)
+    per_model = 2 + d + len(upper[0])
+    th = np.asarray(thetas, dtype=float)
+
+    def partials(batches):
+        acc = np.zeros((k_models, per_model))
+        for b in batches:
+            x = np.column_stack([np.ones(len(b))] + [b[f].to_numpy(dtype=float) for f in feats])
+            yv = b[y].to_numpy(dtype=float)
+            z = x @ th.T
+            p = 1.0 / (1.0 + np.exp(-z))
+            for k in range(k_models):
+                zk, pk = z[:, k], p[:, k]
+                acc[k, 0] += len(b)
+                acc[k, 1] += float(np.sum(np.maximum(zk, 0.0) - yv * zk + np.log1p(np.exp(-np.abs(zk)))))
+                acc[k, 2 : 2 + d] += x.T @ (pk - yv)
+                acc[k, 2 + d :] += (x.T @ (x * (pk * (1.0 - pk))[:, None]))[upper]
+        flat = acc.ravel()
+        yield pd.DataFrame({"k": np.arange(len(flat), dtype=np.int32), "v": flat})
+
+    sums = (
+        df.select(*[F.col(c).cast("double") for c in [*feats, y]])
+        .mapInPandas(partials, "k int, v double")
+        .groupBy("k")
+        .agg(F.sum("v").alias("v"))
+        .collect()
+    )
+    flat = np.zeros(k_models * per_model)
+    for r in sums:
+        flat[r["k"]] = float(r["v"])
+    out = []
+    for k in range(k_models):
+        row = flat[k * per_model : (k + 1) * per_model]
+        hess = np.zeros((d, d))
+        hess[upper] = row[2 + d :]
+        hess = hess + np.triu(hess, 1).T
+        out.append((row[0], row[1], row[2 : 2 + d].copy(), hess))
+    return out
+
+
+def fit_logistic_many(
+    df: DataFrame,
+    features: Sequence[str],
+    y: str,
+    specs: Sequence[tuple[Sequence[str], float | None]],
+    max_passes: int = 60,
+    tol: float = 1e-12,
+) -> list[LogisticModel]:
+    """Fit several logistic models over the same rows in lock-step.
+
+    Each spec is ``(feature subset, c)``: the subset of ``features`` the model uses and its
+    penalty (None for maximum likelihood), as in :func:`fit_logistic`. Every pass over
+    the data evaluates all models' current Newton candidates together, so a sweep of
+    nine penalties or a comparison of four feature sets costs the passes of one fit.
+    """
+    feats = list(features)
+    d = len(feats) + 1
+    rows = df.select(*feats, y).checkpoint(eager=True)
+    n_models = len(specs)
+    idx = [np.array([0] + [1 + feats.index(f) for f in subset]) for subset, _ in specs]
+    cs = [c for _, c in specs]
+
+    def objective(k, loss, theta):
+        if cs[k] is None:
+            return loss
+        return 0.5 * float(theta[1:] @ theta[1:]) + cs[k] * loss
+
+    def direction(k, theta, grad, hess):
+        s = idx[k]
+        g, h = grad[s].copy(), hess[np.ix_(s, s)].copy()
+        if cs[k] is not None:
+            pen = np.eye(len(s))
+            pen[0, 0] = 0.0
+            g = cs[k] * g + pen @ theta[s]
+            h = cs[k] * h + pen
+        step = np.zeros(d)
+        try:
+            step[s] = np.linalg.solve(h, g)
+        except np.linalg.LinAlgError:
+            step[s] = np.linalg.lstsq(h, g, rcond=None)[0]
+        return step
+
+    try:
+        theta = np.zeros((n_models, d))
+        first = _multi_pass(rows, feats, y, theta)
+        obj = np.array([objective(k, first[k][1], theta[k]) for k in range(n_models)])
+        grads = [r[2] for r in first]
+        hessians = [r[3] for r in first]
+        n_rows = first[0][0] if first else 0.0
+        losses = np.array([r[1] for r in first])
+        steps = [direction(k, theta[k], grads[k], hessians[k]) for k in range(n_models)]
+        t = np.ones(n_models)
+        done = np.zeros(n_models, dtype=bool)
+        for _ in range(max_passes):
+            if done.all():
+                break
+            cand = np.array([theta[k] if done[k] else theta[k] - t[k] * steps[k] for k in range(n_models)])
+            res = _multi_pass(rows, feats, y, cand)
+            for k in range(n_models):
+                if done[k]:
+                    continue
+                new_obj = objective(k, res[k][1], cand[k])
+                if new_obj <= obj[k] + 1e-12 * abs(obj[k]) or t[k] < 1e-8:
+                    moved = np.max(np.abs(cand[k] - theta[k]))
+                    improvement = obj[k] - new_obj
+                    theta[k], obj[k], losses[k] = cand[k], new_obj, res[k][1]
+                    grads[k], hessians[k] = res[k][2], res[k][3]
+                    if moved <= tol * (1.0 + np.max(np.abs(theta[k]))) or 0 <= improvement <= 1e-15 * max(1.0, abs(obj[k])):
+                        done[k] = True
+                    else:
+                        steps[k] = direction(k, theta[k], grads[k], hessians[k])
+                        t[k] = 1.0
+                else:
+                    t[k] *= 0.5
+        models = []
+        for k in range(n_models):
+            subset = list(specs[k][0])
+            coef = [float(theta[k][1 + feats.index(f)]) for f in subset]
+            models.append(LogisticModel(subset, float(theta[k][0]), coef, float(losses[k] / n_rows) if n_rows else None))
+        return models
+    finally:
+        rows.unpersist()

@@ -177,16 +177,17 @@ def survival_regularization_sweep(spark: SparkSession, data_dir: str, cs=tuple(S
     """Train and test accuracy of the engineered model for each penalty strength, on one split."""
     split = _engineered_split(spark, data_dir, seed)
     train = split.where(F.col("split") == "train")
-    rows = []
-    previous = None
-    for c in cs:
-        model = classification.fit_logistic(train, ENGINEERED_FEATURES, "survived", c=float(c), init=previous)
-        previous = model.theta
-        acc = {
-            r["split"]: float(r["accuracy"])
-            for r in split.groupBy("split").agg(classification.accuracy("survived", model.predicted()).alias("accuracy")).collect()
-        }
-        rows.append((float(c), acc.get("train"), acc.get("test")))
+    models = classification.fit_logistic_many(
+        train, ENGINEERED_FEATURES, "survived", [(ENGINEERED_FEATURES, float(c)) for c in cs]
+    )
+    # All accuracies in one pass over the split.
+    aggs = []
+    for i, model in enumerate(models):
+        hit = (F.col("survived") == model.predicted()).cast("double")
+        aggs.append(F.avg(F.when(F.col("split") == "train", hit)).alias(f"train_{i}"))
+        aggs.append(F.avg(F.when(F.col("split") == "test", hit)).alias(f"test_{i}"))
+    acc = split.agg(*aggs).first()
+    rows = [(float(c), acc[f"train_{i}"], acc[f"test_{i}"]) for i, c in enumerate(cs)]
     return spark.createDataFrame(rows, "c double, train_accuracy double, test_accuracy double")
 
 
@@ -205,12 +206,18 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, c: float = 1.0, see
     split = sampling.split_stratified(rows, "survived", ["passenger_id"], TEST_FRACTION, seed).cache()
     train = split.where(F.col("split") == "train")
     sets = [("numeric", NUMERIC_SET), ("sex", SEX_SET), ("engineered", ENGINEERED_SET), ("age_bands", AGE_BAND_SET)]
-    out = None
-    for name, cols in sets:
-        model = classification.fit_logistic(train, cols, "survived", c=c)
-        part = _accuracy_by_part(split, model).select(F.lit(name).alias("feature_set"), "part", "rows", "accuracy")
-        out = part if out is None else out.unionByName(part)
-    return out
+    union = list(dict.fromkeys(f for _, cols in sets for f in cols))
+    models = classification.fit_logistic_many(train, union, "survived", [(cols, c) for _, cols in sets])
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, model in enumerate(models):
+        aggs.append(classification.accuracy("survived", model.predicted()).alias(f"acc_{i}"))
+    per_part = split.groupBy(F.col("split").alias("part")).agg(*aggs).collect()
+    out = [
+        (name, r["part"], int(r["rows"]), r[f"acc_{i}"])
+        for i, (name, _) in enumerate(sets)
+        for r in per_part
+    ]
+    return spark.createDataFrame(out, "feature_set string, part string, rows bigint, accuracy double")
 
 
 def survival_rate_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
