@@ -187,3 +187,51 @@ def compare_columns(left: DataFrame, right: DataFrame) -> DataFrame:
         F.col("left_non_null").cast("bigint"),
         F.col("right_non_null").cast("bigint"),
     )
+
+
+def group_means(df: DataFrame, by: Sequence[str], cols: Sequence[str], size: str = "n") -> DataFrame:
+    """Size and mean of each column per group (the mean of a 0/1 label is its rate)."""
+    return df.groupBy(*by).agg(
+        F.count(F.lit(1)).cast("bigint").alias(size), *[F.avg(c).alias(f"mean_{c}") for c in cols]
+    )
+
+
+def contingency_counts(df: DataFrame, row: str, col: str, name: str = "count") -> DataFrame:
+    """Counts for each pair of categories present (NULL is a category of its own)."""
+    return df.groupBy(row, col).agg(F.count(F.lit(1)).cast("bigint").alias(name))
+
+
+def interaction_rates(df: DataFrame, a: str, b: str, label: str) -> DataFrame:
+    """Outcome rate per pair of factors with its sample deviation and standard error."""
+    g = df.groupBy(a, b).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(label).alias("rate"), F.stddev_samp(label).alias("stddev")
+    )
+    return g.select(
+        a, b, F.col("n").cast("bigint"), "rate", "stddev",
+        (F.col("stddev") / F.sqrt(F.col("n").cast("double"))).alias("std_error"),
+    )
+
+
+def group_totals(df: DataFrame, by: Sequence[str] | Column, col: str, rows: str = "rows") -> DataFrame:
+    """Row count and sum of ``col`` per group (the sum ignores NULLs; NULL if all are)."""
+    keys = [by] if isinstance(by, Column) else list(by)
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias(rows), F.sum(col).alias(col))
+
+
+def conditional_share(base: Column, condition: Column) -> Column:
+    """Aggregate: 100 * rows meeting both / rows meeting ``base``; NULL without base rows."""
+    num = F.count_if(base & condition)
+    den = F.count_if(base)
+    return F.try_divide(F.lit(100.0) * num, den.cast("double"))
+
+
+def pivot_summary(long: DataFrame, metrics: Sequence[str] = ("count", "mean", "stddev", "min", "max")) -> DataFrame:
+    """Turn ``(field, metric, value)`` rows into one row per field with a column per
+    metric; the metric values are declared, which saves Spark a job to find them."""
+    return long.groupBy("field").pivot("metric", list(metrics)).agg(F.first("value"))
+
+
+def melt_summary(summary: DataFrame, metrics: Sequence[str] = ("count", "mean", "stddev", "min", "max")) -> DataFrame:
+    """The inverse of :func:`pivot_summary`: ``(field, metric, value)`` rows."""
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+    return summary.select("field", F.inline(pairs))

@@ -7,13 +7,11 @@ national total rows are not agencies and are left out.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.functions.columns import poisson_pmf, trim_whitespace
-from fathom.operators import regression
+from fathom.functions.columns import trim_whitespace
+from fathom.operators import features, probability, profile, regression
 from fathom.sources.tables import read_table
 
 NATIONAL = "NATIONAL"
@@ -153,17 +151,12 @@ def crime_two_feature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def crime_quadratic_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares quadratic surface over standardised population p and year t:
     terms one, p, t, pt, p2, t2."""
-    rows = fitted_rows(spark, data_dir, year=None)
-    st = rows.agg(
-        F.avg("population").alias("mp"), F.stddev_samp("population").alias("sp"),
-        F.avg(F.col("report_year").cast("double")).alias("mt"), F.stddev_samp(F.col("report_year").cast("double")).alias("st"),
+    rows = fitted_rows(spark, data_dir, year=None).select("population", "report_year", "violent_crimes")
+    z = features.standardize(rows, ["population", "report_year"])
+    design = z.select(
+        *features.design_terms("z_population", "z_report_year", names=("one", "p", "t", "pt", "p2", "t2")),
+        F.col("violent_crimes").alias("y"),
     )
-    p = (F.col("population") - F.col("mp")) / F.col("sp")
-    t = (F.col("report_year").cast("double") - F.col("mt")) / F.col("st")
-    design = rows.crossJoin(st).select(
-        p.alias("p"), t.alias("t"), F.col("violent_crimes").alias("y")
-    ).select("p", "t", (F.col("p") * F.col("t")).alias("pt"), (F.col("p") * F.col("p")).alias("p2"),
-             (F.col("t") * F.col("t")).alias("t2"), "y")
     model = regression.fit_least_squares(design, ["p", "t", "pt", "p2", "t2"], "y")
     return model.to_frame(spark, intercept_name="one")
 
@@ -171,19 +164,14 @@ def crime_quadratic_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 def violent_totals_by_jurisdiction(spark: SparkSession, data_dir: str, year: int = FIT_YEAR) -> DataFrame:
     """Total violent crimes per trimmed jurisdiction name for one year."""
     rows = agency_reports(spark, data_dir).where(F.col("report_year") == year)
-    return rows.groupBy(trim_whitespace("agency_jurisdiction").alias("jurisdiction")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("reports"), F.sum("violent_crimes").alias("violent_crimes")
-    )
+    return profile.group_totals(rows, trim_whitespace("agency_jurisdiction").alias("jurisdiction"), "violent_crimes", rows="reports")
 
 
 def homicide_poisson_by_year(spark: SparkSession, data_dir: str, max_k: int = 3) -> DataFrame:
     """Per year, the Poisson chance that an agency reports exactly k homicides."""
     rows = agency_reports(spark, data_dir).where(F.col("homicides").isNotNull())
-    mu = rows.groupBy("report_year").agg(F.avg("homicides").alias("mu"))
-    k = F.explode(F.sequence(F.lit(0), F.lit(max_k))).alias("k")
-    return mu.select("report_year", k, "mu").select(
-        "report_year", F.col("k").cast("int"), "mu", poisson_pmf(F.col("mu"), F.col("k")).alias("prob")
-    )
+    pois = probability.poisson_count_probability(rows, "homicides", range(max_k + 1), ["report_year"])
+    return pois.select("report_year", F.col("k").cast("int"), "mu", "prob")
 
 
 def violent_rate_weighted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ house (same id, another date) are separate sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.operators import profile, regression, sampling, stats
+from fathom.operators import features, profile, regression, relational, sampling, stats
 from fathom.sources.storage import new_run_dir, write_table
 from fathom.sources.tables import read_table
 
@@ -76,16 +76,14 @@ def house_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def old_house_renovation_share(spark: SparkSession, data_dir: str, built_before: int = 1950) -> DataFrame:
     """Share of old houses' sales that were ever renovated, with their price summary."""
-    old = sales(spark, data_dir).where(F.col("yr_built") < built_before)
-    return old.agg(
-        F.count(F.lit(1)).cast("bigint").alias("old_sales"),
-        F.count_if(F.col("yr_renovated") > 0).cast("bigint").alias("renovated"),
-        F.avg("price").alias("mean_price"),
-        F.max("price").alias("max_price"),
-    ).select(
-        "old_sales", "renovated",
-        F.try_divide(F.lit(100.0) * F.col("renovated"), F.col("old_sales").cast("double")).alias("percent"),
-        "mean_price", "max_price",
+    s = sales(spark, data_dir)
+    old, renovated = F.col("yr_built") < built_before, F.col("yr_renovated") > 0
+    return s.agg(
+        F.count_if(old).cast("bigint").alias("old_sales"),
+        F.count_if(old & renovated).cast("bigint").alias("renovated"),
+        profile.conditional_share(old, renovated).alias("percent"),
+        F.avg(F.when(old, F.col("price"))).alias("mean_price"),
+        F.max(F.when(old, F.col("price"))).alias("max_price"),
     )
 
 
@@ -98,16 +96,14 @@ def renovated_price_trend(spark: SparkSession, data_dir: str, built_before: int
 
 def most_expensive_sales(spark: SparkSession, data_dir: str, threshold: float = 2_000_000.0) -> DataFrame:
     """Sales at or above ``threshold``, most expensive first."""
-    s = sales(spark, data_dir).where(F.col("price") >= threshold)
-    w = Window.orderBy(F.col("price").desc(), F.col("id").asc(), F.col("date").asc())
-    return s.select(F.row_number().over(w).cast("bigint").alias("position"), "id", "date", "price", "zipcode")
+    s = sales(spark, data_dir).select("id", "date", "price", "zipcode")
+    return relational.rank_extremes(s, "price", threshold, key=["id", "date"])
 
 
 def latest_sales_head(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most recent sales (date descending, then id)."""
-    top = sales(spark, data_dir).orderBy(F.col("date").desc(), F.col("id").asc()).limit(n)
-    w = Window.orderBy(F.col("date").desc(), F.col("id").asc())
-    return top.select(F.row_number().over(w).cast("int").alias("position"), "id", "date", "price", "bedrooms", "zipcode")
+    s = sales(spark, data_dir).select("id", "date", "price", "bedrooms", "zipcode")
+    return relational.first_rows(s, n, [F.col("date").desc(), F.col("id").asc()])
 
 
 def price_density_curve(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
@@ -140,26 +136,13 @@ def price_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def house_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """z-scores of living area and price by mean and sample stddev over all sales."""
-    s = sales(spark, data_dir)
-    st = s.agg(
-        F.avg(F.col("sqft_living").cast("double")).alias("ma"), F.stddev_samp(F.col("sqft_living").cast("double")).alias("sa"),
-        F.avg("price").alias("mp"), F.stddev_samp("price").alias("sp"),
-    )
-    return s.crossJoin(F.broadcast(st)).select(
-        "id", "date",
-        F.when(F.col("sa") > 0, (F.col("sqft_living") - F.col("ma")) / F.col("sa")).alias("z_sqft_living"),
-        F.when(F.col("sp") > 0, (F.col("price") - F.col("mp")) / F.col("sp")).alias("z_price"),
-    )
+    s = sales(spark, data_dir).select("id", "date", "sqft_living", "price")
+    return features.standardize(s, ["sqft_living", "price"]).select("id", "date", "z_sqft_living", "z_price")
 
 
 def house_quadratic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree-two design terms 1, x, y, xy, x^2, y^2 of living area x and grade y."""
-    s = sales(spark, data_dir)
-    x, y = F.col("sqft_living").cast("double"), F.col("grade").cast("double")
-    return s.select(
-        "id", "date", F.lit(1.0).alias("one"), x.alias("x"), y.alias("y"),
-        (x * y).alias("xy"), (x * x).alias("x2"), (y * y).alias("y2"),
-    )
+    return sales(spark, data_dir).select("id", "date", *features.design_terms("sqft_living", "grade"))
 
 
 def house_price_predict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ to predict.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.operators import classification, profile, sampling
+from fathom.operators import classification, features, profile, relational, sampling
 from fathom.sources.storage import new_run_dir, write_table
 from fathom.sources.tables import read_table
 
@@ -44,47 +44,36 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_title(name: Column) -> Column:
     """The first run of ASCII letters directly followed by '.', NULL when there is none."""
-    return F.nullif(F.regexp_extract(name, TITLE_PATTERN, 1), F.lit(""))
+    return features.extract_category(name, TITLE_PATTERN)
 
 
 def recode_title(title: Column) -> Column:
-    expr = F.when(title.isin(*RARE_TITLES), F.lit("Rare"))
-    for src, dst in TITLE_SYNONYMS.items():
-        expr = expr.when(title == src, F.lit(dst))
-    return expr.otherwise(title)
-
-
-def indicator(cond: Column) -> Column:
-    """1.0 when the condition holds, 0.0 otherwise (NULL counts as false)."""
-    return F.when(cond, F.lit(1.0)).otherwise(F.lit(0.0))
+    return features.recode_categories(title, TITLE_SYNONYMS, RARE_TITLES, "Rare")
 
 
 def passenger_feature_frame(people: DataFrame) -> DataFrame:
     """Clean and encode passengers: recoded title, age filled with its title's mean age,
     port filled with 'S', family size and 0/1 indicators.
 
-    The per-title mean age is a small aggregate joined back on the title; it is never a
+    The per-title mean age is a small aggregate joined back on the title, never a
     window over a title, so a title holding a third of the rows is not one task.
     """
     titled = people.withColumn("title", recode_title(raw_title(F.col("name"))))
-    means = titled.where(F.col("title").isNotNull()).groupBy("title").agg(F.avg("age").alias("_title_age"))
-    f = titled.join(means, "title", "left").select(
-        "passenger_id", "survived", "pclass", "title",
-        F.coalesce(F.col("age"), F.col("_title_age")).alias("age_filled"),
-        F.coalesce(F.col("embarked"), F.lit(DEFAULT_PORT)).alias("embarked_filled"),
-        (F.col("sibsp") + F.col("parch") + F.lit(1)).cast("int").alias("family_size"),
-        "sex", "age", "sibsp", "parch", "fare",
+    filled = features.impute_group_mean(titled, "age", ["title"], name="age_filled")
+    f = relational.derive_columns(
+        filled,
+        {
+            "embarked_filled": F.coalesce(F.col("embarked"), F.lit(DEFAULT_PORT)),
+            "family_size": (F.col("sibsp") + F.col("parch") + F.lit(1)).cast("int"),
+        },
     )
     cols = [
         "passenger_id", "survived", "pclass", "title", "age_filled", "embarked_filled", "family_size",
-        indicator(F.col("sex") == "male").alias("is_male"),
-        indicator(F.col("sex") == "female").alias("is_female"),
-    ]
-    cols += [indicator(F.col("title") == t).alias(f"is_{t.lower()}") for t in TITLE_LEVELS]
-    cols += [indicator(F.col("embarked_filled") == p).alias(f"embarked_{p.lower()}") for p in PORTS]
-    cols += [
-        indicator(F.col("age_filled") < ADULT_AGE).alias("is_child"),
-        indicator(F.col("age_filled") >= ADULT_AGE).alias("is_adult"),
+        features.indicator(F.col("sex") == "male").alias("is_male"),
+        features.indicator(F.col("sex") == "female").alias("is_female"),
+        *features.one_hot("title", TITLE_LEVELS, "is_"),
+        *features.one_hot("embarked_filled", PORTS, "embarked_"),
+        *features.threshold_flags("age_filled", ADULT_AGE, "is_child", "is_adult"),
     ]
     return f.select(*cols, "age", "sibsp", "parch", "fare", "sex")
 
@@ -118,14 +107,11 @@ def _accuracy_by_part(split: DataFrame, model: classification.LogisticModel) ->
 
 def _baseline_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows with a fare; age filled with the mean age of those rows."""
-    rows = labelled(spark, data_dir).where(F.col("fare").isNotNull())
-    mean_age = rows.agg(F.avg("age").alias("_mean_age"))
-    return rows.crossJoin(F.broadcast(mean_age)).select(
-        "passenger_id", "survived", "pclass",
-        F.coalesce(F.col("age"), F.col("_mean_age")).alias("age"),
-        "sibsp", "parch", "fare",
-        indicator(F.col("sex") == "male").alias("is_male"),
-        indicator(F.col("sex") == "female").alias("is_female"),
+    rows = features.impute_mean(labelled(spark, data_dir).where(F.col("fare").isNotNull()), ["age"])
+    return rows.select(
+        "passenger_id", "survived", "pclass", "age", "sibsp", "parch", "fare",
+        features.indicator(F.col("sex") == "male").alias("is_male"),
+        features.indicator(F.col("sex") == "female").alias("is_female"),
     )
 
 
@@ -223,36 +209,26 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, c: float = 1.0, see
 def survival_rate_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group size and survival rate per recoded title (NULL title is its own group)."""
     t = labelled(spark, data_dir).withColumn("title", recode_title(raw_title(F.col("name"))))
-    return t.groupBy("title").agg(
-        F.count(F.lit(1)).cast("bigint").alias("passengers"), F.avg("survived").alias("survival_rate")
-    )
+    means = profile.group_means(t, ["title"], ["survived"], size="passengers")
+    return means.select("title", "passengers", F.col("mean_survived").alias("survival_rate"))
 
 
 def survival_interaction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate and its standard error for each pair of sex (as written) and class."""
-    g = labelled(spark, data_dir).groupBy("sex", "pclass").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("survived").alias("rate"), F.stddev_samp("survived").alias("stddev")
-    )
-    return g.select(
-        "sex", "pclass", F.col("n").cast("bigint"), "rate", "stddev",
-        (F.col("stddev") / F.sqrt(F.col("n").cast("double"))).alias("std_error"),
-    )
+    return profile.interaction_rates(labelled(spark, data_dir), "sex", "pclass", "survived")
 
 
 def age_band_survival(spark: SparkSession, data_dir: str, width: float = 10.0) -> DataFrame:
     """Survival rate per ten-year age band (band = floor(age / 10) * 10)."""
     rows = labelled(spark, data_dir).where(F.col("age").isNotNull())
-    band = (F.floor(F.col("age") / F.lit(width)) * F.lit(width)).cast("double")
-    return rows.groupBy(band.alias("band")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("passengers"), F.avg("survived").alias("survival_rate")
-    )
+    banded = rows.withColumn("band", features.bin_fixed_width("age", width))
+    means = profile.group_means(banded, ["band"], ["survived"], size="passengers")
+    return means.select("band", "passengers", F.col("mean_survived").alias("survival_rate"))
 
 
 def passenger_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passenger counts per class and port of embarkation (NULL port is its own group)."""
-    return passengers(spark, data_dir).groupBy("pclass", "embarked").agg(
-        F.count(F.lit(1)).cast("bigint").alias("passengers")
-    )
+    return profile.contingency_counts(passengers(spark, data_dir), "pclass", "embarked", name="passengers")
 
 
 def title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,9 +245,8 @@ def passenger_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oldest_passengers(spark: SparkSession, data_dir: str, min_age: float = 70.0) -> DataFrame:
     """Passengers aged ``min_age`` or more, oldest first."""
-    rows = passengers(spark, data_dir).where(F.col("age") >= min_age)
-    w = Window.orderBy(F.col("age").desc(), F.col("passenger_id").asc())
-    return rows.select(F.row_number().over(w).cast("bigint").alias("position"), "passenger_id", "name", "age", "survived")
+    rows = passengers(spark, data_dir).select("passenger_id", "name", "age", "survived")
+    return relational.rank_extremes(rows, "age", min_age, key=["passenger_id"])
 
 
 def compare_labelled_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:

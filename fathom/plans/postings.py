@@ -17,8 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathom.functions.columns import binomial_cdf_range, poisson_pmf
-from fathom.operators import cluster, profile, sampling, stats, threads
+from fathom.functions.columns import binomial_cdf_range
+from fathom.operators import cluster, probability, profile, sampling, stats, threads
 from fathom.plans.languages import LANGUAGE_SPREAD, LANGUAGES, languages_sql_values
 from fathom.sources import postings as src
 from fathom.sources.storage import new_run_dir, write_table
@@ -261,20 +261,16 @@ def cluster_threads(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
 # ---------------------------------------------------------------------------
 
 
-def _acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
-    q = language_questions(spark, data_dir)
-    return q.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("questions"),
-        F.avg(F.col("accepted_answer").isNotNull().cast("double")).alias("p"),
-    )
+def _accepted_flag() -> Column:
+    return F.col("accepted_answer").isNotNull()
 
 
 def accepted_batch_risk(spark: SparkSession, data_dir: str, n: int = 10, k: int = 2) -> DataFrame:
     """P(X <= k) and P(X >= k) for X ~ Binomial(n, p), p the language's acceptance rate."""
-    acc = _acceptance(spark, data_dir)
+    rates = probability.success_rate(language_questions(spark, data_dir), _accepted_flag(), ["lang"])
     p = F.col("p")
-    return acc.select(
-        "lang", F.col("questions").cast("bigint"), "p",
+    return rates.select(
+        "lang", F.col("trials").alias("questions"), "p",
         binomial_cdf_range(p, n, 0, k).alias(f"prob_at_most_{k}"),
         binomial_cdf_range(p, n, k, n).alias(f"prob_at_least_{k}"),
     )
@@ -282,56 +278,36 @@ def accepted_batch_risk(spark: SparkSession, data_dir: str, n: int = 10, k: int
 
 def first_accepted_probability(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Geometric chances that the first accepted question is the n-th, or within n."""
-    acc = _acceptance(spark, data_dir)
-    p = F.col("p")
-    return acc.select(
-        "lang", F.col("questions").cast("bigint"), "p",
-        (F.pow(F.lit(1.0) - p, F.lit(float(n - 1))) * p).alias(f"on_trial_{n}"),
-        (F.lit(1.0) - F.pow(F.lit(1.0) - p, F.lit(float(n)))).alias(f"within_{n}"),
-    )
+    g = probability.first_success_probability(language_questions(spark, data_dir), _accepted_flag(), n, ["lang"])
+    return g.select("lang", F.col("trials").alias("questions"), "p", F.col("on_trial").alias(f"on_trial_{n}"), F.col("within").alias(f"within_{n}"))
 
 
 def nth_accepted_probability(spark: SparkSession, data_dir: str, r: int = 3, n: int = 10) -> DataFrame:
     """Negative binomial chance that the r-th accepted question is exactly the n-th."""
-    import math
+    g = probability.nth_success_probability(language_questions(spark, data_dir), _accepted_flag(), r, n, ["lang"])
+    return g.select("lang", F.col("trials").alias("questions"), "p", "prob")
 
-    acc = _acceptance(spark, data_dir)
-    p = F.col("p")
-    prob = F.lit(float(math.comb(n - 1, r - 1))) * F.pow(p, F.lit(float(r))) * F.pow(F.lit(1.0) - p, F.lit(float(n - r)))
-    return acc.select("lang", F.col("questions").cast("bigint"), "p", prob.alias("prob"))
 
+def answers_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, lang, n_answers``: every language question with its distinct answers (0 if none).
 
-def _answer_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    Answers are counted per parent before the join, so the hot question is one row."""
     d = distinct_postings(spark, data_dir)
     per_parent = src.answers(d).groupBy(F.col("parent_id").alias("id")).agg(F.count(F.lit(1)).alias("n_answers"))
     q = language_questions(spark, data_dir).select("id", "lang")
-    return (
-        q.join(per_parent, "id", "left")
-        .groupBy("lang")
-        .agg(
-            F.count(F.lit(1)).alias("questions"),
-            F.avg(F.coalesce(F.col("n_answers"), F.lit(0)).cast("double")).alias("mu"),
-        )
-    )
+    return q.join(per_parent, "id", "left").select("id", "lang", F.coalesce("n_answers", F.lit(0)).alias("n_answers"))
 
 
 def answers_poisson(spark: SparkSession, data_dir: str, max_k: int = 5) -> DataFrame:
     """Poisson chance of exactly k answers, k = 0..max_k, at the language's mean."""
-    means = _answer_means(spark, data_dir)
-    ks = F.explode(F.sequence(F.lit(0), F.lit(max_k))).alias("k")
-    return means.select("lang", ks, "mu").select(
-        "lang", F.col("k").cast("int"), "mu", poisson_pmf(F.col("mu"), F.col("k")).alias("prob")
-    )
+    pois = probability.poisson_count_probability(answers_per_question(spark, data_dir), "n_answers", range(max_k + 1), ["lang"])
+    return pois.select("lang", F.col("k").cast("int"), "mu", "prob")
 
 
 def answer_load_cost(spark: SparkSession, data_dir: str, base: float = 160.0, rate: float = 40.0) -> DataFrame:
     """Expected cost base + rate * E[X^2] = base + rate * (mu + mu^2), X ~ Poisson(mu)."""
-    means = _answer_means(spark, data_dir)
-    mu = F.col("mu")
-    return means.select(
-        "lang", F.col("questions").cast("bigint"), "mu",
-        (F.lit(base) + F.lit(rate) * (mu + mu * mu)).alias("expected_cost"),
-    )
+    cost = probability.poisson_expected_cost(answers_per_question(spark, data_dir), "n_answers", base, rate, ["lang"])
+    return cost.select("lang", F.col("n").alias("questions"), "mu", "expected_cost")
 
 
 # ---------------------------------------------------------------------------
@@ -341,15 +317,7 @@ def answer_load_cost(spark: SparkSession, data_dir: str, base: float = 160.0, ra
 
 def question_score_interval(spark: SparkSession, data_dir: str, z: float = 1.96) -> DataFrame:
     """Normal-approximation interval of the mean question score per language."""
-    q = language_questions(spark, data_dir)
-    agg = q.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean"), F.stddev_pop("score").alias("sigma")
-    )
-    half = F.lit(z) * F.col("sigma") / F.sqrt(F.col("n").cast("double"))
-    return agg.select(
-        "lang", F.col("n").cast("bigint"), "mean", "sigma",
-        (F.col("mean") - half).alias("lower"), (F.col("mean") + half).alias("upper"),
-    )
+    return probability.mean_interval(language_questions(spark, data_dir), "score", ["lang"], z)
 
 
 def question_score_center(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,10 @@ Frequencies are summed per distinct value and never expanded into rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.functions.columns import normal_cdf
-from fathom.operators import stats
+from fathom.operators import probability, stats
 from fathom.sources.tables import read_table
 
 
@@ -45,48 +42,19 @@ def tally_central_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("series", "n", "mean", "median", F.col("mode").cast("bigint"))
 
 
-def _moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tallies(spark, data_dir).groupBy("series").agg(
-        F.avg(F.col("value").cast("double")).alias("mu"), F.stddev_pop(F.col("value").cast("double")).alias("sigma")
-    )
-
-
 def tally_normal_curve(spark: SparkSession, data_dir: str, steps: int = 60) -> DataFrame:
     """Per series with spread: the fitted normal density at mu - 3 sigma + k sigma / 10."""
-    m = _moments(spark, data_dir).where(F.col("sigma") > 0)
-    k = F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("k")
-    x = F.col("mu") - F.lit(3.0) * F.col("sigma") + F.col("k").cast("double") * F.col("sigma") / F.lit(10.0)
-    z = (F.col("x") - F.col("mu")) / F.col("sigma")
-    return (
-        m.select("series", "mu", "sigma", k)
-        .withColumn("x", x)
-        .select(
-            "series", F.col("k").cast("int"), "x",
-            (F.exp(-(z * z) / F.lit(2.0)) / (F.col("sigma") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
-        )
-    )
+    return probability.normal_fit_curve(tallies(spark, data_dir), "value", ["series"], steps=steps, span=3.0)
 
 
 def tally_range_probability(spark: SparkSession, data_dir: str, lo: float = 20.0, hi: float = 60.0) -> DataFrame:
     """Per series: normal-model chances of a value below ``lo``, above ``hi`` and between."""
-    m = _moments(spark, data_dir)
-    mu, sigma = F.col("mu"), F.col("sigma")
-    phi_lo = normal_cdf((F.lit(lo) - mu) / sigma)
-    phi_hi = normal_cdf((F.lit(hi) - mu) / sigma)
-    degenerate = sigma == 0
-    below = F.when(degenerate, F.when(mu < lo, 1.0).otherwise(0.0)).otherwise(phi_lo)
-    above = F.when(degenerate, F.when(mu > hi, 1.0).otherwise(0.0)).otherwise(F.lit(1.0) - phi_hi)
-    between = F.when(degenerate, F.when((mu >= lo) & (mu <= hi), 1.0).otherwise(0.0)).otherwise(phi_hi - phi_lo)
-    return m.select("series", "mu", "sigma", below.alias("below"), above.alias("above"), between.alias("between"))
+    return probability.normal_range_probability(tallies(spark, data_dir), "value", lo, hi, ["series"])
 
 
 def tally_sum_limit_probability(spark: SparkSession, data_dir: str, n: int = 100, limit: float = 3000.0) -> DataFrame:
     """Per series: central-limit chance that the sum of ``n`` draws stays below ``limit``."""
-    m = _moments(spark, data_dir)
-    mu, sigma = F.col("mu"), F.col("sigma")
-    z = (F.lit(limit) - F.lit(float(n)) * mu) / (sigma * F.lit(math.sqrt(n)))
-    prob = F.when(sigma == 0, F.when(F.lit(float(n)) * mu < limit, 1.0).otherwise(0.0)).otherwise(normal_cdf(z))
-    return m.select("series", "mu", "sigma", prob.alias("prob"))
+    return probability.sum_limit_probability(tallies(spark, data_dir), "value", n, limit, ["series"])
 
 
 # ---------------------------------------------------------------------------

@@ -200,3 +200,17 @@ def test_knn_ties_break_by_smaller_id(spark):
     df = spark.createDataFrame([(2, 0.0, 0.0, 1), (1, 0.0, 0.0, 0), (3, 10.0, 10.0, 1)], "id bigint, a double, b double, lab int")
     out = {(r["i"], r["j"]): r["predicted"] for r in knn.knn_grid(df, "a", "b", "lab", "id", [1], steps=2).collect()}
     assert out[(0, 0)] == 0 and out[(1, 1)] == 1
+
+
+def test_quadratic_surface_matches_numpy(spark, data_root):
+    sf = os.path.join(data_root, "sf0.01")
+    rows = crime.fitted_rows(spark, sf, year=None).select("population", "report_year", "violent_crimes").collect()
+    pop = np.array([r[0] for r in rows])
+    yr = np.array([float(r[1]) for r in rows])
+    y = np.array([r[2] for r in rows])
+    p = (pop - pop.mean()) / pop.std(ddof=1)
+    t = (yr - yr.mean()) / yr.std(ddof=1)
+    x = np.column_stack([np.ones(len(p)), p, t, p * t, p * p, t * t])
+    want = np.linalg.lstsq(x, y, rcond=None)[0]
+    got = {r["term"]: r["coefficient"] for r in crime.crime_quadratic_surface(spark, sf).collect()}
+    assert [got[k] for k in ("one", "p", "t", "pt", "p2", "t2")] == pytest.approx(list(want), rel=1e-7, abs=1e-6)
