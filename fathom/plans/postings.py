@@ -127,6 +127,14 @@ def group_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.group_threads(distinct_postings(spark, data_dir))
 
 
+def thread_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long form of the threads: one ``question_id, answer_id`` row per answer of a question.
+
+    Unlike :func:`group_threads` it never gathers a question's answers into one list, so
+    a question with a tenth of all answers is spread over many tasks."""
+    return threads.thread_pairs(distinct_postings(spark, data_dir))
+
+
 def best_answer_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered question with the highest score among its answers."""
     return threads.best_answer_score(distinct_postings(spark, data_dir))
@@ -209,6 +217,24 @@ def cluster_report(compact: DataFrame, centres: list[tuple[int, int]]) -> DataFr
     )
 
 
+def kmeans_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convergence trace of the fixed-seed k-means: per step, the summed squared shift of
+    the centres and the number of non-empty clusters after the step."""
+    compact = compact_question_points(vectorize_questions(spark, data_dir))
+    try:
+        current = initial_centres()
+        rows = []
+        for step_no in range(1, KMEANS_MAX_ITER + 1):
+            step = cluster.update_centres(compact, current)
+            rows.append((step_no, step.total_shift, sum(1 for n in step.points if n > 0)))
+            current = step.new
+            if step.total_shift < KMEANS_ETA:
+                break
+    finally:
+        compact.unpersist()
+    return spark.createDataFrame(rows, "step int, shift bigint, non_empty int")
+
+
 REPORT_SCHEMA = "centre_index int, dominant_lang string, lang_percent double, cluster_size bigint, median_score bigint"
 
 
@@ -464,6 +490,10 @@ SELECT q.id AS question_id, q.tags, CAST(count(*) AS BIGINT) AS n_answers, list_
 FROM q JOIN a ON a.parent_id = q.id GROUP BY q.id, q.tags
 """
 
+THREAD_PAIRS_SQL = _BASE_SQL + """
+SELECT q.id AS question_id, a.id AS answer_id FROM q JOIN a ON a.parent_id = q.id
+"""
+
 BEST_ANSWER_SCORE_SQL = _BASE_SQL + """
 SELECT q.id AS question_id, q.tags, max(a.score) AS best_score
 FROM q JOIN a ON a.parent_id = q.id GROUP BY q.id, q.tags

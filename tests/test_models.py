@@ -214,3 +214,11 @@ def test_quadratic_surface_matches_numpy(spark, data_root):
     want = np.linalg.lstsq(x, y, rcond=None)[0]
     got = {r["term"]: r["coefficient"] for r in crime.crime_quadratic_surface(spark, sf).collect()}
     assert [got[k] for k in ("one", "p", "t", "pt", "p2", "t2")] == pytest.approx(list(want), rel=1e-7, abs=1e-6)
+
+
+def test_kmeans_trace_ends_below_threshold(spark, data_root):
+    sf = os.path.join(data_root, "sf0.01")
+    trace = postings.kmeans_trace(spark, sf).orderBy("step").collect()
+    steps = postings.kmeans_fixed_seeds(spark, sf).first()["steps"]
+    assert len(trace) == steps
+    assert trace[-1]["shift"] < 20 and all(r["shift"] >= 20 for r in trace[:-1])
