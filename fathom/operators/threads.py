@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fathom.sources.postings import answers, questions
+from fathom.sources.postings import answers, is_answer, is_question, questions
 
 
 def language_index(tags_col: str, vocabulary: Sequence[str]):
@@ -32,6 +32,33 @@ def language_name(idx, vocabulary: Sequence[str]):
     return F.when(idx.isNotNull(), F.element_at(vocab, idx + F.lit(1)))
 
 
+def thread_key():
+    """The question a valid posting belongs to: its own id for a question, its parent for an answer."""
+    return F.coalesce(F.col("parent_id"), F.col("id"))
+
+
+def thread_summary(postings: DataFrame) -> DataFrame:
+    """One row per question: ``question_id, tags, score, accepted_answer, posted_at,
+    n_answers, best_score`` (answer count and highest answer score, NULL when unanswered).
+
+    Questions and answers meet in one aggregation keyed by the thread (no join):
+    answers fold into partial counts and maxima before the shuffle, so the hot
+    question is one partially aggregated key, not a skewed partition. Input rows must
+    already be distinct; invalid rows are ignored and orphan answers dropped.
+    """
+    isq, isa = is_question(), is_answer()
+    g = postings.where(isq | isa).groupBy(thread_key().alias("question_id")).agg(
+        F.count_if(isq).alias("_questions"),
+        F.max(F.when(isq, F.col("tags"))).alias("tags"),
+        F.max(F.when(isq, F.col("score"))).alias("score"),
+        F.max(F.when(isq, F.col("accepted_answer"))).alias("accepted_answer"),
+        F.max(F.when(isq, F.col("posted_at"))).alias("posted_at"),
+        F.count_if(isa).alias("n_answers"),
+        F.max(F.when(isa, F.col("score"))).alias("best_score"),
+    )
+    return g.where(F.col("_questions") > 0).drop("_questions")
+
+
 def answer_stats(postings: DataFrame) -> DataFrame:
     """``parent_id, n_answers, best_score`` per answered parent (orphans included)."""
     return answers(postings).groupBy("parent_id").agg(
@@ -41,12 +68,19 @@ def answer_stats(postings: DataFrame) -> DataFrame:
 
 def group_threads(postings: DataFrame) -> DataFrame:
     """``question_id, tags, n_answers, answer_ids``: each answered question with the
-    ascending ids of its answers. Input rows must already be distinct."""
-    lists = answers(postings).groupBy("parent_id").agg(
-        F.count(F.lit(1)).alias("n_answers"), F.sort_array(F.collect_list("id")).alias("answer_ids")
+    ascending ids of its answers. Input rows must already be distinct.
+
+    One aggregation keyed by the thread, as in :func:`thread_summary`; the answer list
+    of a question is necessarily built in one task (use :func:`thread_pairs` at scale).
+    """
+    isq, isa = is_question(), is_answer()
+    g = postings.where(isq | isa).groupBy(thread_key().alias("question_id")).agg(
+        F.count_if(isq).alias("_questions"),
+        F.max(F.when(isq, F.col("tags"))).alias("tags"),
+        F.count_if(isa).alias("n_answers"),
+        F.sort_array(F.collect_list(F.when(isa, F.col("id")))).alias("answer_ids"),
     )
-    q = questions(postings).select(F.col("id").alias("question_id"), "tags")
-    return q.join(lists, q.question_id == lists.parent_id, "inner").select(
+    return g.where((F.col("_questions") > 0) & (F.col("n_answers") > 0)).select(
         "question_id", "tags", F.col("n_answers").cast("bigint"), "answer_ids"
     )
 
@@ -63,9 +97,7 @@ def thread_pairs(postings: DataFrame) -> DataFrame:
 
 def best_answer_score(postings: DataFrame) -> DataFrame:
     """``question_id, tags, best_score`` for every answered question."""
-    best = answers(postings).groupBy("parent_id").agg(F.max("score").alias("best_score"))
-    q = questions(postings).select(F.col("id").alias("question_id"), "tags")
-    return q.join(best, q.question_id == best.parent_id, "inner").select("question_id", "tags", "best_score")
+    return thread_summary(postings).where(F.col("n_answers") > 0).select("question_id", "tags", "best_score")
 
 
 def vectorize_questions(scored: DataFrame, vocabulary: Sequence[str], spread: int) -> DataFrame:

@@ -92,10 +92,11 @@ def postings_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~(src.is_question() | src.is_answer())).alias("invalid"),
         F.count_if(src.is_question() & lang.isNull()).alias("unknown_tag_questions"),
     )
-    per_parent = a.groupBy("parent_id").agg(F.count(F.lit(1)).alias("n"))
-    orphans = per_parent.join(q.select(F.col("id").alias("parent_id")), "parent_id", "left_anti").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_answers")
+    isq, isa = src.is_question(), src.is_answer()
+    per_thread = d.where(isq | isa).groupBy(threads.thread_key()).agg(
+        F.count_if(isq).alias("q"), F.count_if(isa).alias("n")
     )
+    orphans = per_thread.agg(F.coalesce(F.sum(F.when(F.col("q") == 0, F.col("n"))), F.lit(0)).alias("orphan_answers"))
     dangling = (
         q.where(F.col("accepted_answer").isNotNull())
         .select(F.col("accepted_answer").alias("aid"))
@@ -314,14 +315,17 @@ def nth_accepted_probability(spark: SparkSession, data_dir: str, r: int = 3, n:
     return g.select("lang", F.col("trials").alias("questions"), "p", "prob")
 
 
-def answers_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``id, lang, n_answers``: every language question with its distinct answers (0 if none).
+def language_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thread summaries of the questions with a known language, with ``lang``."""
+    summary = threads.thread_summary(distinct_postings(spark, data_dir))
+    idx = threads.language_index("tags", LANGUAGES)
+    return summary.withColumn("lang", _lang_name(idx)).where(F.col("lang").isNotNull())
 
-    Answers are counted per parent before the join, so the hot question is one row."""
-    d = distinct_postings(spark, data_dir)
-    per_parent = src.answers(d).groupBy(F.col("parent_id").alias("id")).agg(F.count(F.lit(1)).alias("n_answers"))
-    q = language_questions(spark, data_dir).select("id", "lang")
-    return q.join(per_parent, "id", "left").select("id", "lang", F.coalesce("n_answers", F.lit(0)).alias("n_answers"))
+
+def answers_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``question_id, lang, n_answers``: every language question with its distinct answers
+    (0 if none), from one thread aggregation."""
+    return language_threads(spark, data_dir).select("question_id", "lang", "n_answers")
 
 
 def answers_poisson(spark: SparkSession, data_dir: str, max_k: int = 5) -> DataFrame:
@@ -406,17 +410,10 @@ def approx_answered_per_day(spark: SparkSession, data_dir: str, lg_config_k: int
 
 def language_question_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language (all 15): questions, answered questions and their mean best score."""
-    d = distinct_postings(spark, data_dir)
-    best = src.answers(d).groupBy(F.col("parent_id").alias("id")).agg(F.max("score").alias("best"))
-    q = language_questions(spark, data_dir).select("id", "lang")
-    per_lang = (
-        q.join(best, "id", "left")
-        .groupBy("lang")
-        .agg(
-            F.count(F.lit(1)).alias("questions"),
-            F.count(F.col("best")).alias("answered"),
-            F.avg(F.col("best").cast("double")).alias("mean_best_score"),
-        )
+    per_lang = language_threads(spark, data_dir).groupBy("lang").agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.count(F.col("best_score")).alias("answered"),
+        F.avg(F.col("best_score").cast("double")).alias("mean_best_score"),
     )
     langs = spark.createDataFrame([(v,) for v in LANGUAGES], "lang string")
     return langs.join(per_lang, "lang", "left").select(
