@@ -130,3 +130,19 @@ def test_poisson_zero_mean(spark):
     assert [r["p"] for r in rows] == [1.0, 0.0, 0.0, 0.0]
     p = spark.range(1).select(poisson_pmf(F.lit(2.5), F.lit(3))).first()[0]
     assert p == pytest.approx(math.exp(-2.5) * 2.5**3 / 6)
+
+
+def test_bucketed_ranks_equal_single_window(spark):
+    rows = [("a" if i % 3 else None, float((i * 37) % 101), 1 + i % 4) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, v double, w bigint")
+    plain = stats.exact_summary(df, ["g"], "v", weight="w", quartiles=True, mode=True, quantiles=[0.1, 0.9])
+    forced = stats.exact_summary(
+        df, ["g"], "v", weight="w", quartiles=True, mode=True, quantiles=[0.1, 0.9], max_window_values=5, bucket_values=7
+    )
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, forced.collect()), key=str)
+    a = sorted(map(tuple, stats.rank_max(df, ["g"], "v").collect()), key=str)
+    b = sorted(map(tuple, stats.rank_max(df, ["g"], "v", max_window_values=5, bucket_values=7).collect()), key=str)
+    assert a == b
+    glob = stats.exact_summary(df, [], "v", quartiles=True, max_window_values=5, bucket_values=9).first()
+    ref = stats.exact_summary(df, [], "v", quartiles=True).first()
+    assert tuple(glob) == tuple(ref)
