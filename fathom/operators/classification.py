@@ -269,6 +269,22 @@ def fit_logistic(
         rows.unpersist()
 
 
+def decision_boundary(df: DataFrame, model: LogisticModel, x1: str, x2: str, steps: int = 50) -> DataFrame:
+    """``step, <x1>, <x2>``: the line theta0 + theta1 x1 + theta2 x2 = 0 of a two-feature
+    model on ``steps`` even x1 values over the joint range of both features (x2 NULL
+    when theta2 is 0)."""
+    t0, t1, t2 = model.theta
+    rng = df.agg(
+        F.least(F.min(x1), F.min(x2)).alias("_lo"), F.greatest(F.max(x1), F.max(x2)).alias("_hi")
+    )
+    gen = F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step")
+    v1 = F.when(F.col("step") == steps - 1, F.col("_hi")).otherwise(
+        F.col("_lo") + F.col("step").cast("double") * (F.col("_hi") - F.col("_lo")) / F.lit(float(max(steps - 1, 1)))
+    )
+    v2 = F.when(F.lit(t2) != 0, -(F.lit(t0) + F.lit(t1) * F.col(x1)) / F.lit(t2)) if t2 is not None else F.lit(None).cast("double")
+    return rng.select("_lo", "_hi", gen).select(F.col("step").cast("int"), v1.alias(x1)).select("step", x1, v2.alias(x2))
+
+
 def accuracy(y: str, predicted: Column) -> Column:
     """Aggregate: share of rows whose prediction equals the label."""
     return F.avg((F.col(y) == predicted).cast("double"))

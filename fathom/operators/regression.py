@@ -192,3 +192,91 @@ def linear_gradient_descent(
         t0, t1 = t0 - alpha * g0, t1 - alpha * g1
         history.append((it, t0, t1, squared_error_cost(t0, t1, mean_x, var_x, mean_y, var_y, cov_xy)))
     return history
+
+
+@dataclass
+class LineMoments:
+    """Centred moments of one feature x and a target y over m rows."""
+
+    m: int
+    mean_x: float
+    var_x: float
+    mean_y: float
+    var_y: float
+    cov_xy: float
+
+
+def line_moments(df: DataFrame, x: str, y: str, standardize: bool = False) -> LineMoments:
+    """One aggregate over rows having both values. With ``standardize`` the feature is
+    replaced by (x - mean) / s (s with divisor m - 1), whose moments follow exactly."""
+    both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
+    r = both.agg(
+        F.count(F.lit(1)).alias("m"), F.avg(xd).alias("mx"), F.var_pop(xd).alias("vx"), F.stddev_samp(xd).alias("sx"),
+        F.avg(yd).alias("my"), F.var_pop(yd).alias("vy"), F.covar_pop(xd, yd).alias("cxy"),
+    ).first()
+    m = int(r["m"])
+    if not standardize:
+        return LineMoments(m, float(r["mx"] or 0.0), float(r["vx"] or 0.0), float(r["my"] or 0.0), float(r["vy"] or 0.0), float(r["cxy"] or 0.0))
+    s = r["sx"]
+    if m < 2 or not s:
+        raise ValueError(f"need at least two rows with a varying feature to standardise, got m={m}")
+    return LineMoments(m, 0.0, (m - 1) / m, float(r["my"]), float(r["vy"]), float(r["cxy"]) / float(s))
+
+
+def fit_mean_baseline(df: DataFrame, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """The constant model per group: ``m``, the mean as ``prediction`` and its cost
+    sum((mean - y)^2) / 2m, which is half the population variance."""
+    yd = F.col(y).cast("double")
+    rows = df.where(F.col(y).isNotNull())
+    aggs = [F.count(F.lit(1)).cast("bigint").alias("m"), F.avg(yd).alias("prediction"), (F.var_pop(yd) / F.lit(2.0)).alias("cost")]
+    return rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
+
+
+def learning_rate_curves(spark: SparkSession, mo: LineMoments, alphas: Sequence[float], iterations: int) -> DataFrame:
+    """``alpha, iteration, cost``: descent histories for several step sizes, all driven by
+    the same moments (the data is read once, however many rates)."""
+    rows = []
+    for a in alphas:
+        for it, _, _, cost in linear_gradient_descent(mo.mean_x, mo.var_x, mo.mean_y, mo.var_y, mo.cov_xy, a, iterations):
+            rows.append((float(a), it, cost))
+    return spark.createDataFrame(rows, "alpha double, iteration int, cost double")
+
+
+def cost_surface(
+    spark: SparkSession, mo: LineMoments, theta0_range: tuple[float, float], theta1_range: tuple[float, float], steps: int = 100
+) -> DataFrame:
+    """``i, j, theta0, theta1, cost`` over an even ``steps`` x ``steps`` grid of parameters
+    (ends included). The grid is generated by Spark and priced from the moments."""
+
+    def axis(idx, lo, hi):
+        return F.when(idx == steps - 1, F.lit(hi)).otherwise(F.lit(lo) + idx.cast("double") * F.lit((hi - lo) / (steps - 1)))
+
+    grid = spark.range(steps * steps).select(
+        (F.col("id") / steps).cast("int").alias("i"), (F.col("id") % steps).cast("int").alias("j")
+    )
+    g = grid.select("i", "j", axis(F.col("i"), *theta0_range).alias("theta0"), axis(F.col("j"), *theta1_range).alias("theta1"))
+    mean_r = F.col("theta0") + F.col("theta1") * F.lit(mo.mean_x) - F.lit(mo.mean_y)
+    var_r = F.col("theta1") * F.col("theta1") * F.lit(mo.var_x) - F.lit(2.0) * F.col("theta1") * F.lit(mo.cov_xy) + F.lit(mo.var_y)
+    return g.select("i", "j", "theta0", "theta1", (F.lit(0.5) * (mean_r * mean_r + var_r)).alias("cost"))
+
+
+def even_grid(lo: Column, hi: Column, steps: int, step_name: str = "step") -> tuple[Column, Column]:
+    """(generator of step indexes, value at the step) for ``steps`` even points from lo to hi."""
+    gen = F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias(step_name)
+    val = F.when(F.col(step_name) == steps - 1, hi).otherwise(
+        lo + F.col(step_name).cast("double") * (hi - lo) / F.lit(float(max(steps - 1, 1)))
+    )
+    return gen, val
+
+
+def prediction_grid(df: DataFrame, x: str, line: DataFrame, steps: int = 50) -> DataFrame:
+    """``step, <x>, predicted``: a fitted line (one row with ``slope`` and ``intercept``)
+    evaluated on ``steps`` even values over the observed range of ``x``."""
+    rng = df.agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
+    gen, val = even_grid(F.col("_lo"), F.col("_hi"), steps)
+    return (
+        rng.crossJoin(line.select("slope", "intercept"))
+        .select("_lo", "_hi", "slope", "intercept", gen)
+        .select(F.col("step").cast("int"), val.alias(x), (F.col("intercept") + F.col("slope") * val).alias("predicted"))
+    )

@@ -90,19 +90,7 @@ def admission_decision_boundary(spark: SparkSession, data_dir: str, steps: int =
     """The descent model's decision line exam_two = -(theta0 + theta1 exam_one) / theta2
     on an even grid over the joint range of both scores."""
     model = _final_gd_model(spark, data_dir)
-    t0, t1, t2 = model.theta
-    rows = model_rows(spark, data_dir)
-    rng = rows.agg(
-        F.least(F.min("exam_one"), F.min("exam_two")).alias("lo"), F.greatest(F.max("exam_one"), F.max("exam_two")).alias("hi")
-    )
-    step = F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step")
-    x1 = F.when(F.col("step") == steps - 1, F.col("hi")).otherwise(
-        F.col("lo") + F.col("step").cast("double") * (F.col("hi") - F.col("lo")) / F.lit(float(steps - 1))
-    )
-    x2 = F.when(F.lit(t2) != 0, -(F.lit(t0) + F.lit(t1) * F.col("exam_one")) / F.lit(t2))
-    return rng.select("lo", "hi", step).select(F.col("step").cast("int"), x1.alias("exam_one")).select(
-        "step", "exam_one", x2.alias("exam_two")
-    )
+    return classification.decision_boundary(model_rows(spark, data_dir), model, "exam_one", "exam_two", steps)
 
 
 def admission_knn_grid(spark: SparkSession, data_dir: str, ks=(1, 3, 9), steps: int = 50) -> DataFrame:

@@ -32,78 +32,29 @@ def fitted_rows(spark: SparkSession, data_dir: str, year: int | None = FIT_YEAR)
     return r
 
 
-def _standardised_moments(spark: SparkSession, data_dir: str) -> dict:
+def _standardised_moments(spark: SparkSession, data_dir: str) -> regression.LineMoments:
     """Moments of x = (population - mean) / s (s with divisor m - 1) and y = violent crimes."""
-    rows = fitted_rows(spark, data_dir)
-    pop, y = F.col("population"), F.col("violent_crimes")
-    r = rows.agg(
-        F.count(F.lit(1)).alias("m"),
-        F.stddev_samp(pop).alias("s"),
-        F.covar_pop(pop, y).alias("cpy"),
-        F.avg(y).alias("my"),
-        F.var_pop(y).alias("vy"),
-    ).first()
-    m = int(r["m"])
-    s = r["s"]
-    if m < 2 or not s:
-        raise ValueError(f"need at least two fitted rows with varying population, got m={m}")
-    # x has mean 0 and population variance (m - 1) / m by construction.
-    return {
-        "m": m,
-        "mean_x": 0.0,
-        "var_x": (m - 1) / m,
-        "mean_y": float(r["my"]),
-        "var_y": float(r["vy"]),
-        "cov_xy": float(r["cpy"]) / float(s),
-    }
+    return regression.line_moments(fitted_rows(spark, data_dir), "population", "violent_crimes", standardize=True)
 
 
 def crime_population_gd(spark: SparkSession, data_dir: str, alpha: float = 0.1, iterations: int = 100) -> DataFrame:
     """Full-batch gradient descent of violent crimes on standardised population (2000)."""
     mo = _standardised_moments(spark, data_dir)
-    hist = regression.linear_gradient_descent(
-        mo["mean_x"], mo["var_x"], mo["mean_y"], mo["var_y"], mo["cov_xy"], alpha, iterations
-    )
+    hist = regression.linear_gradient_descent(mo.mean_x, mo.var_x, mo.mean_y, mo.var_y, mo.cov_xy, alpha, iterations)
     return spark.createDataFrame(hist, "iteration int, theta0 double, theta1 double, cost double")
 
 
 def crime_learning_rates(spark: SparkSession, data_dir: str, alphas=(0.01, 0.1, 1.0), iterations: int = 100) -> DataFrame:
     """Cost histories of the year-2000 descent for several step sizes, from one aggregate."""
-    mo = _standardised_moments(spark, data_dir)
-    rows = []
-    for a in alphas:
-        for it, _, _, cost in regression.linear_gradient_descent(
-            mo["mean_x"], mo["var_x"], mo["mean_y"], mo["var_y"], mo["cov_xy"], a, iterations
-        ):
-            rows.append((float(a), it, cost))
-    return spark.createDataFrame(rows, "alpha double, iteration int, cost double")
+    return regression.learning_rate_curves(spark, _standardised_moments(spark, data_dir), alphas, iterations)
 
 
 def crime_cost_surface(
     spark: SparkSession, data_dir: str, theta0_range=(-10.0, 10.0), theta1_range=(-1.0, 4.0), steps: int = 100
 ) -> DataFrame:
-    """Squared-error cost of the year-2000 line over a grid of intercepts and slopes.
-
-    The grid is generated by Spark and joined to the single row of moments, so the
-    data is read once however fine the grid."""
-    mo = _standardised_moments(spark, data_dir)
-
-    def axis(idx, lo, hi):
-        return F.when(idx == steps - 1, F.lit(hi)).otherwise(F.lit(lo) + idx.cast("double") * F.lit((hi - lo) / (steps - 1)))
-
-    grid = spark.range(steps * steps).select(
-        (F.col("id") / steps).cast("int").alias("i"), (F.col("id") % steps).cast("int").alias("j")
-    )
-    t0 = axis(F.col("i"), *theta0_range)
-    t1 = axis(F.col("j"), *theta1_range)
-    g = grid.select("i", "j", t0.alias("theta0"), t1.alias("theta1"))
-    mean_r = F.col("theta0") + F.col("theta1") * F.lit(mo["mean_x"]) - F.lit(mo["mean_y"])
-    var_r = (
-        F.col("theta1") * F.col("theta1") * F.lit(mo["var_x"])
-        - F.lit(2.0) * F.col("theta1") * F.lit(mo["cov_xy"])
-        + F.lit(mo["var_y"])
-    )
-    return g.select("i", "j", "theta0", "theta1", (F.lit(0.5) * (mean_r * mean_r + var_r)).alias("cost"))
+    """Squared-error cost of the year-2000 line over a grid of intercepts and slopes; the
+    data is read once, however fine the grid."""
+    return regression.cost_surface(spark, _standardised_moments(spark, data_dir), theta0_range, theta1_range, steps)
 
 
 def crime_population_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,32 +64,14 @@ def crime_population_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crime_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constant model: mean of year-2000 violent crimes and its cost (half the variance)."""
-    y = F.col("violent_crimes")
-    return fitted_rows(spark, data_dir).agg(
-        F.count(F.lit(1)).cast("bigint").alias("m"),
-        F.avg(y).alias("prediction"),
-        (F.var_pop(y) / F.lit(2.0)).alias("cost"),
-    )
+    return regression.fit_mean_baseline(fitted_rows(spark, data_dir), "violent_crimes")
 
 
 def crime_prediction_grid(spark: SparkSession, data_dir: str, steps: int = 50) -> DataFrame:
     """The year-2000 line on ``steps`` even populations from the minimum to the maximum."""
     rows = fitted_rows(spark, data_dir)
     line = regression.fit_line(rows, "population", "violent_crimes")
-    rng = rows.agg(F.min("population").alias("lo"), F.max("population").alias("hi"))
-    k = F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step")
-    pop = F.when(F.col("step") == steps - 1, F.col("hi")).otherwise(
-        F.col("lo") + F.col("step").cast("double") * (F.col("hi") - F.col("lo")) / F.lit(float(steps - 1))
-    )
-    return (
-        rng.crossJoin(line)
-        .select("lo", "hi", "slope", "intercept", k)
-        .select(
-            F.col("step").cast("int"),
-            pop.alias("population"),
-            (F.col("intercept") + F.col("slope") * pop).alias("predicted"),
-        )
-    )
+    return regression.prediction_grid(rows, "population", line, steps)
 
 
 def crime_two_feature_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,10 +65,16 @@ def start_word_count(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Count words of arriving dump lines (split on spaces, trimmed, lower-cased,
-    'the' dropped); each batch appends the updated running counts to ``sink_dir``."""
+    'the' dropped); each batch appends the updated running counts to ``sink_dir``.
+
+    ``partitions`` spreads each micro-batch's lines over that many tasks before
+    tokenising; use it when batches consist of a few large files."""
     lines = stream_table(spark, source_dir, "page_lines", max_files_per_trigger)
+    if partitions:
+        lines = lines.repartition(partitions)
     counts = text.words(lines, "line", " ", DUMP_STOP_WORDS).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     writer = (
         counts.writeStream.outputMode("update")
@@ -88,7 +94,12 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming word count over ``page_lines`` until the available input is
     consumed and return the final counts."""
     run = new_run_dir(spark, "word_count_stream")
-    _run(start_word_count(spark, data_dir, f"{run}/counts", f"{run}/checkpoint"), None)
+    # The dump is one file here: spread its lines over the cores unless the source
+    # already holds at least as many files.
+    files = spark.read.schema(SCHEMAS["page_lines"]).option("pathGlobFilter", "page_lines{,-*}.parquet").parquet(data_dir).inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    spread_to = cores if len(files) < cores else None
+    _run(start_word_count(spark, data_dir, f"{run}/counts", f"{run}/checkpoint", partitions=spread_to), None)
     return read_word_counts(spark, f"{run}/counts")
 
 
