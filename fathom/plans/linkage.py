@@ -72,6 +72,19 @@ def class_summaries(pairs: DataFrame, fields: list[str] = COMPARISON_FIELDS) ->
     return profile.long_form(wide, fields, metrics)
 
 
+def linkage_class_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per comparison field, the match and non-match count, mean and sample stddev side by
+    side (the per-class summaries behind the feature ranking), from one scan."""
+    s = class_summaries(record_pairs(spark, data_dir))
+    return s.select(
+        "field",
+        F.col("m_count").cast("bigint").alias("match_count"), F.col("m_mean").alias("match_mean"),
+        F.col("m_stddev").alias("match_stddev"),
+        F.col("n_count").cast("bigint").alias("non_match_count"), F.col("n_mean").alias("non_match_mean"),
+        F.col("n_stddev").alias("non_match_stddev"),
+    )
+
+
 def rank_feature_separation(summaries: DataFrame) -> DataFrame:
     """Fields ranked by match mean minus non-match mean (descending), then by the
     stddev difference (ascending), NULLs last, then by name."""
@@ -91,7 +104,7 @@ def linkage_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile matches and non-matches in one scan and rank the comparison fields by
     how far their class means differ. The class counts and the two per-class summary
     tables are available from :func:`class_summaries`; the ranking is returned."""
-    summaries = class_summaries(record_pairs(spark, data_dir)).cache()
+    summaries = class_summaries(record_pairs(spark, data_dir))
     return rank_feature_separation(summaries)
 
 
@@ -174,3 +187,13 @@ SELECT CAST(row_number() OVER (ORDER BY delta_mean DESC NULLS LAST, delta_stddev
        AS position, field, CAST(total AS BIGINT) AS total, delta_mean, delta_stddev FROM s
 """
 )
+
+LINKAGE_CLASS_PROFILES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS field,
+  CAST(count({f}) FILTER (WHERE is_match) AS BIGINT) AS match_count, avg({f}) FILTER (WHERE is_match) AS match_mean,
+  stddev_samp({f}) FILTER (WHERE is_match) AS match_stddev,
+  CAST(count({f}) FILTER (WHERE NOT is_match) AS BIGINT) AS non_match_count,
+  avg({f}) FILTER (WHERE NOT is_match) AS non_match_mean, stddev_samp({f}) FILTER (WHERE NOT is_match) AS non_match_stddev
+FROM record_pairs"""
+    for f in COMPARISON_FIELDS
+)

@@ -238,6 +238,17 @@ def title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return vc.select("position", "title", F.col("count").alias("passengers"), "share")
 
 
+def title_age_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recoded title (NULL title its own group): passengers, known ages and the mean
+    age that fills the missing ages in the feature table."""
+    t = passengers(spark, data_dir).withColumn("title", recode_title(raw_title(F.col("name"))))
+    return t.groupBy("title").agg(
+        F.count(F.lit(1)).cast("bigint").alias("passengers"),
+        F.count("age").cast("bigint").alias("known_ages"),
+        F.avg("age").alias("mean_age"),
+    )
+
+
 def passenger_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per passenger column, fewest first."""
     return profile.null_profile(passengers(spark, data_dir))
@@ -334,3 +345,9 @@ COMPARE_LABELLED_UNLABELLED_SQL = (
         for c in _PASSENGER_COLUMNS
     )
 )
+
+TITLE_AGE_MEANS_SQL = f"""
+SELECT {_RECODE_SQL} AS title, CAST(count(*) AS BIGINT) AS passengers, CAST(count(age) AS BIGINT) AS known_ages,
+       avg(age) AS mean_age
+FROM passengers GROUP BY 1
+"""

@@ -392,6 +392,28 @@ def top_scored_questions(spark: SparkSession, data_dir: str, threshold: int = 10
     return q.select(F.row_number().over(w).cast("bigint").alias("position"), "id", "tags", "score")
 
 
+def answer_delay_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: answered questions and the median-of-halves quartiles of the hours
+    from each question to its first answer (negative when an answer predates its
+    question). The first answer time is a per-thread minimum, aggregated before the
+    shuffle, and the quartiles come from exact order statistics."""
+    isq, isa = src.is_question(), src.is_answer()
+    d = distinct_postings(spark, data_dir).where(isq | isa)
+    per_thread = d.groupBy(threads.thread_key().alias("question_id")).agg(
+        F.count_if(isq).alias("_q"),
+        F.max(F.when(isq, F.col("tags"))).alias("tags"),
+        F.max(F.when(isq, F.unix_micros("posted_at"))).alias("_asked"),
+        F.min(F.when(isa, F.unix_micros("posted_at"))).alias("_first"),
+    )
+    delays = per_thread.where((F.col("_q") > 0) & F.col("_first").isNotNull()).select(
+        _lang_name(threads.language_index("tags", LANGUAGES)).alias("lang"),
+        ((F.col("_first") - F.col("_asked")) / F.lit(3_600_000_000.0)).alias("hours"),
+    ).where(F.col("lang").isNotNull())
+    s = stats.exact_summary(delays, ["lang"], "hours", median=False, quartiles=True)
+    return s.select("lang", F.col("n").alias("answered"), F.col("q1").alias("q1_hours"),
+                    F.col("q2").alias("median_hours"), F.col("q3").alias("q3_hours"))
+
+
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
@@ -605,3 +627,15 @@ TOP_SCORED_QUESTIONS_SQL = _BASE_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY score DESC, id) AS BIGINT) AS position, id, tags, score
 FROM q WHERE score >= 100
 """
+
+ANSWER_DELAY_BY_LANGUAGE_SQL = _BASE_SQL + """,
+t AS (SELECT lq.lang, (epoch_us(min(a.posted_at)) - epoch_us(any_value(lq.posted_at))) / 3600000000.0 AS hours
+      FROM lq JOIN a ON a.parent_id = lq.id GROUP BY lq.id, lq.lang),
+r AS (SELECT lang, hours, row_number() OVER (PARTITION BY lang ORDER BY hours) AS rn,
+             count(*) OVER (PARTITION BY lang) AS n FROM t)
+SELECT lang, CAST(any_value(n) AS BIGINT) AS answered,
+  CASE WHEN any_value(n) // 2 = 0 THEN NULL ELSE quantile_cont(hours, 0.5) FILTER (WHERE rn <= n // 2) END AS q1_hours,
+  quantile_cont(hours, 0.5) AS median_hours,
+  CASE WHEN any_value(n) // 2 = 0 THEN NULL ELSE quantile_cont(hours, 0.5) FILTER (WHERE rn > n - n // 2) END AS q3_hours
+FROM r GROUP BY lang
+"""
