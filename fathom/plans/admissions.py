@@ -8,7 +8,7 @@ exam score are left out of the models.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.operators import classification, knn, profile
@@ -22,14 +22,18 @@ GD_EPSILON = 0.0001
 GD_ITERATIONS = 500
 
 
-def applicants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct applicants."""
-    return read_table(spark, data_dir, "admissions").dropDuplicates(["applicant_id"])
+def applicants(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Distinct applicants (rows equal in ``applicant_id`` are copies), optionally only
+    those meeting ``where``, filtered before the de-duplication."""
+    rows = read_table(spark, data_dir, "admissions")
+    if where is not None:
+        rows = rows.where(where)
+    return rows.dropDuplicates(["applicant_id"])
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct applicants with both exam scores."""
-    return applicants(spark, data_dir).where(F.col("exam_two").isNotNull())
+    return applicants(spark, data_dir, where=F.col("exam_one").isNotNull() & F.col("exam_two").isNotNull())
 
 
 def _descent(spark: SparkSession, data_dir: str) -> list[tuple[int, list[float], float]]:
@@ -95,7 +99,7 @@ def admission_decision_boundary(spark: SparkSession, data_dir: str, steps: int =
 
 def admission_knn_grid(spark: SparkSession, data_dir: str, ks=(1, 3, 9), steps: int = 50) -> DataFrame:
     """k-NN admission decisions on a 50 x 50 grid over the training range, k = 1, 3, 9."""
-    train = applicants(spark, data_dir).where(F.col("exam_one").isNotNull() & F.col("exam_two").isNotNull())
+    train = model_rows(spark, data_dir)
     return knn.knn_grid(train, "exam_one", "exam_two", LABEL, "applicant_id", ks, steps)
 
 

@@ -7,7 +7,7 @@ national total rows are not agencies and are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.functions.columns import trim_whitespace
@@ -18,18 +18,22 @@ NATIONAL = "NATIONAL"
 FIT_YEAR = 2000
 
 
-def agency_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per agency and year, national totals removed."""
-    rows = read_table(spark, data_dir, "crime_reports")
-    return rows.where(F.col("agency_code") != NATIONAL).dropDuplicates(["report_year", "agency_code"])
+def agency_reports(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """One row per agency and year, national totals removed, optionally only rows
+    meeting ``where``. Rows equal in (report_year, agency_code) are copies, so the
+    filter is applied before the de-duplication and reaches the scan."""
+    rows = read_table(spark, data_dir, "crime_reports").where(F.col("agency_code") != NATIONAL)
+    if where is not None:
+        rows = rows.where(where)
+    return rows.dropDuplicates(["report_year", "agency_code"])
 
 
 def fitted_rows(spark: SparkSession, data_dir: str, year: int | None = FIT_YEAR) -> DataFrame:
     """Agency rows of ``year`` (all years if None) with population and violent crimes."""
-    r = agency_reports(spark, data_dir).where(F.col("population").isNotNull() & F.col("violent_crimes").isNotNull())
+    cond = F.col("population").isNotNull() & F.col("violent_crimes").isNotNull()
     if year is not None:
-        r = r.where(F.col("report_year") == year)
-    return r
+        cond = cond & (F.col("report_year") == year)
+    return agency_reports(spark, data_dir, where=cond)
 
 
 def _standardised_moments(spark: SparkSession, data_dir: str) -> regression.LineMoments:
@@ -96,20 +100,20 @@ def crime_quadratic_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violent_totals_by_jurisdiction(spark: SparkSession, data_dir: str, year: int = FIT_YEAR) -> DataFrame:
     """Total violent crimes per trimmed jurisdiction name for one year."""
-    rows = agency_reports(spark, data_dir).where(F.col("report_year") == year)
+    rows = agency_reports(spark, data_dir, where=F.col("report_year") == year)
     return profile.group_totals(rows, trim_whitespace("agency_jurisdiction").alias("jurisdiction"), "violent_crimes", rows="reports")
 
 
 def homicide_poisson_by_year(spark: SparkSession, data_dir: str, max_k: int = 3) -> DataFrame:
     """Per year, the Poisson chance that an agency reports exactly k homicides."""
-    rows = agency_reports(spark, data_dir).where(F.col("homicides").isNotNull())
+    rows = agency_reports(spark, data_dir, where=F.col("homicides").isNotNull())
     pois = probability.poisson_count_probability(rows, "homicides", range(max_k + 1), ["report_year"])
     return pois.select("report_year", F.col("k").cast("int"), "mu", "prob")
 
 
 def violent_rate_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the population-weighted mean of violent crimes per 1000 residents."""
-    rows = agency_reports(spark, data_dir).where((F.col("population") > 0) & F.col("violent_crimes").isNotNull())
+    rows = agency_reports(spark, data_dir, where=(F.col("population") > 0) & F.col("violent_crimes").isNotNull())
     x = F.lit(1000.0) * F.col("violent_crimes") / F.col("population")
     return rows.groupBy("report_year").agg(
         F.count(F.lit(1)).cast("bigint").alias("agencies"),

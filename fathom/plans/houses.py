@@ -7,7 +7,7 @@ house (same id, another date) are separate sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.operators import features, profile, regression, relational, sampling, stats
@@ -24,9 +24,16 @@ PRICE_FEATURES = [
 SUMMARY_FIELDS = ["bedrooms", "bathrooms", "sqft_living", "sqft_lot", "view", "condition", "grade"]
 
 
-def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct sales."""
-    return read_table(spark, data_dir, "house_sales").dropDuplicates(SALE_KEY)
+def sales(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Distinct sales, optionally only those meeting ``where``.
+
+    Rows equal in (id, date) are copies, so filtering before the de-duplication gives
+    the same sales while the filter reaches the Parquet scan and only matching rows are
+    shuffled."""
+    rows = read_table(spark, data_dir, "house_sales")
+    if where is not None:
+        rows = rows.where(where)
+    return rows.dropDuplicates(SALE_KEY)
 
 
 def house_split(spark: SparkSession, data_dir: str, test_fraction: float = 0.3, seed: int = SEED) -> DataFrame:
@@ -38,9 +45,10 @@ def house_split(spark: SparkSession, data_dir: str, test_fraction: float = 0.3,
 def house_price_model(spark: SparkSession, data_dir: str, test_fraction: float = 0.3, seed: int = SEED) -> DataFrame:
     """Fit price on twelve features on the training part of a random split, write the
     coefficient table, and report R^2 on each part against its own prices."""
-    rows = sales(spark, data_dir)
+    complete = F.lit(True)
     for c in ["price", *PRICE_FEATURES]:
-        rows = rows.where(F.col(c).isNotNull())
+        complete = complete & F.col(c).isNotNull()
+    rows = sales(spark, data_dir, where=complete)
     split = sampling.split_random(rows, SALE_KEY, test_fraction, seed).select("split", "price", *PRICE_FEATURES).cache()
     model = regression.fit_least_squares(split.where(F.col("split") == "train"), PRICE_FEATURES, "price")
     run = new_run_dir(spark, "house_price_model")
@@ -76,8 +84,8 @@ def house_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def old_house_renovation_share(spark: SparkSession, data_dir: str, built_before: int = 1950) -> DataFrame:
     """Share of old houses' sales that were ever renovated, with their price summary."""
-    s = sales(spark, data_dir)
     old, renovated = F.col("yr_built") < built_before, F.col("yr_renovated") > 0
+    s = sales(spark, data_dir, where=old)
     return s.agg(
         F.count_if(old).cast("bigint").alias("old_sales"),
         F.count_if(old & renovated).cast("bigint").alias("renovated"),
@@ -89,14 +97,14 @@ def old_house_renovation_share(spark: SparkSession, data_dir: str, built_before:
 
 def renovated_price_trend(spark: SparkSession, data_dir: str, built_before: int = 1950) -> DataFrame:
     """Least-squares line of price on renovation year for renovated old houses."""
-    rows = sales(spark, data_dir).where((F.col("yr_built") < built_before) & (F.col("yr_renovated") > 0))
+    rows = sales(spark, data_dir, where=(F.col("yr_built") < built_before) & (F.col("yr_renovated") > 0))
     line = regression.fit_line(rows, "yr_renovated", "price")
     return line.select(F.col("m").alias("rows"), "slope", "intercept", "r2")
 
 
 def most_expensive_sales(spark: SparkSession, data_dir: str, threshold: float = 2_000_000.0) -> DataFrame:
     """Sales at or above ``threshold``, most expensive first."""
-    s = sales(spark, data_dir).select("id", "date", "price", "zipcode")
+    s = sales(spark, data_dir, where=F.col("price") >= threshold).select("id", "date", "price", "zipcode")
     return relational.rank_extremes(s, "price", threshold, key=["id", "date"])
 
 

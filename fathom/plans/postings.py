@@ -41,8 +41,20 @@ def raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "postings")
 
 
-def distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return src.distinct_postings(raw_postings(spark, data_dir))
+def distinct_postings(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Distinct postings, optionally only those meeting ``where``.
+
+    Rows equal in ``id`` are copies, so filtering before the de-duplication selects the
+    same rows while the filter reaches the scan and only matching rows are shuffled."""
+    raw = raw_postings(spark, data_dir)
+    if where is not None:
+        raw = raw.where(where)
+    return src.distinct_postings(raw)
+
+
+def valid_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct questions and answers (invalid rows dropped before the shuffle)."""
+    return distinct_postings(spark, data_dir, where=src.is_question() | src.is_answer())
 
 
 def _lang_name(idx: Column) -> Column:
@@ -51,7 +63,7 @@ def _lang_name(idx: Column) -> Column:
 
 def language_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct questions with a known language: ``id, lang_index, lang, score, accepted_answer``."""
-    q = src.questions(distinct_postings(spark, data_dir))
+    q = distinct_postings(spark, data_dir, where=src.is_question())
     idx = threads.language_index("tags", LANGUAGES)
     return (
         q.select("id", "score", "accepted_answer", idx.alias("lang_index"))
@@ -125,7 +137,7 @@ def postings_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered question with its answer count and ascending answer ids."""
-    return threads.group_threads(distinct_postings(spark, data_dir))
+    return threads.group_threads(valid_distinct_postings(spark, data_dir))
 
 
 def thread_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,17 +145,17 @@ def thread_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike :func:`group_threads` it never gathers a question's answers into one list, so
     a question with a tenth of all answers is spread over many tasks."""
-    return threads.thread_pairs(distinct_postings(spark, data_dir))
+    return threads.thread_pairs(valid_distinct_postings(spark, data_dir))
 
 
 def best_answer_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered question with the highest score among its answers."""
-    return threads.best_answer_score(distinct_postings(spark, data_dir))
+    return threads.best_answer_score(valid_distinct_postings(spark, data_dir))
 
 
 def vectorize_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answered questions with a known language as points (50000 * lang_index, best score)."""
-    scored = threads.best_answer_score(distinct_postings(spark, data_dir))
+    scored = threads.best_answer_score(valid_distinct_postings(spark, data_dir))
     return threads.vectorize_questions(scored, LANGUAGES, LANGUAGE_SPREAD)
 
 
@@ -317,7 +329,7 @@ def nth_accepted_probability(spark: SparkSession, data_dir: str, r: int = 3, n:
 
 def language_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thread summaries of the questions with a known language, with ``lang``."""
-    summary = threads.thread_summary(distinct_postings(spark, data_dir))
+    summary = threads.thread_summary(valid_distinct_postings(spark, data_dir))
     idx = threads.language_index("tags", LANGUAGES)
     return summary.withColumn("lang", _lang_name(idx)).where(F.col("lang").isNotNull())
 
@@ -387,7 +399,7 @@ def approx_score_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 def top_scored_questions(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
     """Questions scoring at least ``threshold``, highest first."""
-    q = src.questions(distinct_postings(spark, data_dir)).where(F.col("score") >= threshold)
+    q = distinct_postings(spark, data_dir, where=src.is_question() & (F.col("score") >= threshold))
     w = Window.orderBy(F.col("score").desc(), F.col("id").asc())
     return q.select(F.row_number().over(w).cast("bigint").alias("position"), "id", "tags", "score")
 
@@ -398,7 +410,7 @@ def answer_delay_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     question). The first answer time is a per-thread minimum, aggregated before the
     shuffle, and the quartiles come from exact order statistics."""
     isq, isa = src.is_question(), src.is_answer()
-    d = distinct_postings(spark, data_dir).where(isq | isa)
+    d = valid_distinct_postings(spark, data_dir)
     per_thread = d.groupBy(threads.thread_key().alias("question_id")).agg(
         F.count_if(isq).alias("_q"),
         F.max(F.when(isq, F.col("tags"))).alias("tags"),
@@ -423,7 +435,7 @@ def approx_answered_per_day(spark: SparkSession, data_dir: str, lg_config_k: int
     """Per UTC day: exact distinct answers and an HLL estimate of distinct answered
     parents (2^14 buckets: about 0.8% relative standard error against a 5% bound).
     The hot question counts once per day whatever its number of answers."""
-    a = src.answers(distinct_postings(spark, data_dir))
+    a = distinct_postings(spark, data_dir, where=src.is_answer())
     return a.groupBy(utc_day(F.col("posted_at")).alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("answers"),
         F.hll_sketch_estimate(F.hll_sketch_agg("parent_id", lg_config_k)).cast("bigint").alias("questions_answered"),
