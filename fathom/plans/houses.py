@@ -50,14 +50,16 @@ def house_price_model(spark: SparkSession, data_dir: str, test_fraction: float =
         complete = complete & F.col(c).isNotNull()
     rows = sales(spark, data_dir, where=complete)
     split = sampling.split_random(rows, SALE_KEY, test_fraction, seed).select("split", "price", *PRICE_FEATURES).cache()
-    model = regression.fit_least_squares(split.where(F.col("split") == "train"), PRICE_FEATURES, "price")
-    run = new_run_dir(spark, "house_price_model")
-    write_table(model.to_frame(spark), f"{run}/coefficients")
-    pred = model.prediction()
-    out = split.groupBy(F.col("split").alias("part")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"), regression.r2_score("price", pred).alias("r2")
-    )
-    return out
+    try:
+        model = regression.fit_least_squares(split.where(F.col("split") == "train"), PRICE_FEATURES, "price")
+        run = new_run_dir(spark, "house_price_model")
+        write_table(model.to_frame(spark), f"{run}/coefficients")
+        out = split.groupBy(F.col("split").alias("part")).agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows"), regression.r2_score("price", model.prediction()).alias("r2")
+        ).collect()
+    finally:
+        split.unpersist()
+    return spark.createDataFrame([tuple(r) for r in out], "part string, rows bigint, r2 double")
 
 
 def house_price_histogram(spark: SparkSession, data_dir: str, bins: int = 25) -> DataFrame:

@@ -50,7 +50,7 @@ def sample_lines_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     run = new_run_dir(spark, "sample_lines_predict")
     write_table(obs.rejected_observations(lines, N_FEATURES), f"{run}/quarantine")
-    flat = _flat(obs.valid_observations(lines, N_FEATURES)).cache()
+    flat = _flat(obs.valid_observations(lines, N_FEATURES))
     model = _fit(flat)
     return flat.where(F.col("label").isNull()).select(*["line_no", *FEATURE_NAMES], model.prediction().alias("predicted"))
 

@@ -99,10 +99,13 @@ def survival_split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -
 
 
 def _accuracy_by_part(split: DataFrame, model: classification.LogisticModel) -> DataFrame:
-    return split.groupBy(F.col("split").alias("part")).agg(
+    """``part, rows, accuracy`` per split part, computed now (two rows) so that the
+    persisted split can be released by the caller."""
+    rows = split.groupBy(F.col("split").alias("part")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         classification.accuracy("survived", model.predicted()).alias("accuracy"),
-    )
+    ).collect()
+    return split.sparkSession.createDataFrame([tuple(r) for r in rows], "part string, rows bigint, accuracy double")
 
 
 def _baseline_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +131,11 @@ def survival_baseline_model(spark: SparkSession, data_dir: str, c: float = 1.0,
     """Numeric features plus sex indicators, stratified split, L2 logistic regression."""
     rows = _baseline_frame(spark, data_dir)
     split = sampling.split_stratified(rows, "survived", ["passenger_id"], TEST_FRACTION, seed).cache()
-    model = classification.fit_logistic(split.where(F.col("split") == "train"), SEX_SET, "survived", c=c)
-    return _accuracy_by_part(split, model)
+    try:
+        model = classification.fit_logistic(split.where(F.col("split") == "train"), SEX_SET, "survived", c=c)
+        return _accuracy_by_part(split, model)
+    finally:
+        split.unpersist()
 
 
 def _engineered_split(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
@@ -141,19 +147,25 @@ def survival_engineered_model(spark: SparkSession, data_dir: str, c: float = 1.0
     """The engineered-feature survival model: write its coefficient table and report
     train and test accuracy."""
     split = _engineered_split(spark, data_dir, seed)
-    model = classification.fit_logistic(split.where(F.col("split") == "train"), ENGINEERED_FEATURES, "survived", c=c)
-    run = new_run_dir(spark, "survival_engineered_model")
-    coefficients = spark.createDataFrame(
-        [("intercept", model.intercept), *zip(ENGINEERED_FEATURES, model.coefficients)], "feature string, coefficient double"
-    )
-    write_table(coefficients, f"{run}/coefficients")
-    return _accuracy_by_part(split, model)
+    try:
+        model = classification.fit_logistic(split.where(F.col("split") == "train"), ENGINEERED_FEATURES, "survived", c=c)
+        run = new_run_dir(spark, "survival_engineered_model")
+        coefficients = spark.createDataFrame(
+            [("intercept", model.intercept), *zip(ENGINEERED_FEATURES, model.coefficients)], "feature string, coefficient double"
+        )
+        write_table(coefficients, f"{run}/coefficients")
+        return _accuracy_by_part(split, model)
+    finally:
+        split.unpersist()
 
 
 def survival_coefficients(spark: SparkSession, data_dir: str, c: float = 1.0, seed: int = SPLIT_SEED) -> DataFrame:
     """Signed coefficient of each engineered feature, plus the intercept."""
     split = _engineered_split(spark, data_dir, seed)
-    model = classification.fit_logistic(split.where(F.col("split") == "train"), ENGINEERED_FEATURES, "survived", c=c)
+    try:
+        model = classification.fit_logistic(split.where(F.col("split") == "train"), ENGINEERED_FEATURES, "survived", c=c)
+    finally:
+        split.unpersist()
     return spark.createDataFrame(
         [("intercept", model.intercept), *zip(ENGINEERED_FEATURES, model.coefficients)], "feature string, coefficient double"
     )
@@ -162,6 +174,13 @@ def survival_coefficients(spark: SparkSession, data_dir: str, c: float = 1.0, se
 def survival_regularization_sweep(spark: SparkSession, data_dir: str, cs=tuple(SWEEP_C), seed: int = SPLIT_SEED) -> DataFrame:
     """Train and test accuracy of the engineered model for each penalty strength, on one split."""
     split = _engineered_split(spark, data_dir, seed)
+    try:
+        return _sweep(spark, split, cs)
+    finally:
+        split.unpersist()
+
+
+def _sweep(spark: SparkSession, split: DataFrame, cs) -> DataFrame:
     train = split.where(F.col("split") == "train")
     models = classification.fit_logistic_many(
         train, ENGINEERED_FEATURES, "survived", [(ENGINEERED_FEATURES, float(c)) for c in cs]
@@ -190,14 +209,17 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, c: float = 1.0, see
         "sibsp", "parch", "fare",
     )
     split = sampling.split_stratified(rows, "survived", ["passenger_id"], TEST_FRACTION, seed).cache()
-    train = split.where(F.col("split") == "train")
     sets = [("numeric", NUMERIC_SET), ("sex", SEX_SET), ("engineered", ENGINEERED_SET), ("age_bands", AGE_BAND_SET)]
-    union = list(dict.fromkeys(f for _, cols in sets for f in cols))
-    models = classification.fit_logistic_many(train, union, "survived", [(cols, c) for _, cols in sets])
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, model in enumerate(models):
-        aggs.append(classification.accuracy("survived", model.predicted()).alias(f"acc_{i}"))
-    per_part = split.groupBy(F.col("split").alias("part")).agg(*aggs).collect()
+    try:
+        train = split.where(F.col("split") == "train")
+        union = list(dict.fromkeys(f for _, cols in sets for f in cols))
+        models = classification.fit_logistic_many(train, union, "survived", [(cols, c) for _, cols in sets])
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for i, model in enumerate(models):
+            aggs.append(classification.accuracy("survived", model.predicted()).alias(f"acc_{i}"))
+        per_part = split.groupBy(F.col("split").alias("part")).agg(*aggs).collect()
+    finally:
+        split.unpersist()
     out = [
         (name, r["part"], int(r["rows"]), r[f"acc_{i}"])
         for i, (name, _) in enumerate(sets)
