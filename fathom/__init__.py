@@ -1,9 +1,8 @@
 """fathom: DataFrame-in, DataFrame-out analytics on Spark.
 
-The package turns a handful of classic data-science studies (keyword ranking over
-an article dump, clustering of Q&A threads, record-linkage profiling, regression,
-classification and descriptive statistics) into Spark jobs that scale with the
-tables they read.
+The package covers keyword ranking over an article dump, clustering of Q&A threads,
+record-linkage profiling, regression, classification and descriptive statistics, as
+Spark jobs that scale with the tables they read.
 
 Layout:
 
