@@ -14,7 +14,7 @@ from fathom.functions.columns import trim_control
 from fathom.operators import text
 from fathom.plans.languages import LANGUAGES
 from fathom.sources import articles as article_source
-from fathom.sources.storage import new_run_dir, write_table
+from fathom.sources.storage import new_run_dir, write_table, write_with_quarantine
 from fathom.sources.tables import read_table, spread
 
 ARTICLE_SEPARATORS = "#%?!. "
@@ -33,11 +33,12 @@ def load_articles(spark: SparkSession, data_dir: str, quarantine_path: str | Non
 
 
 def ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the dump, quarantine malformed lines and write the articles table."""
+    """Parse the dump in one pass: the articles table (``status=clean``) and the
+    malformed lines with their reason (``status=quarantine``) are written by one job."""
     run = new_run_dir(spark, "ingest_articles")
     lines = spread(read_table(spark, data_dir, "page_lines"))
-    write_table(article_source.quarantined_lines(lines), f"{run}/quarantine")
-    return write_table(article_source.articles(lines), f"{run}/articles")
+    clean, _ = write_with_quarantine(article_source.parse_with_raw(lines), f"{run}/articles")
+    return clean.select("line_no", "title", "text")
 
 
 def rank_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fathom.operators import regression
 from fathom.sources import observations as obs
-from fathom.sources.storage import new_run_dir, write_table
+from fathom.sources.storage import new_run_dir, write_with_quarantine
 from fathom.sources.tables import read_table
 
 N_FEATURES = 3
@@ -21,10 +21,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines as ``line_no, features, label``; invalid lines written to a quarantine."""
-    lines = _lines(spark, data_dir)
     run = new_run_dir(spark, "sample_lines_ingest")
-    write_table(obs.rejected_observations(lines, N_FEATURES), f"{run}/quarantine")
-    return write_table(obs.valid_observations(lines, N_FEATURES), f"{run}/observations")
+    clean, _ = write_with_quarantine(obs.checked_observations(_lines(spark, data_dir), N_FEATURES), f"{run}/observations")
+    return clean.select("line_no", "features", "label")
 
 
 def _flat(valid: DataFrame) -> DataFrame:
@@ -47,10 +46,10 @@ def sample_lines_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_lines_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the labelled lines and predict every valid unlabelled line; invalid lines
     go to a quarantine."""
-    lines = _lines(spark, data_dir)
     run = new_run_dir(spark, "sample_lines_predict")
-    write_table(obs.rejected_observations(lines, N_FEATURES), f"{run}/quarantine")
-    flat = _flat(obs.valid_observations(lines, N_FEATURES))
+    clean, _ = write_with_quarantine(obs.checked_observations(_lines(spark, data_dir), N_FEATURES), f"{run}/observations")
+    # The fit and the predictions read the written, parsed table, not the raw lines.
+    flat = _flat(clean)
     model = _fit(flat)
     return flat.where(F.col("label").isNull()).select(*["line_no", *FEATURE_NAMES], model.prediction().alias("predicted"))
 

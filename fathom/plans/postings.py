@@ -21,7 +21,7 @@ from fathom.functions.columns import binomial_cdf_range
 from fathom.operators import cluster, probability, profile, sampling, stats, threads
 from fathom.plans.languages import LANGUAGE_SPREAD, LANGUAGES, languages_sql_values
 from fathom.sources import postings as src
-from fathom.sources.storage import new_run_dir, write_table
+from fathom.sources.storage import new_run_dir, write_with_quarantine
 from fathom.sources.tables import read_table
 
 SEED = 42
@@ -78,14 +78,13 @@ def language_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate raw postings, quarantine rejected rows with a reason and write the clean
-    table (distinct valid rows, columns unchanged). Each run writes a new folder, and
-    Spark's commit protocol makes the written table all-or-nothing, so a re-run after
-    a stop yields the same table."""
+    """Validate raw postings and write, in one job, the clean table (distinct valid rows,
+    columns unchanged, ``status=clean``) and the rejected rows with their reason
+    (``status=quarantine``). Each run writes a new folder, and Spark's commit protocol
+    makes the write all-or-nothing, so a re-run after a stop yields the same table."""
     run = new_run_dir(spark, "ingest_postings")
-    raw = raw_postings(spark, data_dir)
-    write_table(src.rejected_postings(raw), f"{run}/quarantine")
-    return write_table(src.valid_postings(raw), f"{run}/postings")
+    clean, _ = write_with_quarantine(src.checked_postings(raw_postings(spark, data_dir)), f"{run}/postings")
+    return clean
 
 
 def postings_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,8 +280,7 @@ def sample_uniform_postings(spark: SparkSession, data_dir: str, n: int = 1000, s
 def cluster_threads(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The whole Q&A job: validate postings, score answered questions, turn them into
     points, seed three centres per language by sampling, run k-means and report."""
-    valid = src.valid_postings(raw_postings(spark, data_dir))
-    scored = threads.best_answer_score(valid)
+    scored = threads.best_answer_score(valid_distinct_postings(spark, data_dir))
     points = threads.vectorize_questions(scored, LANGUAGES, LANGUAGE_SPREAD).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         seeds = sampling.sample_per_group(points, ["lang_index"], K_PER_LANGUAGE, ["question_id"], seed)

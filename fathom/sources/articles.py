@@ -36,19 +36,40 @@ def article_validity(line: Column) -> Column:
     )
 
 
+def _title(line: Column) -> Column:
+    start = len(OPENING) + 1
+    return F.substring(line, F.lit(start), _marker_position(line) - F.lit(start))
+
+
+def _text(line: Column) -> Column:
+    start = _marker_position(line) + F.lit(len(MARKER))
+    length = F.length(line) - F.lit(len(CLOSING)) - start + F.lit(1)
+    return F.substring(line, start, length)
+
+
 def parse_article_lines(lines: DataFrame, line_col: str = "line", key: str = "line_no") -> DataFrame:
     """Every input row with ``title``, ``text`` and ``reject_reason`` (NULL when valid)."""
     line = F.col(line_col)
-    pos = _marker_position(line)
-    n = F.length(line)
-    title_start = len(OPENING) + 1
-    text_start = pos + F.lit(len(MARKER))
-    text_len = n - F.lit(len(CLOSING)) - text_start + F.lit(1)
     reason = article_validity(line)
     return lines.select(
         F.col(key),
-        F.when(reason.isNull(), F.substring(line, F.lit(title_start), pos - F.lit(title_start))).alias("title"),
-        F.when(reason.isNull(), F.substring(line, text_start, text_len)).alias("text"),
+        F.when(reason.isNull(), _title(line)).alias("title"),
+        F.when(reason.isNull(), _text(line)).alias("text"),
+        reason.alias("reject_reason"),
+    )
+
+
+def parse_with_raw(lines: DataFrame, line_col: str = "line", key: str = "line_no") -> DataFrame:
+    """``key, title, text, line, reject_reason``: the parsed fields of a valid line, and
+    only the raw line of a rejected one, so both outputs can be written by one job
+    without storing a valid line's text twice."""
+    line = F.col(line_col)
+    reason = article_validity(line)
+    return lines.select(
+        F.col(key),
+        F.when(reason.isNull(), _title(line)).alias("title"),
+        F.when(reason.isNull(), _text(line)).alias("text"),
+        F.when(reason.isNotNull(), line).alias("line"),
         reason.alias("reject_reason"),
     )
 

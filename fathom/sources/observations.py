@@ -41,6 +41,16 @@ def parse_observations(lines: DataFrame, n_features: int = 3, line_col: str = "l
     )
 
 
+def checked_observations(lines: DataFrame, n_features: int = 3) -> DataFrame:
+    """``line_no, features, label, line, reject_reason``: parsed values of valid lines and
+    the raw text of rejected ones, for writing both in one job."""
+    p = parse_observations(lines, n_features)
+    return p.select(
+        "line_no", "features", "label",
+        F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"), "reject_reason",
+    )
+
+
 def valid_observations(lines: DataFrame, n_features: int = 3) -> DataFrame:
     p = parse_observations(lines, n_features)
     return p.where(F.col("reject_reason").isNull()).select("line_no", "features", "label")

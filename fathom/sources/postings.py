@@ -51,6 +51,12 @@ def rejected_postings(postings: DataFrame) -> DataFrame:
     return distinct_postings(bad).select(*POSTING_COLUMNS, reject_reason().alias("reject_reason"))
 
 
+def checked_postings(postings: DataFrame) -> DataFrame:
+    """Distinct rows, the seven columns unchanged, with ``reject_reason`` (NULL when valid):
+    one de-duplication serves both the clean table and the quarantine."""
+    return distinct_postings(postings).select(*POSTING_COLUMNS, reject_reason().alias("reject_reason"))
+
+
 def questions(postings: DataFrame) -> DataFrame:
     return postings.where(is_question())
 

@@ -56,3 +56,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_with_quarantine(df: DataFrame, path: str, reason: str = "reject_reason") -> tuple[DataFrame, DataFrame]:
+    """Write accepted and rejected rows in one job and return both tables read back.
+
+    Rows with a NULL ``reason`` land in ``<path>/status=clean`` and the others in
+    ``<path>/status=quarantine``: one scan of the input and one write, instead of one
+    pass per output. The clean table is returned without the reason column.
+    """
+    from pyspark.sql import functions as F
+
+    status = F.when(F.col(reason).isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    tagged = df.withColumn("status", status)
+    tagged.write.mode("errorifexists").partitionBy("status").parquet(path)
+    table = df.sparkSession.read.schema(tagged.schema).parquet(path)
+    clean = table.where(F.col("status") == "clean").drop("status", reason)
+    quarantine = table.where(F.col("status") == "quarantine").drop("status")
+    return clean, quarantine
