@@ -14,7 +14,7 @@ from fathom.functions.columns import trim_control
 from fathom.operators import text
 from fathom.plans.languages import LANGUAGES
 from fathom.sources import articles as article_source
-from fathom.sources.storage import new_run_dir, write_table, write_with_quarantine
+from fathom.sources.storage import new_run_dir, write_with_quarantine
 from fathom.sources.tables import read_table, spread
 
 ARTICLE_SEPARATORS = "#%?!. "
@@ -41,11 +41,27 @@ def ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.select("line_no", "title", "text")
 
 
+def index_with_quarantine(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """One pass over the dump writes both the language index of the valid articles
+    (``status=clean``: keyword, line_no) and the malformed lines with their reason
+    (``status=quarantine``); returns the index. The article text is read once and
+    never written."""
+    lines = spread(read_table(spark, data_dir, "page_lines"))
+    parsed = article_source.parse_with_raw(lines)
+    valid = F.col("reject_reason").isNull()
+    keywords = F.when(valid, text.mentioned_keywords(F.col("text"), LANGUAGES)).otherwise(
+        F.array(F.lit(None).cast("string"))
+    )
+    rows = parsed.select("line_no", F.explode(keywords).alias("keyword"), "line", "reject_reason")
+    index, _ = write_with_quarantine(rows, path)
+    return index.select("keyword", "line_no")
+
+
 def rank_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Languages by number of mentioning articles, unmentioned languages omitted."""
+    """Languages by number of mentioning articles, unmentioned languages omitted;
+    malformed lines are quarantined in the same pass."""
     run = new_run_dir(spark, "rank_languages")
-    arts = load_articles(spark, data_dir, f"{run}/quarantine")
-    return text.rank_keywords(arts, "text", LANGUAGES)
+    return text.rank_from_index(index_with_quarantine(spark, data_dir, f"{run}/index"), "line_no")
 
 
 def language_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +70,10 @@ def language_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_languages_via_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the inverted index, then rank languages from the written index alone."""
+    """Write the inverted index (with the malformed lines quarantined beside it), then
+    rank languages from the written index alone."""
     run = new_run_dir(spark, "language_index")
-    index = write_table(language_index(spark, data_dir), f"{run}/index")
-    return text.rank_from_index(index, "line_no")
+    return text.rank_from_index(index_with_quarantine(spark, data_dir, f"{run}/index"), "line_no")
 
 
 def language_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
