@@ -202,11 +202,12 @@ def kmeans_fixed_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "centre_index int, x bigint, y bigint, points bigint, steps int")
 
 
-def cluster_report(compact: DataFrame, centres: list[tuple[int, int]]) -> DataFrame:
+def cluster_report(compact: DataFrame, centres: list[tuple[int, int]], integer_share: bool = False) -> DataFrame:
     """Per non-empty cluster of a compact ``x, y, lang_index, weight`` table: dominant
     language (ties: lowest index), its share in percent, the cluster size and the
     median score (even counts average the two middle values, truncated toward zero).
-    Ordered by median score."""
+    Ordered by median score. ``integer_share`` truncates the share to a whole percent
+    (integer division), for comparison with reports computed that way."""
     near = cluster.nearest_centre(centres)
     assigned = compact.select(near["centre_index"].cast("int").alias("centre_index"), "lang_index", "y", "weight")
     per_lang = assigned.groupBy("centre_index", "lang_index").agg(F.sum("weight").alias("c"))
@@ -216,12 +217,16 @@ def cluster_report(compact: DataFrame, centres: list[tuple[int, int]]) -> DataFr
         F.sum("c").alias("cluster_size"),
     )
     medians = stats.exact_summary(assigned, ["centre_index"], "y", weight="weight", median=True)
+    if integer_share:
+        share = F.expr("CAST((100 * dom_count) div cluster_size AS DOUBLE)")
+    else:
+        share = F.lit(100.0) * F.col("dom_count") / F.col("cluster_size")
     return (
         dominant.join(medians.select("centre_index", "median"), "centre_index")
         .select(
             "centre_index",
             _lang_name(F.col("dom")).alias("dominant_lang"),
-            (F.lit(100.0) * F.col("dom_count") / F.col("cluster_size")).alias("lang_percent"),
+            share.alias("lang_percent"),
             F.col("cluster_size").cast("bigint"),
             F.col("median").cast("bigint").alias("median_score"),
         )
@@ -277,13 +282,24 @@ def sample_uniform_postings(spark: SparkSession, data_dir: str, n: int = 1000, s
     return sampling.sample_uniform(distinct_postings(spark, data_dir), n, ["id"], seed)
 
 
-def cluster_threads(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def cluster_threads(
+    spark: SparkSession, data_dir: str, seed: int = SEED, k: int = K_PER_LANGUAGE * len(LANGUAGES), spread: int = LANGUAGE_SPREAD
+) -> DataFrame:
     """The whole Q&A job: validate postings, score answered questions, turn them into
-    points, seed three centres per language by sampling, run k-means and report."""
+    points, seed ``k`` centres, run k-means and report.
+
+    With the language bands far apart (``spread`` of 500 or more) the seeds are
+    ``k / 15`` sampled questions per language, so every band starts with its own
+    centres; with closer bands they are ``k`` questions sampled uniformly."""
+    if spread >= 500 and k % len(LANGUAGES):
+        raise ValueError(f"k must be a multiple of the {len(LANGUAGES)} languages, got {k}")
     scored = threads.best_answer_score(valid_distinct_postings(spark, data_dir))
-    points = threads.vectorize_questions(scored, LANGUAGES, LANGUAGE_SPREAD).persist(StorageLevel.MEMORY_AND_DISK)
+    points = threads.vectorize_questions(scored, LANGUAGES, spread).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        seeds = sampling.sample_per_group(points, ["lang_index"], K_PER_LANGUAGE, ["question_id"], seed)
+        if spread >= 500:
+            seeds = sampling.sample_per_group(points, ["lang_index"], k // len(LANGUAGES), ["question_id"], seed)
+        else:
+            seeds = sampling.sample_uniform(points, k, ["question_id"], seed)
         rows = seeds.select("lang_index", "question_id", "x", "y").orderBy("lang_index", "question_id").collect()
         centres = [(int(r["x"]), int(r["y"])) for r in rows]
         if not centres:

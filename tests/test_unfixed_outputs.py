@@ -142,3 +142,20 @@ def test_survival_models_laws(spark, sf):
     assert sorted(r["c"] for r in sweep) == sorted(passengers.SWEEP_C)
     coef = {r["feature"] for r in passengers.survival_coefficients(spark, sf).collect()}
     assert coef == {"intercept", *passengers.ENGINEERED_FEATURES}
+
+
+def test_cluster_threads_with_close_bands_seeds_uniformly(spark, sf):
+    rep = postings.cluster_threads(spark, sf, k=10, spread=100).collect()
+    assert 0 < len(rep) <= 10
+    assert sum(r["cluster_size"] for r in rep) == postings.vectorize_questions(spark, sf).count()
+    with pytest.raises(ValueError):
+        postings.cluster_threads(spark, sf, k=10)
+
+
+def test_cluster_report_integer_share(spark):
+    # Made-up compact points: one cluster, languages 0 and 1 with 2 and 1 points.
+    compact = spark.createDataFrame([(0, 5, 0, 2), (0, 7, 1, 1)], "x bigint, y bigint, lang_index int, weight bigint")
+    real = postings.cluster_report(compact, [(0, 0)]).first()
+    whole = postings.cluster_report(compact, [(0, 0)], integer_share=True).first()
+    assert real["lang_percent"] == pytest.approx(200 / 3) and whole["lang_percent"] == 66.0
+    assert real["median_score"] == 5 and real["cluster_size"] == 3
