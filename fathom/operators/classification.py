@@ -218,7 +218,7 @@ def fit_logistic(
     d = len(feats) + 1
     # Every Newton step re-reads the rows: cut their lineage once (a reliable checkpoint
     # in the shared checkpoint folder) so each pass plans against a plain scan.
-    rows = df.select(*feats, y, *([weight] if weight else [])).checkpoint(eager=True)
+    rows = df.select(*feats, y, *([weight] if weight else [])).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         theta = np.zeros(d) if init is None or any(v is None for v in init) else np.asarray(init, dtype=float)
         penalty = np.eye(d)
@@ -360,7 +360,7 @@ def fit_logistic_many(
     """
     feats = list(features)
     d = len(feats) + 1
-    rows = df.select(*feats, y).checkpoint(eager=True)
+    rows = df.select(*feats, y).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     n_models = len(specs)
     idx = [np.array([0] + [1 + feats.index(f) for f in subset]) for subset, _ in specs]
     cs = [c for _, c in specs]
