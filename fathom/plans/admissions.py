@@ -143,3 +143,25 @@ UNION ALL
 SELECT is_admitted, 'exam_two', CAST(count(exam_two) AS BIGINT), avg(exam_two), stddev_samp(exam_two),
        min(exam_two), max(exam_two) FROM a GROUP BY is_admitted
 """
+
+# Brute force over every grid node and training row: fine for a test, never for scale.
+ADMISSION_KNN_GRID_SQL = """
+WITH t AS (SELECT DISTINCT ON (applicant_id) * FROM admissions WHERE exam_one IS NOT NULL AND exam_two IS NOT NULL),
+r AS (SELECT min(exam_one) AS lo1, max(exam_one) AS hi1, min(exam_two) AS lo2, max(exam_two) AS hi2 FROM t),
+g AS (SELECT CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j,
+             CASE WHEN i = 49 THEN hi1 ELSE lo1 + i * ((hi1 - lo1) / 49) END AS g1,
+             CASE WHEN j = 49 THEN hi2 ELSE lo2 + j * ((hi2 - lo2) / 49) END AS g2
+      FROM r, range(50) a(i), range(50) b(j)),
+d AS (SELECT g.i, g.j, g.g1, g.g2, t.is_admitted,
+             row_number() OVER (PARTITION BY g.i, g.j
+                                ORDER BY (t.exam_one - g.g1) * (t.exam_one - g.g1) + (t.exam_two - g.g2) * (t.exam_two - g.g2),
+                                         t.applicant_id) AS rn
+      FROM g, t),
+top AS (SELECT * FROM d WHERE rn <= 9),
+v AS (SELECT ks.k, top.i, top.j, any_value(top.g1) AS g1, any_value(top.g2) AS g2,
+             sum(top.is_admitted) AS ones, count(*) AS n
+      FROM top, (VALUES (1), (3), (9)) ks(k) WHERE top.rn <= ks.k GROUP BY ks.k, top.i, top.j)
+SELECT CAST(k AS INTEGER) AS k, i, j, g1 AS exam_one, g2 AS exam_two,
+       CAST(CASE WHEN ones > n - ones THEN 1 ELSE 0 END AS INTEGER) AS predicted
+FROM v
+"""

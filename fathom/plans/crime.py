@@ -183,3 +183,17 @@ SELECT report_year, CAST(count(*) AS BIGINT) AS agencies,
        sum(1000 * violent_crimes / population * population) / sum(population) AS weighted_rate
 FROM r WHERE population > 0 AND violent_crimes IS NOT NULL GROUP BY report_year
 """
+
+# Two features: the centred normal equations solved by Cramer's rule.
+CRIME_TWO_FEATURE_FIT_SQL = """
+WITH r AS (SELECT DISTINCT ON (report_year, agency_code) * FROM crime_reports
+           WHERE agency_code <> 'NATIONAL' AND population IS NOT NULL AND violent_crimes IS NOT NULL),
+m AS (SELECT count(*) AS m, avg(population) AS mp, avg(report_year) AS mt, avg(violent_crimes) AS my,
+             var_pop(population) AS cpp, var_pop(report_year) AS ctt, covar_pop(population, report_year) AS cpt,
+             covar_pop(population, violent_crimes) AS cpy, covar_pop(report_year, violent_crimes) AS cty FROM r),
+b AS (SELECT m, mp, mt, my, (cpy * ctt - cty * cpt) / (cpp * ctt - cpt * cpt) AS b1,
+             (cty * cpp - cpy * cpt) / (cpp * ctt - cpt * cpt) AS b2 FROM m)
+SELECT 'intercept' AS term, my - b1 * mp - b2 * mt AS coefficient, CAST(m AS BIGINT) AS m FROM b
+UNION ALL SELECT 'population', b1, CAST(m AS BIGINT) FROM b
+UNION ALL SELECT 'report_year', b2, CAST(m AS BIGINT) FROM b
+"""
