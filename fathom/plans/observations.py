@@ -58,11 +58,50 @@ def sample_lines_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB), used by the tests to check the jobs above.
 # ---------------------------------------------------------------------------
 
-SAMPLE_LINES_INGEST_SQL = r"""
+_PARSE_SQL = r"""
 WITH t AS (SELECT line_no, regexp_extract_all(coalesce(line, ''), '(\S+)', 1) AS toks FROM sample_lines),
 v AS (SELECT * FROM t WHERE len(toks) IN (3, 4)
         AND len(list_filter(toks, lambda x: NOT regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))) = 0)
+"""
+
+SAMPLE_LINES_INGEST_SQL = _PARSE_SQL + r"""
 SELECT line_no, [CAST(toks[1] AS DOUBLE), CAST(toks[2] AS DOUBLE), CAST(toks[3] AS DOUBLE)] AS features,
        CASE WHEN len(toks) = 4 THEN CAST(toks[4] AS DOUBLE) END AS label
 FROM v
 """
+
+
+def _det3(m: list[list[str]]) -> str:
+    """SQL text of the determinant of a 3 x 3 matrix of SQL expressions."""
+    return (
+        f"(({m[0][0]}) * (({m[1][1]}) * ({m[2][2]}) - ({m[1][2]}) * ({m[2][1]}))"
+        f" - ({m[0][1]}) * (({m[1][0]}) * ({m[2][2]}) - ({m[1][2]}) * ({m[2][0]}))"
+        f" + ({m[0][2]}) * (({m[1][0]}) * ({m[2][1]}) - ({m[1][1]}) * ({m[2][0]})))"
+    )
+
+
+def _cramer_sql() -> str:
+    cov = [[f"c{min(i, j)}{max(i, j)}" for j in range(3)] for i in range(3)]
+    rhs = ["cy0", "cy1", "cy2"]
+    det = _det3(cov)
+    coefs = []
+    for k in range(3):
+        replaced = [[rhs[i] if j == k else cov[i][j] for j in range(3)] for i in range(3)]
+        coefs.append(f"{_det3(replaced)} / {det}")
+    return ", ".join(f"{c} AS b{k}" for k, c in enumerate(coefs))
+
+
+# Three features: the centred normal equations solved by Cramer's rule.
+SAMPLE_LINES_COEFFICIENTS_SQL = _PARSE_SQL + f""",
+p AS (SELECT CAST(toks[1] AS DOUBLE) AS f1, CAST(toks[2] AS DOUBLE) AS f2, CAST(toks[3] AS DOUBLE) AS f3,
+             CAST(toks[4] AS DOUBLE) AS y FROM v WHERE len(toks) = 4),
+m AS (SELECT count(*) AS n, avg(f1) AS m0, avg(f2) AS m1, avg(f3) AS m2, avg(y) AS my,
+             var_pop(f1) AS c00, covar_pop(f1, f2) AS c01, covar_pop(f1, f3) AS c02, var_pop(f2) AS c11,
+             covar_pop(f2, f3) AS c12, var_pop(f3) AS c22,
+             covar_pop(f1, y) AS cy0, covar_pop(f2, y) AS cy1, covar_pop(f3, y) AS cy2 FROM p),
+b AS (SELECT n, m0, m1, m2, my, {_cramer_sql()} FROM m)
+SELECT 'intercept' AS term, my - b0 * m0 - b1 * m1 - b2 * m2 AS coefficient, CAST(n AS BIGINT) AS rows FROM b
+UNION ALL SELECT 'f1', b0, CAST(n AS BIGINT) FROM b
+UNION ALL SELECT 'f2', b1, CAST(n AS BIGINT) FROM b
+UNION ALL SELECT 'f3', b2, CAST(n AS BIGINT) FROM b
+"""
