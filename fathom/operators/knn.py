@@ -1,6 +1,7 @@
-"""Exact k-nearest-neighbour classification of the points of a regular 2-D grid.
+"""Exact k-nearest-neighbour classification in two dimensions, for the nodes of a
+regular grid (:func:`knn_grid`) or for arbitrary query points (:func:`knn_classify`).
 
-Comparing every grid point with every training row would emit all pairs. Instead:
+Comparing every query with every training row would emit all pairs. Instead:
 
 1. Training rows fall into the grid's cells (the cell of a row is its nearest grid
    node). Per cell only the ``k`` rows that can matter are kept: rows at one position
@@ -138,3 +139,103 @@ def knn_grid(
         part = votes.select(F.lit(k).cast("int").alias("k"), "i", "j", F.col("gx").alias(x), F.col("gy").alias(y), pred.alias("predicted"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def knn_classify(
+    train: DataFrame,
+    queries: DataFrame,
+    x: str,
+    y: str,
+    label: str,
+    key: str,
+    query_key: str,
+    ks: Sequence[int],
+    cells: int = 64,
+) -> DataFrame:
+    """``query_key, k, predicted`` for arbitrary 2-D query points: the majority label of
+    the k nearest training rows (distance ties by smaller ``key``, vote ties to the
+    smaller label), exact, without forming all pairs.
+
+    Training rows and queries share a ``cells`` x ``cells`` grid over their joint range.
+    For each cell, the smallest ring of cells holding at least k training rows bounds
+    the k-th distance of any query inside it (a query can sit anywhere in its cell, so
+    the bound adds one cell); only the cells within that bound are joined.
+    """
+    spark: SparkSession = train.sparkSession
+    kmax = max(ks)
+    pts = train.select(F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py"), F.col(label).alias("lbl"), F.col(key).alias("key")).where(
+        F.col("px").isNotNull() & F.col("py").isNotNull()
+    )
+    qs = queries.select(F.col(query_key).alias("qkey"), F.col(x).cast("double").alias("qx"), F.col(y).cast("double").alias("qy")).where(
+        F.col("qx").isNotNull() & F.col("qy").isNotNull()
+    )
+    r1 = pts.agg(F.min("px"), F.max("px"), F.min("py"), F.max("py"), F.count(F.lit(1))).first()
+    r2 = qs.agg(F.min("qx"), F.max("qx"), F.min("qy"), F.max("qy")).first()
+    if not r1[4] or r2[0] is None:
+        return spark.createDataFrame([], "qkey bigint, k int, predicted int").withColumnRenamed("qkey", query_key)
+    xlo, xhi = min(r1[0], r2[0]), max(r1[1], r2[1])
+    ylo, yhi = min(r1[2], r2[2]), max(r1[3], r2[3])
+    wx = (xhi - xlo) / cells if xhi > xlo else 0.0
+    wy = (yhi - ylo) / cells if yhi > ylo else 0.0
+
+    def cell(v, lo, w):
+        if w <= 0:
+            return F.lit(0)
+        return F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(0)), F.lit(cells - 1))
+
+    per_pos = Window.partitionBy("px", "py").orderBy("key")
+    grid_rows = (
+        pts.withColumn("_r", F.row_number().over(per_pos))
+        .where(F.col("_r") <= kmax)
+        .select("px", "py", "lbl", "key", cell(F.col("px"), xlo, wx).alias("ci"), cell(F.col("py"), ylo, wy).alias("cj"))
+        .checkpoint(eager=True)
+    )
+    counts = np.zeros((cells, cells))
+    for r in grid_rows.groupBy("ci", "cj").count().collect():
+        counts[r["ci"], r["cj"]] = r["count"]
+    need = min(kmax, int(counts.sum()))
+    prefix = np.zeros((cells + 1, cells + 1))
+    prefix[1:, 1:] = np.cumsum(np.cumsum(counts, axis=0), axis=1)
+
+    def box(i0, i1, j0, j1):
+        return prefix[i1 + 1, j1 + 1] - prefix[i0, j1 + 1] - prefix[i1 + 1, j0] + prefix[i0, j0]
+
+    reach_rows = []
+    for i in range(cells):
+        for j in range(cells):
+            r = 0
+            while r < cells and box(max(i - r, 0), min(i + r, cells - 1), max(j - r, 0), min(j + r, cells - 1)) < need:
+                r += 1
+            reach = math.hypot((r + 1) * wx, (r + 1) * wy)
+            ax = cells if wx <= 0 else min(cells, int(math.floor(reach / wx)) + 1)
+            ay = cells if wy <= 0 else min(cells, int(math.floor(reach / wy)) + 1)
+            reach_rows.append((i, j, ax, ay))
+    # One row per cell: bounded by the grid, not by the data.
+    reach_df = spark.createDataFrame(reach_rows, "qi int, qj int, ax int, ay int")
+    located = qs.select("qkey", "qx", "qy", cell(F.col("qx"), xlo, wx).alias("qi"), cell(F.col("qy"), ylo, wy).alias("qj"))
+    wanted = (
+        located.join(F.broadcast(reach_df), ["qi", "qj"])
+        .select("qkey", "qx", "qy", "qj", "ay",
+                F.explode(F.sequence(F.greatest(F.col("qi") - F.col("ax"), F.lit(0)), F.least(F.col("qi") + F.col("ax"), F.lit(cells - 1)))).alias("ci"))
+        .select("qkey", "qx", "qy", "ci",
+                F.explode(F.sequence(F.greatest(F.col("qj") - F.col("ay"), F.lit(0)), F.least(F.col("qj") + F.col("ay"), F.lit(cells - 1)))).alias("cj"))
+    )
+    cand = wanted.join(grid_rows, ["ci", "cj"]).select(
+        "qkey", "lbl", "key",
+        ((F.col("px") - F.col("qx")) * (F.col("px") - F.col("qx")) + (F.col("py") - F.col("qy")) * (F.col("py") - F.col("qy"))).alias("d2"),
+    )
+    rank = Window.partitionBy("qkey").orderBy("d2", "key")
+    top = cand.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= kmax)
+    votes = top.groupBy("qkey").agg(
+        *[F.sum(F.when(F.col("_rank") <= k, F.col("lbl").cast("double"))).alias(f"ones_{k}") for k in ks],
+        *[F.count(F.when(F.col("_rank") <= k, F.lit(1))).alias(f"n_{k}") for k in ks],
+    )
+    out = None
+    for k in ks:
+        ones, n = F.col(f"ones_{k}"), F.col(f"n_{k}")
+        part = votes.select(
+            F.col("qkey").alias(query_key), F.lit(k).cast("int").alias("k"),
+            F.when(ones > n - ones, F.lit(1)).otherwise(F.lit(0)).alias("predicted"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.operators import classification, knn, profile
+from fathom.operators import classification, knn, profile, sampling
 from fathom.sources.tables import read_table
 
 FEATURES = ["exam_one", "exam_two"]
@@ -103,6 +103,19 @@ def admission_knn_grid(spark: SparkSession, data_dir: str, ks=(1, 3, 9), steps:
     return knn.knn_grid(train, "exam_one", "exam_two", LABEL, "applicant_id", ks, steps)
 
 
+def admission_knn_holdout(spark: SparkSession, data_dir: str, ks=(1, 3, 9), test_fraction: float = 0.3, seed: int = 42) -> DataFrame:
+    """Held-out accuracy of k-nearest-neighbour admission decisions: a seeded random
+    ~30% of applicants are classified from the rest, for k = 1, 3 and 9."""
+    rows = sampling.split_random(model_rows(spark, data_dir), ["applicant_id"], test_fraction, seed)
+    train = rows.where(F.col("split") == "train")
+    test = rows.where(F.col("split") == "test")
+    pred = knn.knn_classify(train, test, "exam_one", "exam_two", LABEL, "applicant_id", "applicant_id", ks)
+    scored = pred.join(test.select("applicant_id", LABEL), "applicant_id")
+    return scored.groupBy("k").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), classification.accuracy(LABEL, F.col("predicted")).alias("accuracy")
+    )
+
+
 def admission_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample stddev, min and max of each exam score per admission class."""
     d = profile.describe_columns(applicants(spark, data_dir), FEATURES, by=[LABEL])

@@ -222,3 +222,27 @@ def test_kmeans_trace_ends_below_threshold(spark, data_root):
     steps = postings.kmeans_fixed_seeds(spark, sf).first()["steps"]
     assert len(trace) == steps
     assert trace[-1]["shift"] < 20 and all(r["shift"] >= 20 for r in trace[:-1])
+
+
+def test_knn_classify_matches_brute_force(spark, data_root):
+    from fathom.operators import sampling
+
+    sf = os.path.join(data_root, "sf0.01")
+    rows = sampling.split_random(admissions.model_rows(spark, sf), ["applicant_id"], 0.3, 7)
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    got = {(r["applicant_id"], r["k"]): r["predicted"] for r in knn.knn_classify(
+        train, test, "exam_one", "exam_two", "is_admitted", "applicant_id", "applicant_id", [1, 3, 9], cells=16
+    ).collect()}
+    tr = train.select("applicant_id", "exam_one", "exam_two", "is_admitted").collect()
+    ids = np.array([r[0] for r in tr])
+    px = np.array([r[1] for r in tr])
+    py = np.array([r[2] for r in tr])
+    lab = np.array([r[3] for r in tr])
+    queries = test.select("applicant_id", "exam_one", "exam_two").collect()
+    assert len(got) == 3 * len(queries)
+    for q in queries:
+        d = (px - q[1]) ** 2 + (py - q[2]) ** 2
+        order = np.lexsort((ids, d))
+        for k in (1, 3, 9):
+            ones = int(lab[order[:k]].sum())
+            assert got[(q[0], k)] == (1 if ones > k - ones else 0)
