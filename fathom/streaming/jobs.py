@@ -41,6 +41,24 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
     return reader.parquet(source_dir)
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> str:
+    """Keep streaming state in RocksDB (on local disk, spilling beyond memory) unless the
+    session already names a provider; returns the provider in effect.
+
+    De-duplication state holds every id ever seen, so on large inputs it outgrows the
+    default in-memory store. The provider must be chosen before a query's first run:
+    a checkpoint keeps the provider it was created with."""
+    current = spark.conf.get(STATE_STORE_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+        return ROCKSDB_PROVIDER
+    return current
+
+
 def _append_batch(sink_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(sink_dir)

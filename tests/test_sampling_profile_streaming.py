@@ -139,3 +139,25 @@ def test_questions_per_hour_stream_counts_late_rows(spark, data_root, tmp_path):
     got = {(r["window_start"], r["lang"]): r["questions"] for r in streams.read_questions_per_hour(spark, sink).collect()}
     want = {(r["window_start"], r["lang"]): r["questions"] for r in streams.questions_per_hour_stream(spark, sf).collect()}
     assert got == want
+
+
+def test_dedupe_stream_on_rocksdb_state(spark, data_root, tmp_path):
+    sf = os.path.join(data_root, "sf0.001")
+    key = streams.STATE_STORE_CONF
+    before = spark.conf.get(key, None)
+    try:
+        assert streams.use_rocksdb_state_store(spark) == streams.ROCKSDB_PROVIDER
+        source = tmp_path / "in"
+        source.mkdir()
+        for path, part in _split_file(os.path.join(sf, "postings.parquet"), str(source), "postings", 2):
+            pq.write_table(part, path)
+        clean, quarantine, ckpt = (str(tmp_path / n) for n in ("clean", "quarantine", "ckpt"))
+        for q in streams.start_postings_dedupe(spark, str(source), clean, quarantine, ckpt, max_files_per_trigger=1):
+            q.awaitTermination()
+        got = spark.read.parquet(clean)
+        assert got.count() == got.select("id").distinct().count() == postings.ingest_postings(spark, sf).count()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
