@@ -665,3 +665,28 @@ SELECT lang, CAST(any_value(n) AS BIGINT) AS answered,
   CASE WHEN any_value(n) // 2 = 0 THEN NULL ELSE quantile_cont(hours, 0.5) FILTER (WHERE rn > n - n // 2) END AS q3_hours
 FROM r GROUP BY lang
 """
+
+# Article mentions per language (exact space-separated tokens of valid dump lines) beside
+# question volume, answered questions and their mean best answer score.
+LANGUAGE_QUESTIONS_VS_MENTIONS_SQL = _BASE_SQL + """,
+marked AS (
+  SELECT line_no, line, length(line) AS n,
+         CASE WHEN strpos(substr(line, 15), '</title><text>') > 0
+              THEN strpos(substr(line, 15), '</title><text>') + 14 ELSE 0 END AS pos
+  FROM page_lines
+), articles AS (
+  SELECT line_no, substr(line, pos + 14, n - 16 - (pos + 14) + 1) AS text FROM marked
+  WHERE line IS NOT NULL AND starts_with(line, '"<page><title>') AND ends_with(line, '</text></page>",')
+    AND n >= 44 AND pos > 0 AND pos + 13 <= n - 16
+), mentions AS (
+  SELECT l.lang, count(DISTINCT a.line_no) AS articles
+  FROM articles a, langs l WHERE list_contains(string_split(a.text, ' '), l.lang) GROUP BY l.lang
+), best AS (
+  SELECT lq.lang, lq.id, max(a.score) AS best FROM lq LEFT JOIN a ON a.parent_id = lq.id GROUP BY lq.lang, lq.id
+), qa AS (
+  SELECT lang, count(*) AS questions, count(best) AS answered, avg(best) AS mean_best_score FROM best GROUP BY lang
+)
+SELECT l.lang, CAST(coalesce(m.articles, 0) AS BIGINT) AS articles, CAST(coalesce(q.questions, 0) AS BIGINT) AS questions,
+       CAST(coalesce(q.answered, 0) AS BIGINT) AS answered, q.mean_best_score
+FROM langs l LEFT JOIN mentions m ON m.lang = l.lang LEFT JOIN qa q ON q.lang = l.lang
+"""
