@@ -33,12 +33,12 @@ def number_rows(df: DataFrame, order: list[str | Column], position: str = "posit
     stored = _ranges(df, order, "numbering")
     counts = stored.groupBy(_RANGE).agg(F.count("*").alias("__n"))
     before = F.sum("__n").over(Window.orderBy(_RANGE)) - F.col("__n")
-    offsets = counts.select(_RANGE, before.alias("__before"))  # one row per range
+    offsets = counts.select(_RANGE, before.alias("__earlier"))  # one row per range
     place = F.col(_AT).bitwiseAND(F.lit((1 << 33) - 1))
     return (
         stored.join(F.broadcast(offsets), _RANGE)
-        .withColumn(position, F.col("__before") + place)
-        .drop(_RANGE, _AT, "__before")
+        .withColumn(position, F.col("__earlier") + place)
+        .drop(_RANGE, _AT, "__earlier")
     )
 
 
@@ -53,13 +53,13 @@ def running_total(df: DataFrame, group: str, order: list[str | Column], value: s
     sums = stored.groupBy(_RANGE, group).agg(F.sum(amount).alias("__sum"))
     by_group = Window.partitionBy(group).orderBy(_RANGE)
     offsets = sums.select(
-        F.col(_RANGE).alias("__r"), F.col(group).alias("__g"), (F.sum("__sum").over(by_group) - F.col("__sum")).alias("__before")
+        F.col(_RANGE).alias("__r"), F.col(group).alias("__g"), (F.sum("__sum").over(by_group) - F.col("__sum")).alias("__earlier")
     )
     within = Window.partitionBy(_RANGE, group).orderBy(_AT)
     summed = stored.withColumn("__own", F.sum(amount).over(within) - amount)
     same = (F.col(_RANGE) == F.col("__r")) & F.col(group).eqNullSafe(F.col("__g"))
     return (
         summed.join(offsets, same)
-        .withColumn(total, F.col("__before") + F.col("__own"))
-        .drop(_RANGE, _AT, "__r", "__g", "__before", "__own")
+        .withColumn(total, F.col("__earlier") + F.col("__own"))
+        .drop(_RANGE, _AT, "__r", "__g", "__earlier", "__own")
     )
