@@ -14,6 +14,12 @@ def _towards_smallest(edges: DataFrame) -> DataFrame:
     return edges.join(least, "node")
 
 
+def _pairs(edges: DataFrame, *columns: tuple[str, str]) -> DataFrame:
+    """One edge (node, near) from each of the given pairs of columns of a row."""
+    both = F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("near")) for a, b in columns])
+    return edges.select(F.inline(both))
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """One row (node, component) per node of ``edges``; component is its smallest reachable node.
 
@@ -31,19 +37,12 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     current = write_table(pairs.distinct(), f"{folder}/edges-0")
     state, step = None, 0
     while True:
-        both = current.unionByName(current.select(F.col("near").alias("node"), F.col("node").alias("near")))
         large = (
-            _towards_smallest(both)
+            _towards_smallest(_pairs(current, ("node", "near"), ("near", "node")))
             .where(F.col("near") > F.col("node"))
             .select(F.col("near").alias("node"), F.least("least", "node").alias("near"))
-            .distinct()
-        )
-        linked = _towards_smallest(large)
-        small = (
-            linked.where(F.col("near") != F.col("least")).select(F.col("near").alias("node"), F.col("least").alias("near"))
-            .unionByName(linked.select("node", F.col("least").alias("near")))
-            .distinct()
         )
+        small = _pairs(_towards_smallest(large), ("near", "least"), ("node", "least")).where("node != near").distinct()
         step += 1
         current = write_table(small, f"{folder}/edges-{step}")
         mark = current.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
