@@ -95,9 +95,13 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 
 def trigram_postings(documents: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index: one row (trigram, doc_id) for each of ``trigrams`` that a text contains in any case."""
-    lower = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(lower, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return documents.select(F.explode(held).alias("trigram"), "doc_id")
+
+    def held(lower: Column) -> Column:
+        return F.array_compact(F.array(*[F.when(F.contains(lower, F.lit(t)), F.lit(t)) for t in trigrams]))
+
+    # A one-element array holds the lower-case text, so that it is made once and not for each trigram.
+    found = F.flatten(F.transform(F.array(F.lower("text")), held))
+    return documents.select(F.explode(found).alias("trigram"), "doc_id")
 
 
 def candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
