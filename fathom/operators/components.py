@@ -21,13 +21,13 @@ def _pairs(edges: DataFrame, *columns: tuple[str, str]) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """One row (node, component) per node of ``edges``; component is its smallest reachable node.
+    """One row (node, component) per node of ``edges`` that reaches a smaller one; component is the smallest.
 
     Two steps alternate until nothing moves: every node links its larger neighbours to its
     smallest neighbour, then its smaller neighbours. The number of rounds grows with the
     logarithm of the longest chain. Each round is written to the shared folder, which cuts the
-    lineage and survives lost executors. Rows with a NULL end and self-loops add nothing; nodes
-    without an edge to another node are absent.
+    lineage and survives lost executors. Rows with a NULL end and self-loops add nothing.
+    The smallest node of each component has no row.
     """
     spark = edges.sparkSession
     folder = new_run_dir(spark, "components")
