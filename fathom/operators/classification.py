@@ -24,6 +24,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fathom.sources.storage import checkpointed
+
 
 def _q(name: str) -> str:
     return f"`{name}`"
@@ -92,7 +94,7 @@ def gradient_descent(
     """Full-batch descent: theta <- theta - alpha * gradient, then the cost is recorded.
     Before each iteration it stops when at least three costs are recorded and the last
     two differ by at most ``epsilon``. Returns ``(iteration, theta, cost)`` rows."""
-    rows = df.select(*features, y).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = checkpointed(df.select(*features, y)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         current = [float(t) for t in theta]
         history: list[tuple[int, list[float], float]] = []
@@ -218,7 +220,7 @@ def fit_logistic(
     d = len(feats) + 1
     # Every Newton step re-reads the rows: cut their lineage once (a reliable checkpoint
     # in the shared checkpoint folder) so each pass plans against a plain scan.
-    rows = df.select(*feats, y, *([weight] if weight else [])).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = checkpointed(df.select(*feats, y, *([weight] if weight else []))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         theta = np.zeros(d) if init is None or any(v is None for v in init) else np.asarray(init, dtype=float)
         penalty = np.eye(d)
@@ -360,7 +362,7 @@ def fit_logistic_many(
     """
     feats = list(features)
     d = len(feats) + 1
-    rows = df.select(*feats, y).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = checkpointed(df.select(*feats, y)).persist(StorageLevel.MEMORY_AND_DISK)
     n_models = len(specs)
     idx = [np.array([0] + [1 + feats.index(f) for f in subset]) for subset, _ in specs]
     cs = [c for _, c in specs]

@@ -25,6 +25,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fathom.sources.storage import checkpointed
+
 
 def grid_axis(lo: float, hi: float, steps: int) -> list[float]:
     """``steps`` evenly spaced values from lo to hi inclusive."""
@@ -96,7 +98,7 @@ def knn_grid(
         .where(F.col("_r") <= kmax)
         .select("px", "py", "lbl", "key", _cell_index(F.col("px"), xlo, wx, steps).alias("ci"), _cell_index(F.col("py"), ylo, wy, steps).alias("cj"))
     )
-    cells = cells.checkpoint(eager=True)
+    cells = checkpointed(cells)
 
     # 2. Search radius per grid node from the (grid-bounded) cell counts.
     counts = np.zeros((steps, steps))
@@ -184,11 +186,10 @@ def knn_classify(
         return F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(0)), F.lit(cells - 1))
 
     per_pos = Window.partitionBy("px", "py").orderBy("key")
-    grid_rows = (
+    grid_rows = checkpointed(
         pts.withColumn("_r", F.row_number().over(per_pos))
         .where(F.col("_r") <= kmax)
         .select("px", "py", "lbl", "key", cell(F.col("px"), xlo, wx).alias("ci"), cell(F.col("py"), ylo, wy).alias("cj"))
-        .checkpoint(eager=True)
     )
     counts = np.zeros((cells, cells))
     for r in grid_rows.groupBy("ci", "cj").count().collect():

@@ -130,8 +130,8 @@ def density_curve(df: DataFrame, col: str, points: int = 200, bandwidth: float |
     """``step, <col>, density``: Gaussian kernel density on an even grid from min to max.
 
     The bandwidth defaults to Scott's rule, s * n^(-1/5). Repeated values are collapsed
-    first; each distinct value then adds its weighted kernel to every grid point inside
-    one partial aggregate, so only ``points`` rows per partition reach the shuffle.
+    first; one aggregate then sums the weighted kernels of all grid points. If all
+    values are equal there is no bandwidth and the density is NULL.
     """
     x = F.col(col).cast("double")
     vals = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("w"))
@@ -140,21 +140,22 @@ def density_curve(df: DataFrame, col: str, points: int = 200, bandwidth: float |
     )
     h = F.lit(bandwidth) if bandwidth is not None else F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
     step_width = (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
-    grid_pos = F.when(F.col("step") == F.lit(points - 1), F.col("_hi")).otherwise(
-        F.col("_lo") + F.col("step").cast("double") * step_width
-    )
-    expanded = (
-        vals.crossJoin(F.broadcast(stats))
-        .select("v", "w", "_n", "_lo", "_hi", h.alias("_h"), F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("step"))
-        .withColumn("g", grid_pos)
-    )
-    u = (F.col("g") - F.col("v")) / F.col("_h")
-    contrib = F.col("w").cast("double") * F.exp(-(u * u) / F.lit(2.0))
-    dens = expanded.groupBy("step").agg(
-        F.first("g").alias(col),
-        (F.sum(contrib) / (F.first("_n").cast("double") * F.first("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
+
+    def grid_value(step: Column) -> Column:
+        return F.when(step == F.lit(points - 1), F.col("_hi")).otherwise(F.col("_lo") + step.cast("double") * step_width)
+
+    measured = vals.crossJoin(F.broadcast(stats.withColumn("_h", h)))
+    kernels = []
+    for step in range(points):
+        u = F.try_divide(grid_value(F.lit(step)) - F.col("v"), F.col("_h"))
+        kernels.append(F.sum(F.col("w").cast("double") * F.exp(-(u * u) / F.lit(2.0))))
+    sums = measured.agg(F.array(*kernels).alias("_sums"))
+    height = F.try_divide(F.col("_sum"), F.col("_n").cast("double") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
+    return (
+        stats.withColumn("_h", h).where(F.col("_n") > 0).crossJoin(F.broadcast(sums))
+        .select("*", F.posexplode("_sums").alias("step", "_sum"))
+        .select("step", grid_value(F.col("step")).alias(col), height.alias("density"))
     )
-    return dens.select(F.col("step").cast("int"), col, "density")
 
 
 def compare_columns(left: DataFrame, right: DataFrame) -> DataFrame:

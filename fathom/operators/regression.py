@@ -95,32 +95,27 @@ class LinearModel:
 def solve_least_squares(m: Moments) -> LinearModel:
     """Least squares with an intercept from moments.
 
-    With a full-rank covariance matrix the centred, scaled normal equations are solved
-    directly. Otherwise the minimiser is not unique and the one of least Euclidean
-    norm over (intercept, coefficients) is returned, from the pseudo-inverse of the
-    uncentred second-moment matrix.
+    The normal equations are solved on the correlation matrix, where features of very
+    different sizes weigh the same, over the directions in which the features vary. If
+    some feature is constant or depends on others, the minimiser is not unique and the one
+    of least Euclidean norm over (intercept, coefficients) is returned.
     """
     d = len(m.features)
     if m.n == 0 or not np.all(np.isfinite(m.cov_xx)):
         return LinearModel(m.features, None, [None] * d, m.n)
     scale = np.sqrt(np.clip(np.diag(m.cov_xx), 0, None))
-    full_rank = bool(np.all(scale > 0))
-    if full_rank:
-        corr = m.cov_xx / np.outer(scale, scale)
-        rank = np.linalg.matrix_rank(corr, tol=1e-10)
-        full_rank = rank == d
-    if full_rank:
-        beta_scaled = np.linalg.solve(corr, m.cov_xy / scale)
-        beta = beta_scaled / scale
-        intercept = m.mean_y - float(beta @ m.mean_x)
-        return LinearModel(m.features, float(intercept), [float(b) for b in beta], m.n)
-    second = np.empty((d + 1, d + 1))
-    second[0, 0] = 1.0
-    second[0, 1:] = second[1:, 0] = m.mean_x
-    second[1:, 1:] = m.cov_xx + np.outer(m.mean_x, m.mean_x)
-    rhs = np.concatenate([[m.mean_y], m.cov_xy + m.mean_x * m.mean_y])
-    sol = np.linalg.pinv(second, rcond=1e-12) @ rhs
-    return LinearModel(m.features, float(sol[0]), [float(b) for b in sol[1:]], m.n)
+    scale[scale == 0] = 1.0  # a constant feature: its row and column are zero
+    values, directions = np.linalg.eigh(m.cov_xx / np.outer(scale, scale))
+    varies = values > 1e-10
+    found, free = directions[:, varies], directions[:, ~varies]
+    beta = found @ ((found.T @ (m.cov_xy / scale)) / values[varies]) / scale
+    solution = np.concatenate([[m.mean_y - beta @ m.mean_x], beta])
+    if free.size:
+        # Moving along these directions changes no prediction.
+        moves = free / scale[:, None]
+        moves = np.vstack([-m.mean_x @ moves, moves])
+        solution = solution - moves @ np.linalg.lstsq(moves, solution, rcond=None)[0]
+    return LinearModel(m.features, float(solution[0]), [float(b) for b in solution[1:]], m.n)
 
 
 def fit_least_squares(df: DataFrame, features: Sequence[str], y: str) -> LinearModel:

@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fathom.operators.numbering import number_rows
+
 
 def project_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
     """Keep the listed columns (all by default) and drop others; Parquet scans then
@@ -38,11 +40,13 @@ def rank_extremes(
 ) -> DataFrame:
     """Rows at or beyond ``threshold``, largest first (ties by ``key``), numbered from 1.
 
-    The filter runs before the numbering, so only the qualifying rows are ordered.
+    The filter runs before the numbering, so only the qualifying rows are ordered, and
+    they are numbered range by range.
     """
     cond = F.col(col) >= threshold if inclusive else F.col(col) > threshold
     order = [F.col(col).desc(), *[F.col(k).asc() for k in key]]
-    return df.where(cond).select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias(position), "*")
+    numbered = number_rows(df.where(cond), order, "_position")
+    return numbered.select((F.col("_position") + 1).alias(position), *[F.col(f"`{c}`") for c in df.columns])
 
 
 def first_rows(df: DataFrame, n: int, order_by: Sequence[Column], position: str = "position") -> DataFrame:

@@ -13,31 +13,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fathom.operators.numbering import running_total
 
-# A group with more distinct values than this is ranked in value-range buckets of
-# about BUCKET_VALUES values each instead of by one window over the whole group.
-MAX_WINDOW_VALUES = 2_000_000
-BUCKET_VALUES = 500_000
 
-
-def value_distribution(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    weight: str | None = None,
-    max_window_values: int = MAX_WINDOW_VALUES,
-    bucket_values: int = BUCKET_VALUES,
-) -> DataFrame:
+def value_distribution(df: DataFrame, by: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """``by..., value, w, cum, n``: weight per distinct value, running and total weight.
 
     NULL values and non-positive weights are left out. Rows are first collapsed to one
-    per distinct value. When every group has at most ``max_window_values`` distinct
-    values, the running sum is one window per group; otherwise each group's values are
-    cut into ranges at approximate quantiles, ranked within each range, and offset by
-    the totals of the lower ranges -- so no task ever sorts a whole large group.
+    per distinct value; the running sum is taken range by range, so a group with any
+    number of distinct values is spread over the cluster.
     """
     base = df.where(F.col(value).isNotNull())
     if weight is None:
@@ -48,43 +35,11 @@ def value_distribution(
             .groupBy(*by, value)
             .agg(F.sum(weight).cast("bigint").alias("w"))
         )
-    whole = Window.partitionBy(*by)
-    largest = counted.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_window_values:
-        running = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return counted.select(
-            *by, value, "w",
-            F.sum("w").over(running).alias("cum"),
-            F.sum("w").over(whole).alias("n"),
-        )
-    buckets = -(-largest // bucket_values)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counted.groupBy(*by).agg(
-        F.percentile_approx(F.col(value), probs, max(10000, 20 * buckets)).alias("_bounds")
-    )
-    bounds = bounds.select(*[F.col(k).alias(f"_k_{k}") for k in by], "_bounds")
-    cond = None
-    for k in by:
-        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        cond = c if cond is None else cond & c
-    joined = counted.join(bounds, cond, "left") if by else counted.crossJoin(bounds)
-    bucketed = joined.select(
-        *by, value, "w", F.size(F.filter("_bounds", lambda x: x < F.col(value))).alias("_b")
-    )
-    totals = bucketed.groupBy(*by, "_b").agg(F.sum("w").alias("_bw"))
-    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *[F.col(k).alias(f"_k_{k}") for k in by], F.col("_b").alias("_kb"),
-        F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_off"),
-        F.sum("_bw").over(Window.partitionBy(*by)).alias("n"),
-    )
-    cond = F.col("_b") == F.col("_kb")
-    for k in by:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-    within = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = bucketed.withColumn("_run", F.sum("w").over(within))
-    return ranked.join(offsets, cond, "left").select(
-        *by, value, "w", (F.col("_off") + F.col("_run")).alias("cum"), "n"
+    group = F.struct(*by) if by else F.lit(0)
+    running = running_total(counted.withColumn("_group", group), "_group", [value], "w", "_earlier")
+    totals = running.groupBy(F.col("_group").alias("_all")).agg(F.sum("w").alias("n"))
+    return running.join(totals, F.col("_group").eqNullSafe(F.col("_all"))).select(
+        *by, value, "w", (F.col("_earlier") + F.col("w")).alias("cum"), "n"
     )
 
 
@@ -121,7 +76,6 @@ def exact_summary(
     mode: bool = False,
     quantiles: Sequence[float] = (),
     mean: bool = False,
-    **dist_options,
 ) -> DataFrame:
     """Exact order statistics per group.
 
@@ -131,7 +85,7 @@ def exact_summary(
     ``mode`` (most frequent, smallest on ties); ``p<q>`` linear-interpolated
     quantiles at 0-based position ``q (n - 1)``; and the (weighted) ``mean``.
     """
-    dist = value_distribution(df, by, value, weight, **dist_options)
+    dist = value_distribution(df, by, value, weight)
     aggs: list[Column] = [F.first("n").alias("n")]
     # Target ranks are functions of n, which is constant within a group, so they can be
     # evaluated inside the aggregate through the per-row column n.
@@ -175,14 +129,14 @@ def exact_summary(
     return out.select(*select)
 
 
-def rank_max(df: DataFrame, by: Sequence[str], value: str, rank_name: str = "rank", **dist_options) -> DataFrame:
+def rank_max(df: DataFrame, by: Sequence[str], value: str, rank_name: str = "rank") -> DataFrame:
     """Adds the ascending rank of ``value`` within ``by`` where ties take the highest
     position, i.e. the number of rows in the group whose value is at most this one.
 
     The running count is taken over distinct values only and joined back on
     ``(by, value)``, so a group is never sorted row by row.
     """
-    dist = value_distribution(df, by, value, **dist_options).select(
+    dist = value_distribution(df, by, value).select(
         *[F.col(k).alias(f"_r_{k}") for k in by], F.col(value).alias("_r_v"), F.col("cum").alias(rank_name)
     )
     cond = F.col(value).eqNullSafe(F.col("_r_v"))

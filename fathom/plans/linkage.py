@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.operators import profile
+from fathom.sources.storage import new_run_dir, write_table
 from fathom.sources.tables import read_table
 
 # The comparison fields of a record pair (ids and the label excluded).
@@ -101,10 +102,19 @@ def rank_feature_separation(summaries: DataFrame) -> DataFrame:
 
 
 def linkage_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile matches and non-matches in one scan and rank the comparison fields by
-    how far their class means differ. The class counts and the two per-class summary
-    tables are available from :func:`class_summaries`; the ranking is returned."""
-    summaries = class_summaries(record_pairs(spark, data_dir))
+    """Profile matches and non-matches and rank the comparison fields by how far their
+    class means differ.
+
+    Besides the ranking, which is returned, the run's folder gets the pairs per class
+    (``class_counts``) and a summary of each class, one row per field (``match_summary`` and
+    ``non_match_summary``).
+    """
+    pairs, folder = record_pairs(spark, data_dir), new_run_dir(spark, "linkage_feature_ranking")
+    write_table(pairs.groupBy(LABEL).count(), f"{folder}/class_counts")
+    summaries = write_table(class_summaries(pairs), f"{folder}/summaries")
+    for prefix, name in (("m", "match_summary"), ("n", "non_match_summary")):
+        columns = [F.col(f"{prefix}_{c}").alias(c) for c in ("count", "mean", "stddev")]
+        write_table(summaries.select("field", *columns), f"{folder}/{name}")
     return rank_feature_separation(summaries)
 
 

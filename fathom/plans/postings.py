@@ -14,11 +14,11 @@ Conventions shared by every job here:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.functions.columns import binomial_cdf_range
-from fathom.operators import cluster, probability, profile, sampling, stats, threads
+from fathom.operators import cluster, probability, profile, relational, sampling, stats, threads
 from fathom.plans.languages import LANGUAGE_SPREAD, LANGUAGES, languages_sql_values
 from fathom.sources import postings as src
 from fathom.sources.storage import new_run_dir, write_with_quarantine
@@ -414,8 +414,7 @@ def approx_score_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 def top_scored_questions(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
     """Questions scoring at least ``threshold``, highest first."""
     q = distinct_postings(spark, data_dir, where=src.is_question() & (F.col("score") >= threshold))
-    w = Window.orderBy(F.col("score").desc(), F.col("id").asc())
-    return q.select(F.row_number().over(w).cast("bigint").alias("position"), "id", "tags", "score")
+    return relational.rank_extremes(q, "score", threshold, key=["id"]).select("position", "id", "tags", "score")
 
 
 def answer_delay_by_language(spark: SparkSession, data_dir: str) -> DataFrame:

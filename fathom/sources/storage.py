@@ -46,6 +46,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/fathom/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` stored in the checkpoint folder, which is set first where the session has none."""
+    output_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and return the table read back.
 

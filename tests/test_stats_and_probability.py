@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,17 +133,20 @@ def test_poisson_zero_mean(spark):
     assert p == pytest.approx(math.exp(-2.5) * 2.5**3 / 6)
 
 
-def test_bucketed_ranks_equal_single_window(spark):
-    rows = [("a" if i % 3 else None, float((i * 37) % 101), 1 + i % 4) for i in range(600)]
+def test_order_statistics_of_many_distinct_values(spark):
+    rows = [("a" if i % 3 else None, float((i * 7919) % 10007) / 4, 1 + i % 4) for i in range(9000)]
     df = spark.createDataFrame(rows, "g string, v double, w bigint")
-    plain = stats.exact_summary(df, ["g"], "v", weight="w", quartiles=True, mode=True, quantiles=[0.1, 0.9])
-    forced = stats.exact_summary(
-        df, ["g"], "v", weight="w", quartiles=True, mode=True, quantiles=[0.1, 0.9], max_window_values=5, bucket_values=7
-    )
-    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, forced.collect()), key=str)
-    a = sorted(map(tuple, stats.rank_max(df, ["g"], "v").collect()), key=str)
-    b = sorted(map(tuple, stats.rank_max(df, ["g"], "v", max_window_values=5, bucket_values=7).collect()), key=str)
-    assert a == b
-    glob = stats.exact_summary(df, [], "v", quartiles=True, max_window_values=5, bucket_values=9).first()
-    ref = stats.exact_summary(df, [], "v", quartiles=True).first()
-    assert tuple(glob) == tuple(ref)
+    found = {r["g"]: r for r in stats.exact_summary(df, ["g"], "v", weight="w", quartiles=True, quantiles=[0.1, 0.9]).collect()}
+    for group in ("a", None):
+        values = np.sort(np.repeat(*zip(*[(v, w) for g, v, w in rows if g == group])))
+        half = len(values) // 2
+        row = found[group]
+        assert row["n"] == len(values)
+        assert (row["q1"], row["q2"], row["q3"]) == tuple(map(np.median, (values[:half], values, values[-half:])))
+        assert (row["p10"], row["p90"]) == pytest.approx(tuple(np.quantile(values, [0.1, 0.9])))
+    whole = stats.exact_summary(df, [], "v").first()
+    assert (whole["n"], whole["median"]) == (9000, np.median([v for _, v, _ in rows]))
+    ranks = stats.rank_max(df, ["g"], "v").collect()
+    by_group = {g: np.sort([v for h, v, _ in rows if h == g]) for g in ("a", None)}
+    assert all(r["rank"] == np.searchsorted(by_group[r["g"]], r["v"], side="right") for r in ranks)
+

@@ -8,8 +8,10 @@ import math
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from fathom.operators import regression
 from fathom.plans import articles, houses, linkage, passengers, postings
 from fathom.plans.languages import LANGUAGES
 
@@ -131,6 +133,36 @@ def test_house_price_model_laws(spark, data_root):
     assert 0.0 <= parts["train"]["r2"] <= 1.0
 
 
+def test_least_squares_on_dependent_features(spark):
+    """One feature is the sum of two others, one is constant, and sizes differ by six orders."""
+    rng = np.random.default_rng(9)
+    x = np.column_stack([rng.normal(2e3, 900, 500), rng.normal(300, 90, 500), rng.normal(0, 1e-3, 500), np.full(500, 7.0)])
+    x = np.column_stack([x, x[:, 0] + x[:, 1]])
+    y = x[:, 0] * 3 - x[:, 1] + x[:, 2] * 4e5 + rng.normal(0, 50, 500)
+    names = list("abcde")
+    df = spark.createDataFrame([(*map(float, row), float(v)) for row, v in zip(x, y)], [*names, "y"])
+    model = regression.fit_least_squares(df, names, "y")
+    design = np.column_stack([np.ones(500), x])
+    centred = x[:, :3] - x[:, :3].mean(axis=0)
+    best = y.mean() + centred @ np.linalg.lstsq(centred, y - y.mean(), rcond=None)[0]
+    found = np.array([model.intercept, *model.coefficients])
+    assert np.allclose(design @ found, best, rtol=1e-8, atol=1e-5)
+    free = np.linalg.svd(design / np.abs(design).max(axis=0))[2][4:] / np.abs(design).max(axis=0)
+    assert np.allclose(free @ found / np.linalg.norm(free, axis=1) / np.linalg.norm(found), 0, atol=1e-8)  # least norm
+
+
+def test_linkage_ranking_writes_its_tables(spark, sf, tmp_path, monkeypatch):
+    run = f"{tmp_path}/run"
+    monkeypatch.setattr(linkage, "new_run_dir", lambda spark, job: run)
+    linkage.linkage_feature_ranking(spark, sf).collect()
+    pairs = spark.read.parquet(f"{sf}/record_pairs.parquet")
+    counts = {r["is_match"]: r["count"] for r in spark.read.parquet(f"{run}/class_counts").collect()}
+    assert counts == {r["is_match"]: r["count"] for r in pairs.groupBy("is_match").count().collect()}
+    matches = {r["field"]: r for r in spark.read.parquet(f"{run}/match_summary").collect()}
+    mean = pairs.where("is_match").selectExpr("avg(cmp_plz)").first()[0]
+    assert matches["cmp_plz"]["mean"] == pytest.approx(mean)
+
+
 def test_survival_models_laws(spark, sf):
     split = passengers.survival_split(spark, sf).collect()
     by_class = Counter(r["survived"] for r in split)
