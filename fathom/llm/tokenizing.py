@@ -41,7 +41,7 @@ class WordEncoder:
     At most ``cache_words`` distinct words and pieces are remembered; the cache then starts anew.
     """
 
-    def __init__(self, path: str, spaced: bool, cache_words: int = 1_000_000):
+    def __init__(self, path: str, spaced: bool, cache_words: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize
