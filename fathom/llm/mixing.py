@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.operators.numbering import running_total
 from fathom.sources.tables import table_path
 
-#: Slots in one turn of the schedule. A weight is a whole number of slots, one at least.
-PERIOD = 1000
+#: Blocks placed before their slots are moved to the result, which keeps the list that grows short.
+STRIDE = 500
 
 
 def source_shares(df: DataFrame, source: str, size: str, power: float) -> DataFrame:
@@ -20,70 +20,84 @@ def source_shares(df: DataFrame, source: str, size: str, power: float) -> DataFr
     return df.groupBy(F.col(source).alias("source")).agg(F.pow(F.sum(F.greatest(size, F.lit(1))), F.lit(power)).alias("weight"))
 
 
-def pfair_schedule(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """One turn of the schedule: slot, source, turn_blocks (its slots a turn) and block (0, 1 ... of the source).
+def pfair_schedule(sources: DataFrame) -> DataFrame:
+    """The slot of every block: source, block (0, 1 ... of the source), release, deadline and slot.
 
-    ``weights`` has source and weight (over 0) for at most ``period`` sources. Block k of a source with
-    w slots of ``period`` is released at floor(k * period / w) and due at ceil((k + 1) * period / w). Each
-    slot takes the released block with the earliest deadline. All deadlines are met, so after any
-    slot a source is less than one block away from its exact share.
+    ``sources`` has source, weight (over 0) and blocks, one row for each of any number of sources. Block k of
+    a source with the share w of all weights is released at floor(k / w) and due at ceil((k + 1) / w). Each
+    slot takes the released block with the earliest deadline. All deadlines are met, so while no source
+    has run out, each is less than one block away from its exact share after any slot. Slots for which no
+    block is released stay empty. The blocks are placed one after another in one task, which reads one
+    row per source.
     """
-    exact = F.col("weight") / F.sum("weight").over(Window.partitionBy()) * period
-    floors = weights.select("source", exact.alias("exact"), F.greatest(F.floor(exact), F.lit(1)).alias("slots"))
-    # What rounding leaves (or overdraws, as each source has a slot) goes to (or comes from) the largest sources.
-    spare = F.lit(period) - F.sum("slots").over(Window.partitionBy())
-    by_rest = Window.orderBy(F.desc(F.col("exact") - F.col("slots")), F.col("source").asc_nulls_first())
-    by_size = Window.orderBy(F.desc("slots"), F.col("source").asc_nulls_first())
-    extra = F.when(F.col("spare") >= F.row_number().over(by_rest), 1).otherwise(0)
-    over = F.greatest(-F.col("spare"), F.lit(0))
-    spendable = F.sum(F.col("slots") - 1).over(by_size)
-    taken = F.least(spendable, over) - F.least(spendable - (F.col("slots") - 1), over)
-    shares = floors.withColumn("spare", spare).select("source", (F.col("slots") + extra - taken).cast("int").alias("slots"))
-    one = shares.agg(F.sort_array(F.collect_list(F.struct("slots", "source"))).alias("all"))
-    one = one.select("all", F.transform("all", lambda s: s["slots"]).alias("w"))
-
-    def step(state, slot):
-        def due(w, i):
+    named = F.sort_array(F.collect_list(F.struct("weight", F.col("blocks").cast("long").alias("blocks"), "source")))
+    one = sources.agg(named.alias("named"), F.sum("blocks").alias("total")).where("total > 0")
+    # Added in sorted order, so that each run gets the same shares to the last bit.
+    one = one.withColumn("whole", F.aggregate("named", F.lit(0.0), lambda whole, s: whole + s["weight"]))
+    shares = F.transform("named", lambda s: F.struct((s["weight"] / F.col("whole")).alias("w"), s["blocks"].alias("blocks"), s["source"].alias("source")))
+    one = one.select(shares.alias("all"), "total").withColumn("rates", F.transform("all", lambda s: s.dropFields("source")))
+
+    def place(state: Column, _: Column) -> Column:
+        def next_of(rate: Column, i: Column) -> Column:
             done = F.get(state["done"], i)
-            released = F.floor(done * period / w) <= slot
-            return F.when(released & (done < w), F.struct(F.ceil((done + 1) * period / w).alias("due"), i.alias("i")))
+            start = F.greatest(F.floor(done / rate["w"]), state["at"])
+            return F.when(done < rate["blocks"], F.struct(start.alias("slot"), F.ceil((done + 1) / rate["w"]).alias("due"), i.alias("i")))
+
+        # Passing the choice through a one-element array computes it once.
+        return F.transform(F.array(F.array_min(F.transform("rates", next_of))), lambda c: F.struct(
+            (c["slot"] + 1).alias("at"),
+            F.transform(state["done"], lambda d, i: F.when(i == c["i"], d + 1).otherwise(d)).alias("done"),
+            F.concat(state["placed"], F.array(F.struct(c["i"].alias("i"), F.get(state["done"], c["i"]).alias("block"), c["slot"].alias("slot")))).alias("placed"),
+        ))[0]
+
+    none = F.array().cast("array<struct<i:int,block:bigint,slot:bigint>>")
 
-        chosen = F.array_min(F.transform("w", due))["i"]
-        return F.transform(F.array(chosen), lambda c: F.struct(
-            F.transform(state["done"], lambda d, i: F.when(i == c, d + 1).otherwise(d)).alias("done"),
-            F.concat(state["order"], F.array(F.struct(c.alias("i"), F.get(state["done"], c).alias("block")))).alias("order"),
+    def stride(state: Column, first: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), state["done"].alias("done"), none.alias("placed"))
+        steps = F.sequence(first, F.least(first + STRIDE, F.col("total")) - 1)
+        return F.transform(F.array(F.aggregate(steps, start, place)), lambda s: F.struct(
+            s["at"].alias("at"), s["done"].alias("done"), F.concat(state["strides"], F.array(s["placed"])).alias("strides")
         ))[0]
 
     start = F.struct(
-        F.transform("w", lambda _: F.lit(0)).alias("done"), F.array().cast("array<struct<i:int,block:int>>").alias("order")
+        F.lit(0).cast("long").alias("at"),
+        F.transform("rates", lambda _: F.lit(0).cast("long")).alias("done"),
+        F.array().cast("array<array<struct<i:int,block:bigint,slot:bigint>>>").alias("strides"),
+    )
+    firsts = F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(STRIDE).cast("long"))
+    strides = one.select("all", F.explode(F.aggregate(firsts, start, stride, lambda s: s["strides"])).alias("placed"))
+    own = F.get("all", F.col("i"))
+    return strides.select("all", F.inline("placed")).select(
+        own["source"].alias("source"),
+        "block",
+        F.floor(F.col("block") / own["w"]).alias("release"),
+        F.ceil((F.col("block") + 1) / own["w"]).alias("deadline"),
+        "slot",
     )
-    turns = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, step, lambda s: s["order"])
-    placed = one.select("all", F.posexplode(turns).alias("slot", "turn")).where("turn.i IS NOT NULL")
-    own = F.get("all", F.col("turn.i"))
-    return placed.select("slot", own["source"].alias("source"), own["slots"].alias("turn_blocks"), F.col("turn.block").alias("block"))
 
 
 def mix_sources(df: DataFrame, weights: DataFrame, source: str, size: str, key: str, block_size: int, seed: int = 7) -> DataFrame:
     """``df`` with block (within its source), release, deadline and slot; ascending slots give the mix.
 
     Each source's rows, in a repeatable random order, are cut into blocks of ``block_size`` units of
-    ``size``. Slots follow :func:`pfair_schedule`, turn after turn. All rows are kept: when a source runs
+    ``size``. Slots follow :func:`pfair_schedule`. All rows are kept: when a source runs
     out, its slots stay empty and the others keep their order. A row longer than a block starts in
-    its first one. NULL sources form a source; NULL or 0 sizes count as 0. ``weights`` must name every source.
+    its first one. NULL sources form a source; NULL or 0 sizes count as 0. A source that ``weights`` doesn't
+    name, or not with a weight over 0, is an error.
     """
-    turn = F.broadcast(pfair_schedule(weights).select(  # PERIOD rows
-        F.col("slot").alias("__slot"), F.col("source").alias("__source"), F.col("turn_blocks").alias("__w"), F.col("block").alias("__k")
-    ))
     laid = running_total(df, source, [F.xxhash64(F.lit(seed), key), key], size, "__before")
     laid = laid.withColumn("block", F.floor(F.col("__before") / block_size))
-    found = laid.join(turn, F.col(source).eqNullSafe(F.col("__source")) & (F.col("block") % F.col("__w") == F.col("__k")))
-    return found.select(
-        *[F.col(f"`{c}`") for c in df.columns],
-        "block",
-        F.floor(F.col("block") * PERIOD / F.col("__w")).alias("release"),
-        F.ceil((F.col("block") + 1) * PERIOD / F.col("__w")).alias("deadline"),
-        (F.floor(F.col("block") / F.col("__w")) * PERIOD + F.col("__slot")).alias("slot"),
+    blocks = laid.groupBy(F.col(source).alias("__source")).agg((F.max("block") + 1).alias("blocks"))
+    named = blocks.join(weights, F.col("__source").eqNullSafe(F.col("source")), "left")
+    missing = F.raise_error(F.concat(F.lit("no weight over 0 for source "), F.coalesce(F.col("__source").cast("string"), F.lit("NULL"))))
+    weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(missing.cast("double"))
+    schedule = pfair_schedule(named.select(F.col("__source").alias("source"), weight.alias("weight"), "blocks"))
+    slots = schedule.select(F.col("source").alias("__source"), F.col("block").alias("__block"), "release", "deadline", "slot")
+    mine = [F.col(f"`{c}`").alias(f"__own{n}") for n, c in enumerate(df.columns)]
+    found = laid.select(*mine, F.col(source).alias("__of"), "block").join(
+        slots, F.col("__of").eqNullSafe(F.col("__source")) & (F.col("block") == F.col("__block"))
     )
+    return found.select(*[F.col(f"__own{n}").alias(c) for n, c in enumerate(df.columns)], "block", "release", "deadline", "slot")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

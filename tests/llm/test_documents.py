@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fathom.llm import secret_scan
 from fathom.llm.language_id import identify_languages, learn_languages
-from fathom.llm.mixing import PERIOD, mix_sources, pfair_schedule, source_shares
+from fathom.llm.mixing import mix_sources, pfair_schedule, source_shares
 from fathom.llm.near_duplicates import near_duplicate_groups, simhash
 from fathom.llm.passages import remove_repeats
 from fathom.llm.sharding import hilbert_index, shard_by_curve
@@ -135,15 +135,24 @@ def test_near_duplicates_equal_all_pairs(spark):
 
 def test_schedule_keeps_every_prefix_within_a_block(spark):
     weights = {"big": 50.0, None: 7.0, **{f"s{i}": 1.0 + i / 9 for i in range(20)}}
-    rows = pfair_schedule(spark.createDataFrame(list(weights.items()), "source string, weight double")).orderBy("slot").collect()
-    slots = {r.source: r.turn_blocks for r in rows}
-    assert sum(slots.values()) == len(rows) == PERIOD
-    assert all(abs(slots[s] - w / sum(weights.values()) * PERIOD) <= 1 for s, w in weights.items())
-    done = dict.fromkeys(slots, 0)
+    total = sum(weights.values())
+    sources = [(s, w, int(1000 * w / total) + 1) for s, w in weights.items()]
+    rows = pfair_schedule(spark.createDataFrame(sources, "source string, weight double, blocks long")).orderBy("slot").collect()
+    assert len(rows) == sum(blocks for _, _, blocks in sources)
+    done = dict.fromkeys(weights, 0)
     for t, row in enumerate(rows, 1):
         assert row.block == done[row.source]
+        assert row.release <= row.slot < row.deadline
         done[row.source] += 1
-        assert all(abs(n - t * slots[s] / PERIOD) < 1 for s, n in done.items())
+        if t <= 1000:
+            assert row.slot == t - 1
+            assert all(abs(n - t * weights[s] / total) < 1 for s, n in done.items())
+
+
+def test_mixing_keeps_more_sources_than_a_thousand(spark):
+    documents = spark.range(2400).selectExpr("id AS doc_id", "concat('site', id % 1200) AS source", "id % 50 AS size")
+    mixed = mix_sources(documents, source_shares(documents, "source", "size", 0.5), "source", "size", "doc_id", 100)
+    assert sorted(r.doc_id for r in mixed.select("doc_id").collect()) == list(range(2400))
 
 
 def test_mixing_keeps_all_rows(spark):
