@@ -136,7 +136,8 @@ def test_near_duplicates_equal_all_pairs(spark):
 def test_schedule_keeps_every_prefix_within_a_block(spark):
     weights = {"big": 50.0, None: 7.0, **{f"s{i}": 1.0 + i / 9 for i in range(20)}}
     total = sum(weights.values())
-    sources = [(s, w, int(1000 * w / total) + 1) for s, w in weights.items()]
+    # Over thousands of blocks, shares that are off by a thousandth would drift by several blocks.
+    sources = [(s, w, int(6000 * w / total) + 1) for s, w in weights.items()]
     rows = pfair_schedule(spark.createDataFrame(sources, "source string, weight double, blocks long")).orderBy("slot").collect()
     assert len(rows) == sum(blocks for _, _, blocks in sources)
     done = dict.fromkeys(weights, 0)
@@ -144,7 +145,7 @@ def test_schedule_keeps_every_prefix_within_a_block(spark):
         assert row.block == done[row.source]
         assert row.release <= row.slot < row.deadline
         done[row.source] += 1
-        if t <= 1000:
+        if t <= 6000:
             assert row.slot == t - 1
             assert all(abs(n - t * weights[s] / total) < 1 for s, n in done.items())
 
