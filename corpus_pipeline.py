@@ -44,19 +44,32 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return redact(scan_secrets(docs)).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def in_mix_order(docs: DataFrame) -> DataFrame:
+    """Sort the documents so that every prefix holds the sources by the square roots of their sizes.
+
+    The order depends on the rows alone, not on how they are stored. Ids may be missing or repeated.
+    """
+    named = docs.withColumn("__name", F.xxhash64("doc_id", "text"))
+    sizes = named.groupBy("source", "__name").agg(F.sum(F.octet_length("text")).alias("size"))
+    mixed = mix_sources(sizes, source_shares(sizes, "source", "size", 0.5), "source", "size", "__name", 64_000)
+    slots = mixed.select(F.col("source").alias("__source"), F.col("__name").alias("__mixed"), F.col("slot").alias("__slot"))
+    same = (F.col("__name") == F.col("__mixed")) & F.col("source").eqNullSafe(F.col("__source"))
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = named.join(slots.hint("shuffle_hash"), same).repartitionByRange(ranges, "__slot", "__name")
+    return placed.sortWithinPartitions("__slot", "__name").select(*docs.columns)
+
+
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Order the documents so that every prefix holds the sources by the square roots of their sizes."""
-    sizes = docs.select("doc_id", "source", F.octet_length("text").cast("long").alias("size"))
-    mixed = mix_sources(sizes, source_shares(sizes, "source", "size", 0.5), "source", "size", "doc_id", 64_000)
-    slots = mixed.select("doc_id", "slot").hint("shuffle_hash")
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.join(slots, "doc_id").repartitionByRange(ranges, "slot", "doc_id").sortWithinPartitions("slot", "doc_id")
-    return ordered.select(*docs.columns)
+    """Store the documents in mix order, so that the table's files by name are a ready mix."""
+    return in_mix_order(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the documents and pack them into sequences of 2048 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    """Encode the documents and pack them into sequences of 2048 tokens; ascending sequence ids keep the mix.
+
+    Tables are not read in the order in which they were written, so the mix order is restored first.
+    """
+    return pack_documents(in_mix_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
 
 
 STAGES = [
