@@ -25,9 +25,12 @@ from fathom.sources.tables import table_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter and those that no learned language explains better than chance.
 
-    Missing ``lang`` labels are filled with the prediction.
+    Missing ``lang`` labels are filled with the prediction. Without any label there is nothing to learn
+    from, and all documents with a letter stay as they are.
     """
     model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_bits") < log2(model.n)))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

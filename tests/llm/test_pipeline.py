@@ -29,3 +29,8 @@ def test_packed_sequences_keep_the_mix(spark):
         if seen > total / 5:
             break
     assert 0.14 < small / seen < 0.26
+
+
+def test_documents_without_any_language_label_stay(spark):
+    docs = spark.createDataFrame([(1, "clean text", None, "a", 10), (2, None, None, "a", 0), (3, "12 %", None, "a", 4)], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
