@@ -37,13 +37,13 @@ class WordEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit bytes.
 
     ``spaced`` tells that the vocabulary has words with their leading space (byte-level BPE);
-    otherwise case and white space are dropped. Strings of special tokens are ordinary text.
+    otherwise case and white space are dropped. Strings of added tokens get those tokens' ids.
     At most ``cache_words`` distinct words and pieces are remembered; the cache then starts anew.
     """
 
     def __init__(self, path: str, spaced: bool, cache_words: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = self.tokenizer.model.tokenize
         self.spaced, self.cache_words = spaced, cache_words
         self.lead = " " if spaced else ""
@@ -81,7 +81,7 @@ class WordEncoder:
         """Ids of the whole ``text``; NULL and empty texts have none."""
         if not text:
             return b""
-        if _RARE_SPACE.search(text):
+        if _RARE_SPACE.search(text) or any(token in text for token in self.added):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self.words) + len(self.pieces) > self.cache_words:
             self.words.clear()

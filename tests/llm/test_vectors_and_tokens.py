@@ -17,7 +17,7 @@ from fathom.llm.tree_search import highest_products
 
 TEXTS = [
     None, "", " ", "one", "Plain words, and a second line.\nIt's 42  here ", "Größe über straße ΣΑΣ İx", "tab\tand\x1codd space",
-    "漢字 é café", "word " * 3000, "x" * 9000, "<|endoftext|> is plain text", "one",
+    "漢字 é café", "word " * 3000, "x" * 9000, "one<|endoftext|> two <|startoftext|>", "<|ENDOFTEXT|> <|endoftext", "one",
 ]
 
 
@@ -80,7 +80,6 @@ def test_searches_of_few_and_no_rows(vectors):
 def test_encoder_equals_the_library(name, spaced):
     path = tokenizer_path(name)
     encoder, library = WordEncoder(path, spaced, cache_words=50), Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     rng = np.random.default_rng(1)
     letters = list(" \n\t  aaBbcz'sΣσİ09_-.,\x1c\x00 ́é漢\r!")
     mixed = ["".join(rng.choice(letters, rng.integers(60))) for _ in range(2000)]
@@ -105,7 +104,6 @@ def test_token_files_round_trip(spark, tmp_path):
     write_token_files(documents, f"{tmp_path}/files", path)
     rows = read_token_files(spark, f"{tmp_path}/files").orderBy("doc_id").collect()
     library, start = Tokenizer.from_file(path), 0
-    library.encode_special_tokens = True
     assert [r.doc_id for r in rows] == sorted(100 - 7 * i for i in range(len(TEXTS)))
     for row in rows:
         ids = library.encode(TEXTS[(100 - row.doc_id) // 7] or "", add_special_tokens=False).ids + [0]
