@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from math import log2
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.llm.language_id import UNKNOWN, identify_languages, learn_languages
@@ -35,11 +35,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def _name() -> Column:
+    """A row's id and text in short, never NULL: rows with an id sort first, and only exact copies are equal."""
+    text = F.coalesce("text", F.lit(""))
+    return F.struct(
+        F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.xxhash64(text).alias("hash"), F.crc32(text.cast("binary")).alias("check"),
+    )
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near duplicates: that with the smallest id, or any if none has an id.
+
+    Ids may be missing or repeated; the choice is the same in every run.
+    """
+    named = docs.withColumn("__name", _name())
+    groups = near_duplicate_groups(named.select(F.col("__name").alias("doc_id"), "text"))
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("__name"))
+    copies = Window.partitionBy("__name").orderBy("lang", "source", "n_chars")
+    found = named.join(kept.hint("shuffle_hash"), "__name", "left_semi").withColumn("__copy", F.row_number().over(copies))
+    return found.where("__copy = 1").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -150,7 +150,8 @@ def scan_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     """``documents`` with secrets: spans (start, rank, stop, kind) by start, then in the order of ``rules``.
 
     Positions count code points; stop is exclusive. Other columns pass through. NULL and empty texts
-    have no spans; doc_id must be unique. Texts of any length are scanned whole.
+    have no spans. Texts of any length are scanned whole; those without a doc_id are not in the index, so every
+    pattern runs on them. Rows may share a doc_id.
     """
     indexed = {rule.kind for rule in rules if trigram_query(rule.pattern)}
     found = candidates(documents, rules).select(F.col("doc_id").alias("__doc_id"), F.col("kinds").alias("__kinds"))
@@ -159,7 +160,8 @@ def scan_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     none = F.array().cast(f"array<{SPAN}>")
     spans = []
     for rank, rule in enumerate(rules):
-        run = F.array_contains("__kinds", rule.kind) if rule.kind in indexed else F.col("text").rlike(_quick(rule))
+        listed = F.col("doc_id").isNull() | F.array_contains("__kinds", rule.kind)
+        run = listed if rule.kind in indexed else F.col("text").rlike(_quick(rule))
         spans.append(F.when(run, spans_of(rule, rank)).otherwise(none))
     return joined.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("__doc_id", "__kinds")
 

@@ -8,6 +8,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from fathom.llm.secret_scan import scan_secrets
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -34,3 +35,19 @@ def test_packed_sequences_keep_the_mix(spark):
 def test_documents_without_any_language_label_stay(spark):
     docs = spark.createDataFrame([(1, "clean text", None, "a", 10), (2, None, None, "a", 0), (3, "12 %", None, "a", 4)], SCHEMA)
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+def test_missing_and_repeated_ids(spark):
+    texts = ["red fox runs over green hills", "seven ships sail north at dawn", "cold rain fell on empty streets", "bakers sell warm bread here daily"]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[2]), (5, texts[3]), (9, texts[3]), (None, texts[3])]
+    docs = spark.createDataFrame([(i, t, "en", None, len(t)) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted(zip(texts, [None, None, 5, 5], strict=True))
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "").collect()
+    assert sorted(map(str, mixed)) == sorted(map(str, docs.collect()))
+
+
+def test_secrets_in_texts_without_an_id(spark):
+    # The credential is made up for the test.
+    docs = spark.createDataFrame([(None, "password=abc123def"), (None, "nothing"), (1, "password=abc123def")], "doc_id long, text string")
+    assert sorted(len(r.secrets) for r in scan_secrets(docs).collect()) == [0, 1, 1]
