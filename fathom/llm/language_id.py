@@ -1,120 +1,161 @@
 """Language identification by prediction by partial matching.
 
-Each language has a tree of byte contexts up to two bytes long, counted over all labelled texts.
-A text's code length under a language sums, byte by byte, the cost of the byte after its longest
-known context; an unseen byte pays for the escape to the next shorter context. The language with
-the shortest code wins. The counts are frozen after learning, so each byte's cost is one look-up.
+Each language has a tree of byte contexts up to four bytes long. A text's code length under a language
+sums, byte by byte, the cost of the byte after its longest known context; a byte that the context has
+not been followed by pays for the escape to the next shorter one. The language with the shortest code
+wins. The counts are frozen after learning, so all costs are worked out once.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.sources.tables import table_path
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
-#: Symbols: letters without case, every byte above ASCII, and one for all other bytes.
-SYMBOLS = np.zeros(256, np.uint32)
-SYMBOLS[65:91] = SYMBOLS[97:123] = np.arange(1, 27)
-SYMBOLS[128:] = np.arange(27, 155)
-N = 155
+_LETTER = regex.compile(r"\p{L}")
+#: Bytes of the longest context, and with the byte after it.
+ORDER = 4
+SPAN = ORDER + 1
+#: A byte without any model costs this many bits.
+PLAIN_BITS = 8.0
+#: Bytes of text that are scored at once.
+CHUNK_BYTES = 1 << 20
 
 
-def _trigrams(text: str, symbols: np.ndarray, n: int) -> np.ndarray:
-    """Each byte with the two before it as one number; the text starts after two blanks."""
-    s = symbols[np.frombuffer(b"  " + text.encode("utf-8", "replace"), np.uint8)]
-    return (s[:-2] * n + s[1:-1]) * n + s[2:]
+def _spans(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with the four before it as one number, and where each text begins.
+
+    Every text starts after four spaces.
+    """
+    coded = [text.encode("utf-8", "replace") for text in texts]
+    sizes = np.array([len(text) for text in coded])
+    whole = np.frombuffer(b"".join(part for text in coded for part in (b" " * ORDER, text)), np.uint8).astype(np.uint64)
+    span = np.zeros(max(len(whole) - ORDER, 0), np.uint64)
+    for at in range(SPAN):
+        span = (span << np.uint64(8)) | whole[at : len(whole) - ORDER + at]
+    first = np.cumsum(sizes) - sizes
+    own = np.arange(sizes.sum()) + np.repeat(np.arange(len(texts)) * ORDER, sizes)
+    return span[own], first
+
+
+def _last(spans: np.ndarray, n: int) -> np.ndarray:
+    """The last ``n`` bytes of each span; a leading one tells spans of different lengths apart."""
+    return (spans & np.uint64((1 << (8 * n)) - 1)) | np.uint64(1 << (8 * n))
 
 
 class ContextModel:
-    """Frozen code lengths, in bits, of each byte after its context, one column per language."""
-
-    def __init__(self, counts: dict[str, np.ndarray]):
-        self.languages = sorted(counts)
-        seen = np.zeros(N, bool)
-        for c in counts.values():
-            seen |= c.reshape(N, N, N).sum(axis=(0, 1)) > 0
-        kept = np.flatnonzero(seen | (np.arange(N) == 0))
-        self.n = len(kept) + 1  # the last one stands for all symbols never seen
-        places = np.full(N, len(kept), np.uint32)
-        places[kept] = np.arange(len(kept))
-        self.symbols = places[SYMBOLS]
-        costs = [self._costs(np.pad(counts[k].reshape(N, N, N)[np.ix_(kept, kept, kept)], (0, 1))) for k in self.languages]
-        self.costs = np.stack(costs, axis=-1).reshape(-1, len(costs)) if costs else np.zeros((self.n**3, 0), np.float32)
-
-    @staticmethod
-    def _costs(counts: np.ndarray) -> np.ndarray:
-        """Escape method C: a context with k different followers escapes like k further counts."""
-        shorter = np.full(counts.shape[-1], 1 / counts.shape[-1])
-        for c in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-            kinds, total = (c > 0).sum(axis=-1, keepdims=True), c.sum(axis=-1, keepdims=True)
-            whole = np.maximum(total + kinds, 1)
-            escape = np.where(total > 0, kinds / whole, 1.0)
-            shorter = c / whole + escape * shorter
-        return -np.log2(shorter).astype(np.float32)
-
-    def score(self, text: str | None) -> tuple[str, float, float]:
-        """The language, its share of the probability (0 to 1) and its bits per byte."""
-        if not text or not self.languages or not _LETTER.search(text):
-            return UNKNOWN, 0.0, 0.0
-        grams = _trigrams(text, self.symbols, self.n)
-        bits = np.zeros(len(self.languages))
-        for at in range(0, len(grams), 1 << 16):
-            bits += self.costs[grams[at : at + (1 << 16)]].sum(axis=0, dtype=np.float64)
-        best = int(bits.argmin())
-        return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()), float(bits[best] / len(grams))
-
-
-def learn_languages(documents: DataFrame) -> ContextModel:
-    """Count the byte contexts of every text by its ``lang``; rows with a NULL text or lang add nothing.
-
-    Partitions count on their own and the counts are summed by Spark. What reaches the driver is
-    the model: at most 155^3 counts per language, whatever the size of the table.
+    """Frozen code lengths in bits, one column per language.
+
+    ``counts`` has lang, span (a byte string as a number, see :func:`_last`) and n. Each string stands for its last
+    byte after the others, with its cost, and for a context, with the cost of escaping from it.
+    """
+
+    def __init__(self, counts: pd.DataFrame):
+        self.languages = sorted(counts["lang"].unique())
+        self.spans, row = np.unique(counts["span"].to_numpy(np.uint64), return_inverse=True)
+        n = np.zeros((len(self.spans), len(self.languages)))
+        n[row, np.searchsorted(self.languages, counts["lang"])] = counts["n"]
+        lengths = np.array([(int(span).bit_length() - 1) // 8 for span in self.spans], int)
+        context = np.searchsorted(self.spans, self.spans >> np.uint64(8))
+        total, kinds = np.zeros_like(n), np.zeros_like(n)
+        np.add.at(total, context[lengths > 0], n[lengths > 0])
+        np.add.at(kinds, context[lengths > 0], n[lengths > 0] > 0)
+        # Escape method C: a context with k different followers escapes like k further counts.
+        whole = np.maximum(total + kinds, 1)
+        self.escape = np.where(total > 0, -np.log2(np.maximum(kinds, 1) / whole), 0.0).astype(np.float32)
+        self.cost = np.full(n.shape, PLAIN_BITS, np.float32)
+        for length in range(1, SPAN + 1):
+            at = np.flatnonzero(lengths == length)
+            shorter = np.searchsorted(self.spans, _last(self.spans[at], length - 1))
+            seen = -np.log2(np.maximum(n[at], 1) / whole[context[at]])
+            self.cost[at] = np.where(n[at] > 0, seen, self.escape[context[at]] + self.cost[shorter])
+
+    def _find(self, spans: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.spans, spans), len(self.spans) - 1)
+        return np.where(self.spans[at] == spans, at, -1)
+
+    def bits(self, spans: np.ndarray) -> np.ndarray:
+        """The cost of each span's last byte after the bytes before it, per language."""
+        found = np.zeros((len(spans), len(self.languages)), np.float32)
+        left = np.arange(len(spans))
+        for length in range(SPAN, 0, -1):
+            at = self._find(_last(spans[left], length))
+            found[left[at >= 0]] += self.cost[at[at >= 0]]
+            left = left[at < 0]
+            if not len(left):
+                return found
+            context = self._find(_last(spans[left] >> np.uint64(8), length - 1))
+            found[left[context >= 0]] += self.escape[context[context >= 0]]
+        found[left] += PLAIN_BITS
+        return found
+
+    def score(self, texts: list[str]) -> list[tuple[str, float, float]]:
+        """Per text the language, its share of the probability (0 to 1) and its bits per byte."""
+        if not texts:
+            return []
+        spans, first = _spans(texts)
+        total = np.zeros((len(texts), len(self.languages)))
+        for at in range(0, len(spans), CHUNK_BYTES):
+            bits = self.bits(spans[at : at + CHUNK_BYTES])
+            begin = int(np.searchsorted(first, at, "right")) - 1
+            end = int(np.searchsorted(first, at + len(bits)))
+            total[begin:end] += np.add.reduceat(bits, np.maximum(first[begin:end] - at, 0), axis=0, dtype=np.float64)
+        best = total.argmin(axis=1)
+        least = total[np.arange(len(texts)), best]
+        share = 1 / np.exp2(np.maximum(least[:, None] - total, -1000)).sum(axis=1)
+        sizes = np.diff(first, append=len(spans))
+        return [(self.languages[b], float(s), float(n)) for b, s, n in zip(best, share, least / sizes, strict=True)]
+
+
+def learn_languages(documents: DataFrame, texts: int = 500, least: int = 2) -> ContextModel:
+    """Count the byte contexts of up to ``texts`` whole texts of each ``lang``, drawn by a hash of the text.
+
+    Rows with a NULL text or lang add nothing. Strings of bytes seen fewer than ``least`` times are left out. What
+    reaches the driver is the model, whose size is bounded by that of the drawn texts.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                total = totals.setdefault(lang, np.zeros(N**3, np.int64))
-                held, size = [], 0
-                for text in texts:
-                    held.append(_trigrams(text, SYMBOLS, N))
-                    size += len(held[-1])
-                    if size > 4_000_000:
-                        total += np.bincount(np.concatenate(held), minlength=N**3)
-                        held, size = [], 0
-                if held:
-                    total += np.bincount(np.concatenate(held), minlength=N**3)
-        for lang, total in totals.items():
-            grams = np.flatnonzero(total)
-            yield pd.DataFrame({"lang": lang, "gram": grams, "n": total[grams]})
-
-    labelled = documents.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counted = labelled.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counts: dict[str, np.ndarray] = {}
-    for lang, rows in counted.toPandas().groupby("lang"):
-        counts[lang] = np.zeros(N**3, np.int64)
-        counts[lang][rows["gram"]] = rows["n"]
-    return ContextModel(counts)
+            for lang, own in batch.groupby("lang")["text"]:
+                spans, _ = _spans(list(own))
+                for length in range(SPAN + 1):
+                    found, n = np.unique(_last(spans, length), return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "span": found.astype(np.int64), "n": n})
+
+    labelled = documents.select("lang", "text").where(F.col("lang").isNotNull() & (F.col("text") != ""))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    drawn = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts).select("lang", "text")
+    counted = drawn.mapInPandas(count, "lang string, span long, n long").groupBy("lang", "span").agg(F.sum("n").alias("n"))
+    return ContextModel(counted.where(F.col("n") >= least).toPandas())
 
 
 def identify_languages(documents: DataFrame, model: ContextModel) -> DataFrame:
     """``documents`` with lang_pred, lang_score (0 to 1) and lang_bits (code length per byte).
 
-    Only ``text`` is read. A text that is NULL, empty or without a letter is ``und`` with score 0.
+    Only ``text`` is read. A text that is NULL, empty or without a letter is ``und`` with score 0. Columns of these
+    names in the input are replaced.
     """
 
     @F.pandas_udf("lang_pred string, lang_score double, lang_bits double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(model.score, texts)), columns=["lang_pred", "lang_score", "lang_bits"])
+        found = [(UNKNOWN, 0.0, 0.0)] * len(texts)
+        held, size = [], 0
+        for at, text in enumerate(texts):
+            if model.languages and text and _LETTER.search(text):
+                held.append(at)
+                size += len(text)
+            if held and (size > CHUNK_BYTES or at == len(texts) - 1):
+                for place, result in zip(held, model.score([texts.iloc[h] for h in held]), strict=True):
+                    found[place] = result
+                held, size = [], 0
+        return pd.DataFrame(found, columns=["lang_pred", "lang_score", "lang_bits"])
 
     return documents.withColumn("__found", predict("text")).select(
         *[F.col(f"`{c}`") for c in documents.columns if c not in ("lang_pred", "lang_score", "lang_bits")], "__found.*"

@@ -26,6 +26,8 @@ _SPACED = rf"{_CONTRACTIONS}| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s
 _BARE = rf"{_CONTRACTIONS}|[a-z]+|[0-9]|[^\sa-z0-9]+"
 _SPACED_ANY = rf"{_CONTRACTIONS}| ?\p{{L}}+| ?\p{{N}}+| ?[^\s\p{{L}}\p{{N}}]+|\s+(?!\S)|\s+"
 _BARE_ANY = rf"{_CONTRACTIONS}|\p{{L}}+|\p{{N}}|[^\s\p{{L}}\p{{N}}]+"
+#: Longer words are too rare to remember.
+LONGEST_KEPT = 64
 #: White space on which Python's patterns and the library may differ.
 _RARE_SPACE = re.compile(r"[^\S \t-\r]")
 #: A space that is not followed by a word: such texts are cut by a pattern instead of at each space.
@@ -38,10 +40,11 @@ class WordEncoder:
 
     ``spaced`` tells that the vocabulary has words with their leading space (byte-level BPE);
     otherwise case and white space are dropped. Strings of added tokens get those tokens' ids.
-    At most ``cache_words`` distinct words and pieces are remembered; the cache then starts anew.
+    At most ``cache_words`` distinct words and pieces are remembered, none longer than ``LONGEST_KEPT``; the
+    cache then starts anew. More would cost memory in every Python worker and save no time.
     """
 
-    def __init__(self, path: str, spaced: bool, cache_words: int = 400_000):
+    def __init__(self, path: str, spaced: bool, cache_words: int = 100_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = self.tokenizer.model.tokenize
@@ -66,7 +69,9 @@ class WordEncoder:
             # A word's ids are those of the same piece with its lead, so both share their entries.
             known, key = (self.words, piece[len(self.lead) :]) if piece.startswith(self.lead) else (self.pieces, piece)
             if (ids := known.get(key)) is None:
-                ids = known[key] = self._merge_piece(piece)
+                ids = self._merge_piece(piece)
+                if len(key) <= LONGEST_KEPT:
+                    known[key] = ids
             out.append(ids)
         return b"".join(out)
 
@@ -97,7 +102,9 @@ class WordEncoder:
         if None in found:
             for at, ids in enumerate(found):
                 if ids is None:
-                    found[at] = self.words[words[at]] = self._encode_word(self.lead + words[at])
+                    found[at] = ids = self._encode_word(self.lead + words[at])
+                    if len(words[at]) <= LONGEST_KEPT:
+                        self.words[words[at]] = ids
         return head + b"".join(found)
 
 

@@ -93,7 +93,7 @@ def test_languages_of_unseen_texts(spark):
         return " ".join("".join(rng.choices(parts[lang], k=2)) for _ in range(30))
 
     known = spark.createDataFrame([(lang, text(lang)) for lang in parts for _ in range(20)] + [(None, "x"), ("aa", None)], "lang string, text string")
-    asked = [(i, text(lang), lang) for i, lang in enumerate(["aa", "bb"] * 10)] + [(90, None, "und"), (91, "", "und"), (92, "12 %", "und")]
+    asked = [(i, text(lang), lang) for i, lang in enumerate(["aa", "bb"] * 10)] + [(90, None, "und"), (91, "", "und"), (92, "12 %", "und"), (93, "½ ②", "und")]
     model = learn_languages(known)
     found = identify_languages(spark.createDataFrame(asked, "doc_id long, text string, lang_pred string"), model).collect()
     assert {r.doc_id: r.lang_pred for r in found} == {i: lang for i, _, lang in asked}

@@ -51,3 +51,20 @@ def test_secrets_in_texts_without_an_id(spark):
     # The credential is made up for the test.
     docs = spark.createDataFrame([(None, "password=abc123def"), (None, "nothing"), (1, "password=abc123def")], "doc_id long, text string")
     assert sorted(len(r.secrets) for r in scan_secrets(docs).collect()) == [0, 1, 1]
+
+
+def test_all_stages(spark, tmp_path):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["river", "stone", "green", "quiet", "seven", "lamp", "north", "bread"], k=40)) for _ in range(30)]
+    # The credential is made up for the test.
+    texts[3] += " password=abc123def"
+    rows = [(i, text, "en", "ab"[i % 2], len(text)) for i, text in enumerate(texts)]
+    rows += [(100 + i, texts[5], "en", "a", 9) for i in range(5)] + [(200, None, None, None, None), (201, "12 % 7", None, "b", 6), (None, texts[7], None, None, None)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in found} == set(range(30))
+    assert all(0 < r.length <= 2048 for r in found)
+    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).collect() == []
