@@ -8,12 +8,11 @@ back, so a lost executor costs one stage's tasks at most.
 from __future__ import annotations
 
 import os
-from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathom.llm.language_id import UNKNOWN, identify_languages, learn_languages
+from fathom.llm.language_id import PLAIN_BITS, UNKNOWN, identify_languages, learn_languages
 from fathom.llm.mixing import mix_sources, source_shares
 from fathom.llm.near_duplicates import near_duplicate_groups
 from fathom.llm.packing import pack_documents
@@ -31,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_bits") < log2(model.n)))
+    found = identify_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_bits") < PLAIN_BITS))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
