@@ -15,7 +15,6 @@ node by node through the Column API costs more than running them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -292,8 +291,29 @@ def accuracy(y: str, predicted: Column) -> Column:
     return F.avg((F.col(y) == predicted).cast("double"))
 
 
-def sigmoid_value(z: float) -> float:
-    return 1.0 / (1.0 + math.exp(-z))
+def score_cutoffs(df: DataFrame, score: Column, label: str, cutoffs: Sequence[int]) -> DataFrame:
+    """``cutoff, hits, false_alarms, misses, precision, recall``: how well calling rows with at least
+    ``cutoff`` positive agrees with ``label``.
+
+    All cutoffs come from one count per distinct score and label. Shares without rows are NULL.
+    """
+    counts = df.groupBy(score.alias("score"), F.col(label).alias("truth")).agg(F.count(F.lit(1)).alias("n"))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    rows = []
+    for cutoff in cutoffs:
+        called = F.col("score") >= cutoff
+        rows.append(F.struct(
+            F.lit(cutoff).alias("cutoff"), total(called & F.col("truth")).alias("hits"),
+            total(called & ~F.col("truth")).alias("false_alarms"), total(~called & F.col("truth")).alias("misses"),
+        ))
+    hits = F.col("hits").cast("double")
+    return counts.agg(F.array(*rows).alias("rows")).select(F.inline("rows")).withColumns({
+        "precision": F.try_divide(hits, F.col("hits") + F.col("false_alarms")),
+        "recall": F.try_divide(hits, F.col("hits") + F.col("misses")),
+    })
 
 
 def _multi_pass(df: DataFrame, features: Sequence[str], y: str, thetas: np.ndarray) -> list[tuple[float, float, np.ndarray, np.ndarray]]:

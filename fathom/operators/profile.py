@@ -226,13 +226,16 @@ def conditional_share(base: Column, condition: Column) -> Column:
     return F.try_divide(F.lit(100.0) * num, den.cast("double"))
 
 
-def pivot_summary(long: DataFrame, metrics: Sequence[str] = ("count", "mean", "stddev", "min", "max")) -> DataFrame:
-    """Turn ``(field, metric, value)`` rows into one row per field with a column per
-    metric; the metric values are declared, which saves Spark a job to find them."""
-    return long.groupBy("field").pivot("metric", list(metrics)).agg(F.first("value"))
+SUMMARY_METRICS = ("count", "mean", "stddev", "min", "max")
 
 
-def melt_summary(summary: DataFrame, metrics: Sequence[str] = ("count", "mean", "stddev", "min", "max")) -> DataFrame:
+def pivot_summary(long: DataFrame, metrics: Sequence[str] = SUMMARY_METRICS, by: Sequence[str] = ()) -> DataFrame:
+    """Turn ``(field, metric, value)`` rows into one row per field (and group ``by``) with a column
+    per metric; the metric values are declared, which saves Spark a job to find them."""
+    return long.groupBy(*by, "field").pivot("metric", list(metrics)).agg(F.first("value"))
+
+
+def melt_summary(summary: DataFrame, metrics: Sequence[str] = SUMMARY_METRICS, by: Sequence[str] = ()) -> DataFrame:
     """The inverse of :func:`pivot_summary`: ``(field, metric, value)`` rows."""
     pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
-    return summary.select("field", F.inline(pairs))
+    return summary.select(*by, "field", F.inline(pairs))

@@ -10,7 +10,7 @@ driven by the same moments, since they determine every step exactly.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -189,6 +189,36 @@ def linear_gradient_descent(
     return history
 
 
+def standardized(m: Moments) -> Moments | None:
+    """The moments of the features after (x - mean) / sample stddev; None if one has no spread."""
+    spread = np.diag(m.cov_xx) if m.n > 1 else np.zeros(1)
+    if not (spread > 0).all():
+        return None
+    s = np.sqrt(spread * m.n / (m.n - 1))
+    return replace(m, mean_x=np.zeros(len(s)), cov_xx=m.cov_xx / np.outer(s, s), cov_xy=m.cov_xy / s)
+
+
+def mean_squared_cost(m: Moments, theta: np.ndarray) -> float:
+    """(1/2n) sum((theta0 + theta . x - y)^2) for any number of features, from moments alone."""
+    offset = theta[0] + theta[1:] @ m.mean_x - m.mean_y
+    return float(0.5 * (offset**2 + theta[1:] @ m.cov_xx @ theta[1:] - 2 * theta[1:] @ m.cov_xy + m.var_y))
+
+
+def descend(m: Moments, alpha: float, iterations: int, start: Sequence[float] | None = None) -> list[tuple[np.ndarray, float]]:
+    """Full-batch gradient descent on :func:`mean_squared_cost`: theta and its cost after each iteration.
+
+    The moments determine every gradient exactly, so the rows are read once, whatever the number of iterations.
+    """
+    theta = np.zeros(len(m.features) + 1) if start is None else np.array(start, dtype=float)
+    history = []
+    for _ in range(iterations):
+        offset = theta[0] + theta[1:] @ m.mean_x - m.mean_y
+        gradient = np.concatenate([[offset], offset * m.mean_x + m.cov_xx @ theta[1:] - m.cov_xy])
+        theta = theta - alpha * gradient
+        history.append((theta, mean_squared_cost(m, theta)))
+    return history
+
+
 @dataclass
 class LineMoments:
     """Centred moments of one feature x and a target y over m rows."""
@@ -256,6 +286,20 @@ def cost_surface(
     return g.select("i", "j", "theta0", "theta1", (F.lit(0.5) * (mean_r * mean_r + var_r)).alias("cost"))
 
 
+def surface_grid(ranges: DataFrame, x: str, y: str, predicted: Column, steps: int = 50) -> DataFrame:
+    """``i, j, <x>, <y>, predicted``: a fitted surface, an expression over both features, on an even
+    ``steps`` x ``steps`` grid. ``ranges`` has one row with low_<x>, high_<x>, low_<y> and high_<y>."""
+
+    def axis(step: str, name: str) -> Column:
+        low, high = F.col(f"low_{name}"), F.col(f"high_{name}")
+        between = low + F.col(step).cast("double") * (high - low) / F.lit(float(steps - 1))
+        return F.when(F.col(step) == steps - 1, high).otherwise(between).alias(name)
+
+    steps_of = F.sequence(F.lit(0), F.lit(steps - 1))
+    grid = ranges.select("*", F.explode(steps_of).alias("i")).select("*", F.explode(steps_of).alias("j"))
+    return grid.select("i", "j", axis("i", x), axis("j", y)).select("*", predicted.alias("predicted"))
+
+
 def even_grid(lo: Column, hi: Column, steps: int, step_name: str = "step") -> tuple[Column, Column]:
     """(generator of step indexes, value at the step) for ``steps`` even points from lo to hi."""
     gen = F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias(step_name)

@@ -116,3 +116,21 @@ def keyword_coverage(df: DataFrame, text_col: str, keywords: Sequence[str], key:
         "keyword", F.coalesce("articles", F.lit(0).cast("bigint")).alias("articles")
     )
     return _ranked(full)
+
+
+def keyword_pairs(df: DataFrame, text_col: str, keywords: Sequence[str]) -> DataFrame:
+    """``first, second, articles, overlap`` per pair of keywords that some document mentions together.
+
+    overlap is the share of documents with both among those with either. A document adds at most
+    one row per pair, however often it repeats a keyword.
+    """
+    found = F.array_sort(mentioned_keywords(col(text_col), keywords))
+    pairs = F.flatten(F.transform(found, lambda a: F.transform(F.filter(found, lambda b: b >= a), lambda b: F.struct(a.alias("first"), b.alias("second")))))
+    counts = df.select(F.inline(pairs)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("articles"))
+    # A keyword paired with itself gives the documents that mention it. These tables are as small as the keyword list.
+    alone = counts.where("first = second")
+    a = alone.select("first", F.col("articles").alias("a"))
+    b = alone.select("second", F.col("articles").alias("b"))
+    either = F.col("a") + F.col("b") - F.col("articles")
+    both = counts.where("first != second").join(a, "first").join(b, "second")
+    return both.select("first", "second", "articles", (F.col("articles") / either).alias("overlap"))

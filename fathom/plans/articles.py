@@ -81,6 +81,12 @@ def language_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.keyword_coverage(load_articles(spark, data_dir), "text", LANGUAGES)
 
 
+def language_pair_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Languages mentioned in the same articles, and their share of the articles that mention either."""
+    pairs = text.keyword_pairs(load_articles(spark, data_dir), "text", LANGUAGES)
+    return pairs.withColumnsRenamed({"first": "lang_a", "second": "lang_b"})
+
+
 def count_mentions(spark: SparkSession, data_dir: str, keyword: str = "Scala") -> DataFrame:
     """Articles mentioning one keyword as an exact token."""
     return text.count_mentions(load_articles(spark, data_dir), "text", keyword)
@@ -166,6 +172,14 @@ SELECT CAST(row_number() OVER (ORDER BY count(m.line_no) DESC, k.keyword) AS INT
 FROM langs k LEFT JOIN mentions m ON m.keyword = k.keyword GROUP BY k.keyword
 """
 
+LANGUAGE_PAIR_MENTIONS_SQL = _MENTIONS_SQL + """,
+n AS (SELECT keyword, count(*) AS n FROM mentions GROUP BY keyword),
+p AS (SELECT a.keyword AS lang_a, b.keyword AS lang_b, count(*) AS articles
+      FROM mentions a JOIN mentions b ON a.line_no = b.line_no AND a.keyword < b.keyword GROUP BY 1, 2)
+SELECT lang_a, lang_b, articles, articles / (a.n + b.n - articles) AS overlap
+FROM p JOIN n a ON a.keyword = lang_a JOIN n b ON b.keyword = lang_b
+"""
+
 COUNT_MENTIONS_SQL = _ARTICLES_SQL + """
 SELECT 'Scala' AS keyword,
        CAST(count(*) FILTER (WHERE list_contains(string_split(text, ' '), 'Scala')) AS BIGINT) AS articles

@@ -85,19 +85,53 @@ def crime_two_feature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.to_frame(spark).select("term", "coefficient", F.lit(model.n).cast("bigint").alias("m"))
 
 
+def recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agency rows after ``FIT_YEAR`` with population and violent crimes."""
+    return fitted_rows(spark, data_dir, year=None).where(F.col("report_year") > FIT_YEAR)
+
+
+def crime_two_feature_gd(spark: SparkSession, data_dir: str, alpha: float = 0.1, iterations: int = 100) -> DataFrame:
+    """Gradient descent of violent crimes after 2000 on standardised population and year, with its cost history."""
+    rows = recent_rows(spark, data_dir)
+    m = regression.standardized(regression.moments(rows, ["population", "report_year"], "violent_crimes"))
+    history = regression.descend(m, alpha, iterations) if m else []
+    steps = [(step, *map(float, theta), cost) for step, (theta, cost) in enumerate(history, start=1)]
+    return spark.createDataFrame(steps, "iteration int, theta0 double, theta1 double, theta2 double, cost double")
+
+
+SURFACE_TERMS = ("one", "p", "t", "pt", "p2", "t2")
+
+
+def _surface_design(rows: DataFrame) -> DataFrame:
+    """The quadratic terms of standardised population p and year t, with violent crimes as y."""
+    z = features.standardize(rows.select("population", "report_year", "violent_crimes"), ["population", "report_year"])
+    terms = features.design_terms("z_population", "z_report_year", names=SURFACE_TERMS)
+    return z.select(*terms, F.col("violent_crimes").alias("y"))
+
+
 def crime_quadratic_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares quadratic surface over standardised population p and year t:
     terms one, p, t, pt, p2, t2."""
-    rows = fitted_rows(spark, data_dir, year=None).select("population", "report_year", "violent_crimes")
-    z = features.standardize(rows, ["population", "report_year"])
-    design = z.select(
-        *features.design_terms("z_population", "z_report_year", names=("one", "p", "t", "pt", "p2", "t2")),
-        F.col("violent_crimes").alias("y"),
-    )
-    model = regression.fit_least_squares(design, ["p", "t", "pt", "p2", "t2"], "y")
+    design = _surface_design(fitted_rows(spark, data_dir, year=None))
+    model = regression.fit_least_squares(design, SURFACE_TERMS[1:], "y")
     return model.to_frame(spark, intercept_name="one")
 
 
+def crime_surface_grid(spark: SparkSession, data_dir: str, steps: int = 50) -> DataFrame:
+    """The quadratic surface of violent crimes after 2000 on an even grid over the fitted population and year.
+
+    Without spread in population or year there is no surface and no row."""
+    design = _surface_design(recent_rows(spark, data_dir)).where("p IS NOT NULL AND t IS NOT NULL")
+    model = regression.fit_least_squares(design, SURFACE_TERMS[1:], "y")
+    edges = [f(c).alias(f"{name}_{c}") for c in ("p", "t") for name, f in (("low", F.min), ("high", F.max))]
+    ranges = design.agg(*edges).where("low_p IS NOT NULL")
+    terms = {"pt": F.col("p") * F.col("t"), "p2": F.col("p") * F.col("p"), "t2": F.col("t") * F.col("t")}
+    predicted = F.lit(model.intercept)
+    for name, weight in zip(model.features, model.coefficients, strict=True):
+        predicted = predicted + F.lit(weight) * terms.get(name, F.col(name))
+    return regression.surface_grid(ranges, "p", "t", predicted.cast("double"), steps)
+
+
 def violent_totals_by_jurisdiction(spark: SparkSession, data_dir: str, year: int = FIT_YEAR) -> DataFrame:
     """Total violent crimes per trimmed jurisdiction name for one year."""
     rows = agency_reports(spark, data_dir, where=F.col("report_year") == year)

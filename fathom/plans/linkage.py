@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathom.operators import profile
+from fathom.operators import classification, profile
+from fathom.operators.components import connected_components
 from fathom.sources.storage import new_run_dir, write_table
 from fathom.sources.tables import read_table
 
@@ -118,6 +119,52 @@ def linkage_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_feature_separation(summaries)
 
 
+def linkage_summary_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metric of every numeric column for matches and non-matches, one value a row, always 110 rows.
+
+    The run's folder gets the same values pivoted: one row per class and column, one column per metric.
+    """
+    pairs, folder = record_pairs(spark, data_dir), new_run_dir(spark, "linkage_summary_long")
+    known = profile.melt_summary(profile.describe_columns(pairs, NUMERIC_FIELDS, by=[LABEL]), by=[LABEL])
+    names = [F.array(*map(F.lit, values)) for values in ((True, False), profile.SUMMARY_METRICS, NUMERIC_FIELDS)]
+    wanted = spark.range(1).select(F.explode(names[0]).alias(LABEL)).select("*", F.explode(names[1]).alias("metric"))
+    wanted = wanted.select("*", F.explode(names[2]).alias("field"))
+    value = F.when(F.col("metric") == "count", F.coalesce("value", F.lit(0.0))).otherwise(F.col("value"))
+    long = wanted.join(known, [LABEL, "metric", "field"], "left").select(LABEL, "metric", "field", value.alias("value"))
+    long = write_table(long, f"{folder}/long")
+    write_table(profile.pivot_summary(long, by=[LABEL]), f"{folder}/pivoted")
+    return long
+
+
+def linkage_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the number of agreements in postcode, birth year and birth day tells matches, at cutoffs 1 to 3."""
+    agreements = [F.coalesce(F.col(c), F.lit(0)) for c in ("cmp_plz", "cmp_by", "cmp_bd")]
+    return classification.score_cutoffs(record_pairs(spark, data_dir), agreements[0] + agreements[1] + agreements[2], LABEL, (1, 2, 3))
+
+
+def resolve_entities(pairs: DataFrame, a: str, b: str, same: str) -> DataFrame:
+    """``record_id, entity_id, entity_size``: every record of ``pairs`` and the entity that it belongs to.
+
+    Rows where ``same`` is true link their two records, over chains of any length. An entity is named by its
+    smallest record; a record without a link is an entity of its own. NULL ids are no records.
+    """
+    records = pairs.select(F.explode(F.array(a, b)).alias("record_id")).where("record_id IS NOT NULL").distinct()
+    linked = connected_components(pairs.where(F.col(same)).select(a, b), a, b)
+    named = records.join(linked.withColumnRenamed("node", "record_id"), "record_id", "left")
+    entities = named.select("record_id", F.coalesce("component", "record_id").alias("entity_id"))
+    sizes = entities.groupBy("entity_id").agg(F.count(F.lit(1)).alias("entity_size"))
+    return entities.join(sizes, "entity_id").select("record_id", "entity_id", "entity_size")
+
+
+def deduplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entity of every record in the candidate pairs; the run's folder gets the deduplicated list, one
+    record per entity."""
+    folder = new_run_dir(spark, "deduplicate_records")
+    found = write_table(resolve_entities(record_pairs(spark, data_dir), "id_1", "id_2", LABEL), f"{folder}/records")
+    write_table(found.where("record_id = entity_id").select("record_id", "entity_size"), f"{folder}/entities")
+    return found
+
+
 def approx_linkage_medians(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median per class and comparison field (rank error <= n / accuracy)."""
     pairs = record_pairs(spark, data_dir)
@@ -207,3 +254,34 @@ LINKAGE_CLASS_PROFILES_SQL = "\nUNION ALL\n".join(
 FROM record_pairs"""
     for f in COMPARISON_FIELDS
 )
+
+LINKAGE_SUMMARY_LONG_SQL = (
+    "WITH c(is_match) AS (VALUES (true), (false))\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT c.is_match, '{metric}' AS metric, '{f}' AS field, CAST({sql.format(f)} AS DOUBLE) AS value "
+        f"FROM c LEFT JOIN record_pairs r ON r.is_match = c.is_match GROUP BY c.is_match"
+        for f in NUMERIC_FIELDS
+        for metric, sql in (
+            ("count", "count({})"), ("mean", "avg({})"), ("stddev", "stddev_samp({})"), ("min", "min({})"), ("max", "max({})"),
+        )
+    )
+)
+
+LINKAGE_SCORE_CUTOFFS_SQL = """
+WITH s AS (SELECT coalesce(cmp_plz, 0) + coalesce(cmp_by, 0) + coalesce(cmp_bd, 0) AS score, is_match FROM record_pairs),
+h AS (SELECT c, count(*) FILTER (WHERE score >= c AND is_match) AS hits,
+             count(*) FILTER (WHERE score >= c AND NOT is_match) AS false_alarms,
+             count(*) FILTER (WHERE score < c AND is_match) AS misses
+      FROM s, (VALUES (1), (2), (3)) t(c) GROUP BY c)
+SELECT CAST(c AS INTEGER) AS cutoff, hits, false_alarms, misses,
+       hits / nullif(hits + false_alarms, 0) AS precision, hits / nullif(hits + misses, 0) AS recall FROM h
+"""
+
+# Labels spread along links until none changes: fine for a test, never for scale.
+DEDUPLICATE_RECORDS_SQL = """
+WITH RECURSIVE links AS (
+    SELECT id_1 AS a, id_2 AS b FROM record_pairs WHERE is_match UNION SELECT id_2, id_1 FROM record_pairs WHERE is_match),
+records AS (SELECT id_1 AS id FROM record_pairs UNION SELECT id_2 FROM record_pairs),
+reach(id, other) AS (SELECT id, id FROM records UNION SELECT reach.id, links.b FROM reach JOIN links ON links.a = reach.other)
+SELECT id AS record_id, min(other) AS entity_id, count(*) AS entity_size FROM reach GROUP BY id
+"""

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fathom.sources.storage import write_with_quarantine
+
 POSTING_COLUMNS = ["posting_type", "id", "accepted_answer", "parent_id", "score", "tags", "posted_at"]
 
 QUESTION = 1
@@ -63,3 +65,33 @@ def questions(postings: DataFrame) -> DataFrame:
 
 def answers(postings: DataFrame) -> DataFrame:
     return postings.where(is_answer())
+
+
+#: The fields of a raw posting line, in order, with their types; those in ``OPTIONAL_FIELDS`` may be empty.
+LINE_FIELDS = [("posting_type", "int"), ("id", "bigint"), ("accepted_answer", "bigint"), ("parent_id", "bigint"), ("score", "int")]
+OPTIONAL_FIELDS = {"accepted_answer", "parent_id"}
+
+
+def parse_posting_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Comma-separated posting lines as columns, with the line itself and a ``reject_reason`` (NULL if it parses).
+
+    A line has five numbers and an optional tag. There is no quoting. Empty fields at the end don't count, and
+    fields after the tag are ignored. Numbers may have a sign but no spaces. A NULL line is rejected.
+    """
+    fields = F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
+    columns, bad = [], F.lit(False)
+    for place, (name, kind) in enumerate(LINE_FIELDS):
+        text = F.get("fields", F.lit(place))
+        value = F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(kind))
+        columns.append(value.alias(name))
+        missing = (text != "") if name in OPTIONAL_FIELDS else F.lit(True)
+        bad = bad | (value.isNull() & missing)
+    reason = F.when(F.col(line).isNull() | (F.size("fields") < len(LINE_FIELDS)), "too few fields").when(bad, "not a number")
+    tags = F.get("fields", F.lit(len(LINE_FIELDS))).alias("tags")
+    return lines.withColumn("fields", fields).select(*columns, tags, line, reason.alias("reject_reason"))
+
+
+def load_posting_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the parsed postings and, unchanged, the lines that don't parse below ``folder``; return the postings."""
+    clean, _ = write_with_quarantine(parse_posting_lines(lines), folder)
+    return clean.drop("line")

@@ -1,5 +1,6 @@
 """Structured Streaming jobs: word count over arriving dump lines, a de-duplicating
-ingest of postings, and hourly counts of new questions per language.
+ingest of postings, hourly counts of new questions per language, and the questions that
+are still without an answer.
 
 Exactly-once results across stops and restarts come from two standard mechanisms:
 
@@ -12,15 +13,17 @@ Exactly-once results across stops and restarts come from two standard mechanisms
 
 Progress (source offsets and operator state) lives in the checkpoint folder; a
 restart with the same checkpoint continues where the last committed batch ended.
+The jobs that take ``run_dir`` continue there when they are called again.
 De-duplication keeps every seen id in the state store, because a repeat may arrive
-arbitrarily late; on large inputs configure the RocksDB state store provider.
+arbitrarily late. State lives in RocksDB, on disk beyond memory, unless the session
+names another provider.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fathom.operators import text
 from fathom.operators.threads import language_index, language_name
@@ -45,18 +48,21 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state_store(spark: SparkSession) -> str:
-    """Keep streaming state in RocksDB (on local disk, spilling beyond memory) unless the
-    session already names a provider; returns the provider in effect.
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Start a query with its state in RocksDB, unless the session itself names another provider.
 
-    De-duplication state holds every id ever seen, so on large inputs it outgrows the
-    default in-memory store. The provider must be chosen before a query's first run:
-    a checkpoint keeps the provider it was created with."""
-    current = spark.conf.get(STATE_STORE_CONF, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
-        return ROCKSDB_PROVIDER
-    return current
+    A query copies the session's settings when it starts, so the session's own are put back. A
+    checkpoint keeps the provider that it was made with."""
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    own = spark.conf.get(STATE_STORE_CONF, None)
+    if own and not own.endswith("HDFSBackedStateStoreProvider"):
+        return writer.start()
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, own) if own else spark.conf.unset(STATE_STORE_CONF)
 
 
 def _append_batch(sink_dir: str):
@@ -94,13 +100,8 @@ def start_word_count(
     if partitions:
         lines = lines.repartition(partitions)
     counts = text.words(lines, "line", " ", DUMP_STOP_WORDS).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_append_batch(sink_dir))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    writer = counts.writeStream.outputMode("update").foreachBatch(_append_batch(sink_dir))
+    return _start(spark, writer, checkpoint_dir, available_now)
 
 
 def read_word_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -108,10 +109,10 @@ def read_word_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     return spark.read.parquet(sink_dir).groupBy("word").agg(F.max("count").cast("bigint").alias("count"))
 
 
-def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Run the streaming word count over ``page_lines`` until the available input is
-    consumed and return the final counts."""
-    run = new_run_dir(spark, "word_count_stream")
+    consumed and return the final counts. A ``run_dir`` used before is continued."""
+    run = run_dir or new_run_dir(spark, "word_count_stream")
     # The dump is one file here: spread its lines over the cores unless the source
     # already holds at least as many files.
     files = spark.read.schema(SCHEMAS["page_lines"]).option("pathGlobFilter", "page_lines{,-*}.parquet").parquet(data_dir).inputFiles()
@@ -142,21 +143,15 @@ def start_postings_dedupe(
     )
     queries = []
     for name, frame, path in (("clean", valid, clean_dir), ("quarantine", rejected, quarantine_dir)):
-        w = (
-            frame.writeStream.format("parquet")
-            .outputMode("append")
-            .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-            .option("path", path)
-        )
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-        queries.append(w.start())
+        writer = frame.writeStream.format("parquet").outputMode("append").option("path", path)
+        queries.append(_start(spark, writer, f"{checkpoint_dir}/{name}", available_now))
     return queries
 
 
-def postings_dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the postings into a clean table keyed by id (and a quarantine) and return
-    the clean table once the available input is consumed."""
-    run = new_run_dir(spark, "postings_dedupe_stream")
+def postings_dedupe_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the postings into a clean table keyed by id (and a quarantine) and return the clean
+    table once the available input is consumed. A ``run_dir`` used before is continued."""
+    run = run_dir or new_run_dir(spark, "postings_dedupe_stream")
     for q in start_postings_dedupe(spark, data_dir, f"{run}/postings", f"{run}/quarantine", f"{run}/checkpoint"):
         _run(q, None)
     return spark.read.parquet(f"{run}/postings")
@@ -181,9 +176,8 @@ def start_questions_per_hour(
     questions = src.questions(raw).dropDuplicates(["id"]).select("posted_at", lang.alias("lang"))
     counts = questions.groupBy(F.window("posted_at", "1 hour"), "lang").agg(F.count(F.lit(1)).alias("questions"))
     out = counts.select(F.col("window.start").alias("window_start"), "lang", "questions")
-    w = out.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(_append_batch(sink_dir))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    writer = out.writeStream.outputMode("update").foreachBatch(_append_batch(sink_dir))
+    return _start(spark, writer, checkpoint_dir, available_now)
 
 
 def read_questions_per_hour(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -195,13 +189,57 @@ def read_questions_per_hour(spark: SparkSession, sink_dir: str) -> DataFrame:
     )
 
 
-def questions_per_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the hourly question count over the postings and return the final counts."""
-    run = new_run_dir(spark, "questions_per_hour_stream")
+def questions_per_hour_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Run the hourly question count over the postings and return the final counts. A
+    ``run_dir`` used before is continued."""
+    run = run_dir or new_run_dir(spark, "questions_per_hour_stream")
     _run(start_questions_per_hour(spark, data_dir, f"{run}/counts", f"{run}/checkpoint"), None)
     return read_questions_per_hour(spark, f"{run}/counts")
 
 
+# --- questions without an answer ---------------------------------------------
+
+
+def start_open_questions(
+    spark: SparkSession,
+    source_dir: str,
+    sink_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Follow every question from its own row or its first answer on, whichever comes first.
+
+    The state of a thread is the question, once seen, and whether any answer was. Both only ever grow, so the
+    order and batches of the rows don't matter, and repeated rows change nothing. Each batch appends the threads
+    it touched; a late answer so appends the row that takes its question off the list."""
+    raw = stream_table(spark, source_dir, "postings", max_files_per_trigger)
+    thread = F.when(src.is_question(), F.col("id")).when(src.is_answer(), F.col("parent_id"))
+    question = F.when(src.is_question(), F.struct("tags", "score", "posted_at"))
+    rows = raw.select(thread.alias("question_id"), question.alias("question"), src.is_answer().alias("answer"))
+    threads = rows.where("question_id IS NOT NULL").groupBy("question_id").agg(
+        F.max("question").alias("question"), F.bool_or("answer").alias("answered")
+    )
+    # An answer without its question says nothing yet; the state keeps it until the question comes.
+    known = threads.where("question IS NOT NULL")
+    return _start(spark, known.writeStream.outputMode("update").foreachBatch(_append_batch(sink_dir)), checkpoint_dir, available_now)
+
+
+def read_open_questions(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The questions that no appended row calls answered."""
+    threads = spark.read.parquet(sink_dir).groupBy("question_id").agg(
+        F.max("question").alias("question"), F.bool_or("answered").alias("answered")
+    )
+    return threads.where(~F.col("answered")).select("question_id", "question.*")
+
+
+def open_questions_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Run the list of open questions over the postings and return it. A ``run_dir`` used before is continued."""
+    run = run_dir or new_run_dir(spark, "open_questions_stream")
+    _run(start_open_questions(spark, data_dir, f"{run}/threads", f"{run}/checkpoint"), None)
+    return read_open_questions(spark, f"{run}/threads")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests to check the final results above.
 # ---------------------------------------------------------------------------
@@ -213,3 +251,9 @@ SELECT date_trunc('hour', posted_at) AS window_start,
        CAST(count(*) AS BIGINT) AS questions
 FROM q GROUP BY 1, 2
 """
+
+OPEN_QUESTIONS_STREAM_SQL = """
+SELECT DISTINCT id AS question_id, tags, score, posted_at FROM postings
+WHERE posting_type = 1 AND parent_id IS NULL
+  AND id NOT IN (SELECT parent_id FROM postings WHERE posting_type = 2 AND parent_id IS NOT NULL)
+"""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -141,23 +143,49 @@ def test_questions_per_hour_stream_counts_late_rows(spark, data_root, tmp_path):
     assert got == want
 
 
-def test_dedupe_stream_on_rocksdb_state(spark, data_root, tmp_path):
+def test_streams_keep_their_state_in_rocksdb(spark, data_root, tmp_path):
+    before = spark.conf.get(streams.STATE_STORE_CONF, None)
     sf = os.path.join(data_root, "sf0.001")
-    key = streams.STATE_STORE_CONF
-    before = spark.conf.get(key, None)
-    try:
-        assert streams.use_rocksdb_state_store(spark) == streams.ROCKSDB_PROVIDER
-        source = tmp_path / "in"
-        source.mkdir()
-        for path, part in _split_file(os.path.join(sf, "postings.parquet"), str(source), "postings", 2):
-            pq.write_table(part, path)
-        clean, quarantine, ckpt = (str(tmp_path / n) for n in ("clean", "quarantine", "ckpt"))
-        for q in streams.start_postings_dedupe(spark, str(source), clean, quarantine, ckpt, max_files_per_trigger=1):
-            q.awaitTermination()
-        got = spark.read.parquet(clean)
-        assert got.count() == got.select("id").distinct().count() == postings.ingest_postings(spark, sf).count()
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    got = streams.postings_dedupe_stream(spark, sf, str(tmp_path))
+    assert got.count() == got.select("id").distinct().count() == postings.ingest_postings(spark, sf).count()
+    offsets = (tmp_path / "checkpoint" / "clean" / "offsets" / "0").read_text()
+    assert streams.ROCKSDB_PROVIDER in offsets
+    assert spark.conf.get(streams.STATE_STORE_CONF, None) == before
+
+
+@pytest.mark.parametrize("job", [streams.word_count_stream, streams.postings_dedupe_stream, streams.questions_per_hour_stream, streams.open_questions_stream])
+def test_a_second_call_continues_its_run(spark, data_root, tmp_path, job):
+    """The first call sees half of the files, the second all of them."""
+    sf, source = os.path.join(data_root, "sf0.001"), tmp_path / "in"
+    source.mkdir()
+    name = "page_lines" if job is streams.word_count_stream else "postings"
+    pieces = _split_file(os.path.join(sf, f"{name}.parquet"), str(source), name, 4)
+    for path, part in pieces[:2]:
+        pq.write_table(part, path)
+    job(spark, str(source), str(tmp_path / "run")).collect()
+    for path, part in pieces[2:]:
+        pq.write_table(part, path)
+    got = job(spark, str(source), str(tmp_path / "run"))
+    want = job(spark, sf)
+    assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_late_answers_take_questions_off_the_list(spark, tmp_path, order):
+    """One file per row, in both orders: an answer may come before or after its question."""
+    when = datetime(2010, 1, 1)
+    rows = [
+        (1, 10, None, None, 5, "Java", when), (1, 11, None, None, -1, None, when), (1, 11, None, None, -1, None, when),
+        (2, 20, None, 10, 1, None, when), (2, 21, None, 99, 1, None, when), (1, 12, 20, None, 0, "", when), (7, 13, None, None, 0, "", when),
+    ]
+    schema = pq.read_schema(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "postings.parquet"))
+    source = tmp_path / "in"
+    source.mkdir()
+    for place, row in enumerate(rows[::order]):
+        path = source / f"postings-{place}.parquet"
+        pq.write_table(pa.table([[value] for value in row], schema=schema), path)
+        os.utime(path, (place, place))
+    query = streams.start_open_questions(spark, str(source), str(tmp_path / "threads"), str(tmp_path / "checkpoint"), max_files_per_trigger=1)
+    query.awaitTermination()
+    found = streams.read_open_questions(spark, str(tmp_path / "threads")).collect()
+    assert sorted((r.question_id, r.tags, r.score) for r in found) == [(11, None, -1), (12, "", 0)]
