@@ -4,10 +4,10 @@
   one aggregate (the loss uses the stable form ``max(z, 0) - y z + log1p(exp(-|z|))``).
 * :func:`gradient_descent` -- full-batch descent with a cost history and early
   stopping; one aggregate per iteration over persisted rows.
-* :func:`fit_logistic` -- the exact optimum of ``0.5 |w|^2 + C sum(log loss)`` (intercept
+* :func:`fit_logistic_many` -- the exact optimum of ``0.5 |w|^2 + C sum(log loss)`` (intercept
   not penalised), or of the plain log-likelihood when ``c`` is None, by Newton's
-  method: each step is one aggregate of the gradient and the (d+1)^2 Hessian, and
-  only that small matrix reaches the driver. It converges in a handful of passes.
+  method: each pass sums the gradients and the (d+1)^2 Hessians, and only these
+  small matrices reach the driver. It converges in a handful of passes.
 
 Aggregate expressions are generated as SQL text: with many features, building them
 node by node through the Column API costs more than running them.
@@ -110,164 +110,17 @@ def gradient_descent(
         rows.unpersist()
 
 
-# Above this many parameters, a Newton pass is computed per partition with NumPy
-# (Arrow batches in, one partial sum per partition out) instead of as one SQL aggregate,
-# whose planning cost grows with the (d+1)^2 Hessian entries.
-WIDE_MODEL = 5
+def fit_logistic(df: DataFrame, features: Sequence[str], y: str, c: float | None = None) -> LogisticModel:
+    """One model of :func:`fit_logistic_many` on all ``features``."""
+    return fit_logistic_many(df, features, y, [(features, c)])[0]
 
 
-def _newton_pass_sql(df: DataFrame, features: Sequence[str], y: str, theta: Sequence[float], weight: str | None):
-    d = len(features) + 1
-    z = _linear_sql(theta, features)
-    w = f"CAST({_q(weight)} AS DOUBLE)" if weight else "1D"
-    xs = [f"CAST({_q(f)} AS DOUBLE) AS _x{i}" for i, f in enumerate(features, start=1)]
-    per_row = df.selectExpr(
-        *xs,
-        f"{w} AS _w",
-        f"1D / (1D + exp(-({z}))) AS _p",
-        f"CAST({_q(y)} AS DOUBLE) AS _y",
-        f"{_loss_sql(z, y)} AS _l",
-    ).selectExpr("*", "_w * (_p - _y) AS _r", "_w * _p * (1D - _p) AS _h")
-    cols = ["1D"] + [f"_x{i}" for i in range(1, d)]
-    exprs = ["sum(_w) AS n", "sum(_w * _l) AS loss"]
-    exprs += [f"sum(_r * {cols[i]}) AS g{i}" for i in range(d)]
-    exprs += [f"sum(_h * {cols[i]} * {cols[j]}) AS h{i}_{j}" for i in range(d) for j in range(i, d)]
-    row = per_row.selectExpr(*exprs).first()
-    values = [float(row["n"] or 0.0), float(row["loss"] or 0.0)]
-    values += [float(row[f"g{i}"] or 0.0) for i in range(d)]
-    values += [float(row[f"h{i}_{j}"] or 0.0) for i in range(d) for j in range(i, d)]
-    return values
-
-
-def _newton_pass_partitions(df: DataFrame, features: Sequence[str], y: str, theta: Sequence[float], weight: str | None):
-    import pandas as pd
-
-    feats = list(features)
-    d = len(feats) + 1
-    th = np.asarray(theta, dtype=float)
-    upper = np.triu_indices(d)
-
-    def partials(batches):
-        n = loss = 0.0
-        g = np.zeros(d)
-        h = np.zeros((d, d))
-        for b in batches:
-            x = np.column_stack([np.ones(len(b))] + [b[f].to_numpy(dtype=float) for f in feats])
-            yv = b[y].to_numpy(dtype=float)
-            wv = b[weight].to_numpy(dtype=float) if weight else np.ones(len(b))
-            z = x @ th
-            p = 1.0 / (1.0 + np.exp(-z))
-            n += float(wv.sum())
-            loss += float(np.sum(wv * (np.maximum(z, 0.0) - yv * z + np.log1p(np.exp(-np.abs(z))))))
-            g += x.T @ (wv * (p - yv))
-            h += x.T @ (x * (wv * p * (1.0 - p))[:, None])
-        vals = np.concatenate([[n, loss], g, h[upper]])
-        yield pd.DataFrame({"k": np.arange(len(vals), dtype=np.int32), "v": vals})
-
-    cols = [*feats, y, *([weight] if weight else [])]
-    sums = (
-        df.select(*[F.col(c).cast("double") for c in cols])
-        .mapInPandas(partials, "k int, v double")
-        .groupBy("k")
-        .agg(F.sum("v").alias("v"))
-        .collect()
-    )
-    values = [0.0] * (2 + d + d * (d + 1) // 2)
-    for r in sums:
-        values[r["k"]] = float(r["v"])
-    return values
-
-
-def _newton_pass(df: DataFrame, features: Sequence[str], y: str, theta: Sequence[float], weight: str | None):
-    """One pass: weighted row count, summed log loss, gradient and Hessian of the summed loss."""
-    d = len(features) + 1
-    if d > WIDE_MODEL:
-        values = _newton_pass_partitions(df, features, y, theta, weight)
-    else:
-        values = _newton_pass_sql(df, features, y, theta, weight)
-    n, loss = values[0], values[1]
-    grad = np.array(values[2 : 2 + d])
-    hess = np.zeros((d, d))
-    k = 2 + d
-    for i in range(d):
-        for j in range(i, d):
-            hess[i, j] = hess[j, i] = values[k]
-            k += 1
-    return n, loss, grad, hess
-
-
-def fit_logistic(
-    df: DataFrame,
-    features: Sequence[str],
-    y: str,
-    c: float | None = None,
-    max_iter: int = 100,
-    tol: float = 1e-12,
-    weight: str | None = None,
-    init: Sequence[float] | None = None,
-) -> LogisticModel:
-    """Logistic regression with an unpenalised intercept by Newton's method.
-
-    ``init`` warm-starts the iteration (for example from the fit at a neighbouring
-    penalty); the optimum does not depend on it.
-
-    ``c`` None: maximum likelihood. Otherwise minimise 0.5 |w|^2 + c * sum(log loss).
-    When the classes are separable the likelihood has no finite maximiser; the fit then
-    diverges and the coefficients are returned as NULL.
-    """
-    feats = list(features)
-    d = len(feats) + 1
-    # Every Newton step re-reads the rows: cut their lineage once (a reliable checkpoint
-    # in the shared checkpoint folder) so each pass plans against a plain scan.
-    rows = checkpointed(df.select(*feats, y, *([weight] if weight else []))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        theta = np.zeros(d) if init is None or any(v is None for v in init) else np.asarray(init, dtype=float)
-        penalty = np.eye(d)
-        penalty[0, 0] = 0.0
-
-        def objective(n, loss, th):
-            if c is None:
-                return loss
-            return 0.5 * float(th[1:] @ th[1:]) + c * loss
-
-        n, loss, grad, hess = _newton_pass(rows, feats, y, theta, weight)
-        if n == 0:
-            return LogisticModel(feats, None, [None] * len(feats))
-        obj = objective(n, loss, theta)
-        it = 0
-        converged = False
-        while it < max_iter:
-            it += 1
-            if c is None:
-                g, h = grad, hess
-            else:
-                g = c * grad + penalty @ theta
-                h = c * hess + penalty
-            try:
-                step = np.linalg.solve(h + 1e-300 * np.eye(d), g)
-            except np.linalg.LinAlgError:
-                step = np.linalg.lstsq(h, g, rcond=None)[0]
-            t = 1.0
-            while True:
-                candidate = theta - t * step
-                n2, loss2, grad2, hess2 = _newton_pass(rows, feats, y, candidate, weight)
-                obj2 = objective(n2, loss2, candidate)
-                if obj2 <= obj + 1e-12 * abs(obj) or t < 1e-8:
-                    break
-                t *= 0.5
-            improvement = obj - obj2
-            theta, obj, grad, hess = candidate, obj2, grad2, hess2
-            if np.max(np.abs(t * step)) <= tol * (1.0 + np.max(np.abs(theta))) or (0 <= improvement <= 1e-15 * max(1.0, abs(obj))):
-                converged = True
-                break
-            if c is None and (np.max(np.abs(theta)) > 1e8 or loss2 < 1e-10 * n2):
-                break
-        mean_loss = loss2 / n2 if n2 else float("nan")
-        if c is None and (not converged or mean_loss < 1e-10 or np.max(np.abs(theta)) > 1e8):
-            return LogisticModel(feats, None, [None] * len(feats), None, it)
-        return LogisticModel(feats, float(theta[0]), [float(v) for v in theta[1:]], float(mean_loss), it)
-    finally:
-        rows.unpersist()
+def separates(df: DataFrame, features: Sequence[str], y: str, direction: Sequence[float]) -> bool:
+    """Whether ``direction`` (intercept first) has no row of either class on the wrong side, and some on the
+    right one. Then the likelihood grows for ever along it. Rows on the border may belong to both classes."""
+    side = f"(2D * CAST({_q(y)} AS DOUBLE) - 1D) * ({_linear_sql(direction, features)})"
+    row = df.agg(F.expr(f"min({side})").alias("least"), F.expr(f"max({side})").alias("most")).first()
+    return row["most"] is not None and row["most"] > 0 and row["least"] >= -1e-6 * row["most"]
 
 
 def decision_boundary(df: DataFrame, model: LogisticModel, x1: str, x2: str, steps: int = 50) -> DataFrame:
@@ -370,15 +223,18 @@ def fit_logistic_many(
     features: Sequence[str],
     y: str,
     specs: Sequence[tuple[Sequence[str], float | None]],
-    max_passes: int = 60,
+    max_passes: int = 200,
     tol: float = 1e-12,
 ) -> list[LogisticModel]:
     """Fit several logistic models over the same rows in lock-step.
 
     Each spec is ``(feature subset, c)``: the subset of ``features`` the model uses and its
-    penalty (None for maximum likelihood), as in :func:`fit_logistic`. Every pass over
-    the data evaluates all models' current Newton candidates together, so a sweep of
-    nine penalties or a comparison of four feature sets costs the passes of one fit.
+    penalty c: the model minimises 0.5 |w|^2 + c * sum(log loss). None stands for maximum likelihood. Every pass
+    over the data evaluates all models' current Newton candidates together, so a sweep of nine penalties or a
+    comparison of four feature sets costs the passes of one fit.
+
+    Coefficients are NULL without rows, and for maximum likelihood also where the classes can be separated, even
+    if they touch: then no finite maximum exists. A fit that doesn't converge is an error.
     """
     feats = list(features)
     d = len(feats) + 1
@@ -417,7 +273,9 @@ def fit_logistic_many(
         losses = np.array([r[1] for r in first])
         steps = [direction(k, theta[k], grads[k], hessians[k]) for k in range(n_models)]
         t = np.ones(n_models)
-        done = np.zeros(n_models, dtype=bool)
+        done = np.full(n_models, n_rows == 0)
+        taken = np.zeros(n_models, dtype=int)
+        endless = done.copy()
         for _ in range(max_passes):
             if done.all():
                 break
@@ -434,16 +292,26 @@ def fit_logistic_many(
                     grads[k], hessians[k] = res[k][2], res[k][3]
                     if moved <= tol * (1.0 + np.max(np.abs(theta[k]))) or 0 <= improvement <= 1e-15 * max(1.0, abs(obj[k])):
                         done[k] = True
-                    else:
+                    taken[k] += 1
+                    # Where a maximum exists, Newton's method is there within a few steps. Otherwise its steps soon
+                    # point along the border between the classes.
+                    if cs[k] is None and (done[k] or taken[k] > 10) and separates(rows, feats, y, -steps[k]):
+                        done[k] = endless[k] = True
+                    if not done[k]:
                         steps[k] = direction(k, theta[k], grads[k], hessians[k])
                         t[k] = 1.0
                 else:
                     t[k] *= 0.5
+        if not done.all():
+            raise RuntimeError(f"no convergence after {max_passes} passes")
         models = []
         for k in range(n_models):
             subset = list(specs[k][0])
+            if endless[k]:
+                models.append(LogisticModel(subset, None, [None] * len(subset)))
+                continue
             coef = [float(theta[k][1 + feats.index(f)]) for f in subset]
-            models.append(LogisticModel(subset, float(theta[k][0]), coef, float(losses[k] / n_rows) if n_rows else None))
+            models.append(LogisticModel(subset, float(theta[k][0]), coef, float(losses[k] / n_rows)))
         return models
     finally:
         rows.unpersist()

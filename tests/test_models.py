@@ -81,6 +81,27 @@ def test_separable_classes_give_null_coefficients(spark):
     assert model.intercept is None and model.coefficients == [None]
 
 
+def test_classes_that_only_touch_give_null_coefficients(spark):
+    # Made-up rows: both classes at 5, or on a slanted line in two dimensions, or one class only.
+    touching = spark.createDataFrame([(float(v), float(v % 3), int(v > 5)) for v in range(11)] + [(5.0, 1.0, 1)], "x double, z double, y int")
+    assert classification.fit_logistic(touching, ["x"], "y").coefficients == [None]
+    slanted = [(a, b, int(a + 2 * b > 60)) for a in range(0, 61, 5) for b in range(0, 61, 5)] + [(20, 20, 1), (40, 10, 1), (0, 30, 1)]
+    rows = spark.createDataFrame([(float(a), float(b), y) for a, b, y in slanted], "x double, z double, y int")
+    assert classification.fit_logistic(rows, ["x", "z"], "y").theta == [None] * 3
+    assert classification.fit_logistic(rows.where("y = 1"), ["x"], "y").theta == [None] * 2
+    assert classification.fit_logistic(rows.limit(0), ["x"], "y").theta == [None] * 2
+    # One row on the wrong side is enough for a maximum.
+    wrong = spark.createDataFrame([(4.9, 0.0, 1)], rows.schema)
+    model = classification.fit_logistic(touching.union(wrong), ["x"], "y")
+    assert 1 < model.coefficients[0] < 1000 and model.cost > 0
+
+
+def test_fits_that_do_not_converge_are_errors(spark):
+    rows = spark.createDataFrame([(float(v), v % 2) for v in range(10)], "x double, y int")
+    with pytest.raises(RuntimeError):
+        classification.fit_logistic_many(rows, ["x"], "y", [(["x"], 1.0)], max_passes=1)
+
+
 def test_logistic_gradient_descent_matches_numpy(spark, data_root):
     sf = os.path.join(data_root, "sf0.01")
     x, y = _admission_arrays(spark, sf)
@@ -216,6 +237,47 @@ def test_quadratic_surface_matches_numpy(spark, data_root):
     assert [got[k] for k in ("one", "p", "t", "pt", "p2", "t2")] == pytest.approx(list(want), rel=1e-7, abs=1e-6)
 
 
+def _recent_crimes(spark, data_root):
+    """Standardised population and year, and violent crimes, after 2000."""
+    rows = crime.recent_rows(spark, os.path.join(data_root, "sf0.01")).select("population", "report_year", "violent_crimes").collect()
+    raw = np.array([tuple(map(float, r)) for r in rows])
+    z = (raw - raw.mean(axis=0)) / raw.std(axis=0, ddof=1)
+    return z[:, 0], z[:, 1], raw[:, 2]
+
+
+def test_two_feature_descent_matches_numpy(spark, data_root):
+    p, t, y = _recent_crimes(spark, data_root)
+    x, theta = np.column_stack([np.ones(len(p)), p, t]), np.zeros(3)
+    got = crime.crime_two_feature_gd(spark, os.path.join(data_root, "sf0.01")).orderBy("iteration").collect()
+    assert [r.iteration for r in got] == list(range(1, 101))
+    for r in got:
+        theta = theta - 0.1 * x.T @ (x @ theta - y) / len(y)
+        assert [r.theta0, r.theta1, r.theta2] == pytest.approx(list(theta), rel=1e-9, abs=1e-9)
+        assert r.cost == pytest.approx(((x @ theta - y) ** 2).sum() / (2 * len(y)), rel=1e-9)
+
+
+def test_surface_grid_matches_numpy(spark, data_root):
+    p, t, y = _recent_crimes(spark, data_root)
+
+    def terms(p, t):
+        return np.column_stack([np.ones(len(p)), p, t, p * t, p * p, t * t])
+
+    weights = np.linalg.lstsq(terms(p, t), y, rcond=None)[0]
+    got = crime.crime_surface_grid(spark, os.path.join(data_root, "sf0.01")).orderBy("i", "j").collect()
+    ps, ts = np.repeat(np.linspace(p.min(), p.max(), 50), 50), np.tile(np.linspace(t.min(), t.max(), 50), 50)
+    assert [(r.i, r.j) for r in got] == [(i, j) for i in range(50) for j in range(50)]
+    assert [r.p for r in got] == pytest.approx(list(ps), rel=1e-9) and [r.t for r in got] == pytest.approx(list(ts), rel=1e-9)
+    assert [r.predicted for r in got] == pytest.approx(list(terms(ps, ts) @ weights), rel=1e-6, abs=1e-6 * np.abs(y).max())
+
+
+def test_no_surface_without_spread(spark, tmp_path):
+    # Made-up reports of a single year.
+    source = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "crime_reports.parquet"))
+    source.where("report_year = 2005").write.parquet(str(tmp_path / "crime_reports.parquet"))
+    assert crime.crime_surface_grid(spark, str(tmp_path)).count() == 0
+    assert crime.crime_two_feature_gd(spark, str(tmp_path)).count() == 0
+
+
 def test_kmeans_trace_ends_below_threshold(spark, data_root):
     sf = os.path.join(data_root, "sf0.01")
     trace = postings.kmeans_trace(spark, sf).orderBy("step").collect()
