@@ -1,32 +1,32 @@
 """Exact k-nearest-neighbour classification in two dimensions, for the nodes of a
 regular grid (:func:`knn_grid`) or for arbitrary query points (:func:`knn_classify`).
 
-Comparing every query with every training row would emit all pairs. Instead:
-
-1. Training rows fall into the grid's cells (the cell of a row is its nearest grid
-   node). Per cell only the ``k`` rows that can matter are kept: rows at one position
-   are ranked by id, so a position repeated a million times contributes ``k`` rows.
-2. From the per-cell counts -- a table bounded by the grid, not by the data -- the
-   smallest square ring around each grid node holding at least ``k`` rows gives an
-   upper bound on its k-th neighbour distance, hence the cells that can contain any
-   of its k nearest rows.
-3. Grid nodes are joined to the training rows of those cells only (an equi-join on
-   the cell), ranked by (distance, id), and the top ``k`` vote.
+Comparing every query with every training row would emit all pairs. Instead the plane is cut
+where the rows are: into strips with equally many rows, and those into regions. Each region
+holds its rows in a tree of halves with tight boxes, so a query looks at a few rows near it,
+however many there are and however unevenly they lie. Its k-th distance then tells which other
+regions could hold a nearer row, and the query visits only those.
 
 The result equals brute force, including ties at the k-th distance (broken by id).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from heapq import heappop, heappush
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.sources.storage import checkpointed
 
+#: Rows that are searched without further halving.
+LEAF_ROWS = 32
+#: The plane has at most this many strips, each with as many regions.
+MOST_STRIPS = 64
+
 
 def grid_axis(lo: float, hi: float, steps: int) -> list[float]:
     """``steps`` evenly spaced values from lo to hi inclusive."""
@@ -36,207 +36,173 @@ def grid_axis(lo: float, hi: float, steps: int) -> list[float]:
     return [hi if i == steps - 1 else lo + i * width for i in range(steps)]
 
 
-def _cell_index(v, lo: float, width: float, steps: int):
-    if width <= 0:
-        return F.lit(0)
-    idx = F.round((v - F.lit(lo)) / F.lit(width)).cast("int")
-    return F.least(F.greatest(idx, F.lit(0)), F.lit(steps - 1))
-
-
-def _search_radius(counts: np.ndarray, k: int, need: int, wx: float, wy: float) -> tuple[np.ndarray, np.ndarray]:
-    """Per grid node: how many cells to search along x and y to be sure to see its
-    k nearest training rows. ``counts`` is the rows-per-cell matrix."""
-    nx, ny = counts.shape
-    prefix = np.zeros((nx + 1, ny + 1))
-    prefix[1:, 1:] = np.cumsum(np.cumsum(counts, axis=0), axis=1)
-
-    def box(i0, i1, j0, j1):
-        return prefix[i1 + 1, j1 + 1] - prefix[i0, j1 + 1] - prefix[i1 + 1, j0] + prefix[i0, j0]
+def _gap(box: np.ndarray, x: float, y: float) -> np.ndarray:
+    """Squared distance from a point to boxes given as (x low, x high, y low, y high)."""
+    dx = np.maximum(np.maximum(box[..., 0] - x, x - box[..., 1]), 0.0)
+    dy = np.maximum(np.maximum(box[..., 2] - y, y - box[..., 3]), 0.0)
+    return dx * dx + dy * dy
+
+
+class PlaneTree:
+    """Points in nested halves. ``compared`` counts the points that searches have looked at."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, key: np.ndarray):
+        self.x, self.y, self.key, self.compared = x, y, key, 0
+        self.root = self._halved(np.arange(len(x)))
+
+    def _halved(self, rows: np.ndarray) -> tuple:
+        x, y = self.x[rows], self.y[rows]
+        box = (x.min(), x.max(), y.min(), y.max()) if len(rows) else (0.0, 0.0, 0.0, 0.0)
+        if len(rows) <= LEAF_ROWS:
+            return box, rows, None
+        order = np.argpartition(x if box[1] - box[0] >= box[3] - box[2] else y, len(rows) // 2)
+        return box, self._halved(rows[order[: len(rows) // 2]]), self._halved(rows[order[len(rows) // 2 :]])
+
+    def nearest(self, x: float, y: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and squared distances of the ``k`` nearest points, ties to the smaller key."""
+        best, far = np.zeros(0, int), np.zeros(0)
+        heap, count = [(0.0, 0, self.root)], 0
+        while heap:
+            gap, _, (_, left, right) = heappop(heap)
+            if len(best) == k and gap > far[-1]:
+                break
+            if right is None:
+                self.compared += len(left)
+                dx, dy = self.x[left] - x, self.y[left] - y
+                best, far = np.concatenate([best, left]), np.concatenate([far, dx * dx + dy * dy])
+                order = np.lexsort((self.key[best], far))[:k]
+                best, far = best[order], far[order]
+                continue
+            for half in (left, right):
+                (x0, x1, y0, y1), count = half[0], count + 1
+                dx, dy = max(x0 - x, x - x1, 0.0), max(y0 - y, y - y1, 0.0)
+                heappush(heap, (dx * dx + dy * dy, count, half))
+        return best, far
+
+
+class _Regions:
+    """A division of the plane into regions with about equally many rows, from quantiles of all rows."""
+
+    def __init__(self, points: DataFrame, rows: int, region_rows: int):
+        side = int(min(MOST_STRIPS, max(1, round((rows / region_rows) ** 0.5))))
+        shares = [(i + 1) / side for i in range(side - 1)]
+        self.side = side
+        self.strips = points.agg(F.percentile_approx("px", shares)).first()[0] if shares else []
+        cuts = F.percentile_approx("py", shares) if shares else F.array().cast("array<double>")
+        # One row per strip.
+        found = {r["strip"]: r["cuts"] for r in points.groupBy(self._strip("px").alias("strip")).agg(cuts.alias("cuts")).collect()}
+        self.cuts = points.sparkSession.createDataFrame([(i, found.get(i, [])) for i in range(side)], "strip int, cuts array<double>")
+
+    def _strip(self, x: str) -> Column:
+        cuts = F.array(*map(F.lit, self.strips)).cast("array<double>")
+        return F.size(F.filter(cuts, lambda cut: cut <= F.col(x)))
+
+    def locate(self, df: DataFrame, x: str, y: str) -> DataFrame:
+        """Add the region of each point."""
+        inside = F.size(F.filter("cuts", lambda cut: cut <= F.col(y)))
+        placed = df.withColumn("strip", self._strip(x)).join(F.broadcast(self.cuts), "strip")
+        return placed.withColumn("region", F.col("strip") * self.side + inside).drop("strip", "cuts")
+
+
+def _nearest_rows(train: DataFrame, queries: DataFrame, k: int, region_rows: int) -> DataFrame | None:
+    """``qx, qy, lbl, _rank``: the labels of the ``k`` nearest rows of each distinct query position, or None
+    without rows. ``train`` has px, py, lbl and key."""
+    per_position = Window.partitionBy("px", "py").orderBy("key")
+    # Of rows at one position only the first k can matter.
+    points = train.withColumn("_r", F.row_number().over(per_position)).where(F.col("_r") <= k).drop("_r")
+    points = checkpointed(points)
+    rows = points.count()
+    if not rows:
+        return None
+    regions = _Regions(points, rows, region_rows)
+    placed = checkpointed(regions.locate(points, "px", "py"))
+    # At most MOST_STRIPS squared boxes.
+    edges = [F.min("px"), F.max("px"), F.min("py"), F.max("py"), F.count(F.lit(1))]
+    boxes = np.array([tuple(r) for r in placed.groupBy("region").agg(*edges).collect()], dtype=float)
+    numbers, counts, boxes = boxes[:, 0].astype(int), boxes[:, 5], boxes[:, 1:5]
+
+    def visits(x: float, y: float, region: int, far: np.ndarray) -> list[int]:
+        """The other regions that may hold one of the k nearest rows."""
+        corner = np.maximum(np.abs(boxes[:, 0] - x), np.abs(boxes[:, 1] - x)) ** 2 + np.maximum(np.abs(boxes[:, 2] - y), np.abs(boxes[:, 3] - y)) ** 2
+        order = np.argsort(corner)
+        enough = np.searchsorted(np.cumsum(counts[order]), min(k, rows))
+        limit = corner[order[enough]] * (1 + 1e-9)
+        if len(far) == k:
+            limit = min(limit, far[-1])
+        return [int(n) for n in numbers[_gap(boxes, x, y) <= limit] if n != region]
+
+    columns = "qx double, qy double, found array<struct<d2 double, key long, lbl double>>, more array<int>"
+
+    def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        tree = PlaneTree(rows["px"].to_numpy(float), rows["py"].to_numpy(float), rows["key"].to_numpy())
+        keys, labels, out = rows["key"].to_numpy(), rows["lbl"].to_numpy(float), []
+        for x, y, region, first in zip(queries["qx"], queries["qy"], queries["region"], queries["first"], strict=True):
+            best, far = tree.nearest(x, y, k)
+            found = [{"d2": float(d), "key": int(keys[b]), "lbl": float(labels[b])} for b, d in zip(best, far, strict=True)]
+            out.append((x, y, found, visits(x, y, region, far) if first else []))
+        return pd.DataFrame(out, columns=["qx", "qy", "found", "more"])
+
+    def searched(asked: DataFrame) -> DataFrame:
+        return asked.groupBy("region").cogroup(placed.groupBy("region")).applyInPandas(search, columns)
+
+    asked = regions.locate(queries.select("qx", "qy").distinct(), "qx", "qy").withColumn("first", F.lit(True))
+    home = checkpointed(searched(asked))
+    away = searched(home.select("qx", "qy", F.explode("more").alias("region"), F.lit(False).alias("first")))
+    rank = Window.partitionBy("qx", "qy").orderBy("d2", "key")
+    near = home.unionByName(away).select("qx", "qy", F.inline("found")).withColumn("_rank", F.row_number().over(rank))
+    return near.where(F.col("_rank") <= k).select("qx", "qy", "lbl", "_rank")
 
-    rx = np.zeros((nx, ny), dtype=int)
-    ry = np.zeros((nx, ny), dtype=int)
-    max_r = max(nx, ny)
-    for i in range(nx):
-        for j in range(ny):
-            r = 0
-            while r < max_r and box(max(i - r, 0), min(i + r, nx - 1), max(j - r, 0), min(j + r, ny - 1)) < need:
-                r += 1
-            # Every row in the ring lies within this distance of the node.
-            reach = math.hypot((r + 0.5) * wx, (r + 0.5) * wy)
-            rx[i, j] = nx if wx <= 0 else min(nx, int(math.floor(reach / wx + 0.5)) + 1)
-            ry[i, j] = ny if wy <= 0 else min(ny, int(math.floor(reach / wy + 0.5)) + 1)
-    return rx, ry
 
-
-def knn_grid(
+def knn_classify(
     train: DataFrame,
+    queries: DataFrame,
     x: str,
     y: str,
     label: str,
     key: str,
+    query_key: str,
     ks: Sequence[int],
-    steps: int = 50,
+    region_rows: int = 100_000,
 ) -> DataFrame:
-    """``k, i, j, <x>, <y>, predicted`` for every k and grid node of a ``steps`` x ``steps``
-    grid spanning the training range: the majority label of the k nearest training rows
-    (distance ties broken by smaller ``key``; vote ties to the smaller label)."""
-    spark: SparkSession = train.sparkSession
-    kmax = max(ks)
-    pts = train.select(F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py"), F.col(label).alias("lbl"), F.col(key).alias("key"))
-    rng = pts.agg(F.min("px"), F.max("px"), F.min("py"), F.max("py"), F.count(F.lit(1))).first()
-    if rng[4] == 0:
-        return spark.createDataFrame([], f"k int, i int, j int, {x} double, {y} double, predicted int")
-    xlo, xhi, ylo, yhi = (float(v) for v in rng[:4])
-    xs, ys = grid_axis(xlo, xhi, steps), grid_axis(ylo, yhi, steps)
-    wx = (xhi - xlo) / (steps - 1) if steps > 1 else 0.0
-    wy = (yhi - ylo) / (steps - 1) if steps > 1 else 0.0
-
-    # 1. Cells, keeping at most kmax rows per exact position (ranked by key).
-    per_pos = Window.partitionBy("px", "py").orderBy("key")
-    cells = (
-        pts.withColumn("_r", F.row_number().over(per_pos))
-        .where(F.col("_r") <= kmax)
-        .select("px", "py", "lbl", "key", _cell_index(F.col("px"), xlo, wx, steps).alias("ci"), _cell_index(F.col("py"), ylo, wy, steps).alias("cj"))
-    )
-    cells = checkpointed(cells)
-
-    # 2. Search radius per grid node from the (grid-bounded) cell counts.
-    counts = np.zeros((steps, steps))
-    for r in cells.groupBy("ci", "cj").count().collect():
-        counts[r["ci"], r["cj"]] = r["count"]
-    total = int(counts.sum())
-    rx, ry = _search_radius(counts, kmax, min(kmax, total), wx, wy)
-
-    # 3. Grid nodes joined to the rows of the cells within their radius.
-    nodes = []
-    for i in range(steps):
-        for j in range(steps):
-            nodes.append((i, j, xs[i], ys[j], int(rx[i, j]), int(ry[i, j])))
-    grid = spark.createDataFrame(nodes, "i int, j int, gx double, gy double, rx int, ry int")
-    wanted = grid.select(
-        "i", "j", "gx", "gy",
-        F.explode(F.sequence(F.greatest(F.col("i") - F.col("rx"), F.lit(0)), F.least(F.col("i") + F.col("rx"), F.lit(steps - 1)))).alias("ci"),
-        "ry",
-    ).select(
-        "i", "j", "gx", "gy", "ci",
-        F.explode(F.sequence(F.greatest(F.col("j") - F.col("ry"), F.lit(0)), F.least(F.col("j") + F.col("ry"), F.lit(steps - 1)))).alias("cj"),
-    )
-    cand = wanted.join(cells, ["ci", "cj"]).select(
-        "i", "j", "gx", "gy", "lbl", "key",
-        ((F.col("px") - F.col("gx")) * (F.col("px") - F.col("gx")) + (F.col("py") - F.col("gy")) * (F.col("py") - F.col("gy"))).alias("d2"),
-    )
-    rank = Window.partitionBy("i", "j").orderBy("d2", "key")
-    top = cand.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= kmax)
-    votes = top.groupBy("i", "j", "gx", "gy").agg(
-        *[
-            F.sum(F.when(F.col("_rank") <= k, F.col("lbl").cast("double"))).alias(f"ones_{k}")
-            for k in ks
-        ],
-        *[F.count(F.when(F.col("_rank") <= k, F.lit(1))).alias(f"n_{k}") for k in ks],
+    """``query_key, k, predicted`` for arbitrary 2-D query points: the majority 0/1 label of
+    the k nearest training rows (distance ties by smaller ``key``, vote ties to the smaller
+    label), exact, without forming all pairs. Rows and queries without a coordinate take no part.
+
+    ``region_rows`` is how many training rows one task should hold.
+    """
+    complete = F.col(x).isNotNull() & F.col(y).isNotNull()
+    points = train.where(complete).select(
+        F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py"), F.col(label).alias("lbl"), F.col(key).alias("key")
     )
-    out = None
+    asked = queries.where(complete).select(query_key, F.col(x).cast("double").alias("qx"), F.col(y).cast("double").alias("qy"))
+    near = _nearest_rows(points, asked, max(ks), region_rows)
+    if near is None:
+        return asked.limit(0).select(query_key, F.lit(0).alias("k"), F.lit(0).alias("predicted"))
+    votes = []
     for k in ks:
-        ones, n = F.col(f"ones_{k}"), F.col(f"n_{k}")
-        pred = F.when(ones > n - ones, F.lit(1)).otherwise(F.lit(0))
-        part = votes.select(F.lit(k).cast("int").alias("k"), "i", "j", F.col("gx").alias(x), F.col("gy").alias(y), pred.alias("predicted"))
-        out = part if out is None else out.unionByName(part)
-    return out
+        within = F.when(F.col("_rank") <= k, F.col("lbl"))
+        votes.append(F.struct(F.lit(k).alias("k"), (F.sum(within) * 2 > F.count(within)).cast("int").alias("predicted")))
+    voted = near.groupBy("qx", "qy").agg(F.array(*votes).alias("votes"))
+    return asked.join(voted, ["qx", "qy"]).select(query_key, F.inline("votes"))
 
 
-def knn_classify(
+def knn_grid(
     train: DataFrame,
-    queries: DataFrame,
     x: str,
     y: str,
     label: str,
     key: str,
-    query_key: str,
     ks: Sequence[int],
-    cells: int = 64,
+    steps: int = 50,
 ) -> DataFrame:
-    """``query_key, k, predicted`` for arbitrary 2-D query points: the majority label of
-    the k nearest training rows (distance ties by smaller ``key``, vote ties to the
-    smaller label), exact, without forming all pairs.
-
-    Training rows and queries share a ``cells`` x ``cells`` grid over their joint range.
-    For each cell, the smallest ring of cells holding at least k training rows bounds
-    the k-th distance of any query inside it (a query can sit anywhere in its cell, so
-    the bound adds one cell); only the cells within that bound are joined.
-    """
+    """``k, i, j, <x>, <y>, predicted`` for every k and node of a ``steps`` x ``steps`` grid
+    spanning the training range, classified as by :func:`knn_classify`."""
     spark: SparkSession = train.sparkSession
-    kmax = max(ks)
-    pts = train.select(F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py"), F.col(label).alias("lbl"), F.col(key).alias("key")).where(
-        F.col("px").isNotNull() & F.col("py").isNotNull()
-    )
-    qs = queries.select(F.col(query_key).alias("qkey"), F.col(x).cast("double").alias("qx"), F.col(y).cast("double").alias("qy")).where(
-        F.col("qx").isNotNull() & F.col("qy").isNotNull()
-    )
-    r1 = pts.agg(F.min("px"), F.max("px"), F.min("py"), F.max("py"), F.count(F.lit(1))).first()
-    r2 = qs.agg(F.min("qx"), F.max("qx"), F.min("qy"), F.max("qy")).first()
-    if not r1[4] or r2[0] is None:
-        return spark.createDataFrame([], "qkey bigint, k int, predicted int").withColumnRenamed("qkey", query_key)
-    xlo, xhi = min(r1[0], r2[0]), max(r1[1], r2[1])
-    ylo, yhi = min(r1[2], r2[2]), max(r1[3], r2[3])
-    wx = (xhi - xlo) / cells if xhi > xlo else 0.0
-    wy = (yhi - ylo) / cells if yhi > ylo else 0.0
-
-    def cell(v, lo, w):
-        if w <= 0:
-            return F.lit(0)
-        return F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(0)), F.lit(cells - 1))
-
-    per_pos = Window.partitionBy("px", "py").orderBy("key")
-    grid_rows = checkpointed(
-        pts.withColumn("_r", F.row_number().over(per_pos))
-        .where(F.col("_r") <= kmax)
-        .select("px", "py", "lbl", "key", cell(F.col("px"), xlo, wx).alias("ci"), cell(F.col("py"), ylo, wy).alias("cj"))
-    )
-    counts = np.zeros((cells, cells))
-    for r in grid_rows.groupBy("ci", "cj").count().collect():
-        counts[r["ci"], r["cj"]] = r["count"]
-    need = min(kmax, int(counts.sum()))
-    prefix = np.zeros((cells + 1, cells + 1))
-    prefix[1:, 1:] = np.cumsum(np.cumsum(counts, axis=0), axis=1)
-
-    def box(i0, i1, j0, j1):
-        return prefix[i1 + 1, j1 + 1] - prefix[i0, j1 + 1] - prefix[i1 + 1, j0] + prefix[i0, j0]
-
-    reach_rows = []
-    for i in range(cells):
-        for j in range(cells):
-            r = 0
-            while r < cells and box(max(i - r, 0), min(i + r, cells - 1), max(j - r, 0), min(j + r, cells - 1)) < need:
-                r += 1
-            reach = math.hypot((r + 1) * wx, (r + 1) * wy)
-            ax = cells if wx <= 0 else min(cells, int(math.floor(reach / wx)) + 1)
-            ay = cells if wy <= 0 else min(cells, int(math.floor(reach / wy)) + 1)
-            reach_rows.append((i, j, ax, ay))
-    # One row per cell: bounded by the grid, not by the data.
-    reach_df = spark.createDataFrame(reach_rows, "qi int, qj int, ax int, ay int")
-    located = qs.select("qkey", "qx", "qy", cell(F.col("qx"), xlo, wx).alias("qi"), cell(F.col("qy"), ylo, wy).alias("qj"))
-    wanted = (
-        located.join(F.broadcast(reach_df), ["qi", "qj"])
-        .select("qkey", "qx", "qy", "qj", "ay",
-                F.explode(F.sequence(F.greatest(F.col("qi") - F.col("ax"), F.lit(0)), F.least(F.col("qi") + F.col("ax"), F.lit(cells - 1)))).alias("ci"))
-        .select("qkey", "qx", "qy", "ci",
-                F.explode(F.sequence(F.greatest(F.col("qj") - F.col("ay"), F.lit(0)), F.least(F.col("qj") + F.col("ay"), F.lit(cells - 1)))).alias("cj"))
-    )
-    cand = wanted.join(grid_rows, ["ci", "cj"]).select(
-        "qkey", "lbl", "key",
-        ((F.col("px") - F.col("qx")) * (F.col("px") - F.col("qx")) + (F.col("py") - F.col("qy")) * (F.col("py") - F.col("qy"))).alias("d2"),
-    )
-    rank = Window.partitionBy("qkey").orderBy("d2", "key")
-    top = cand.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= kmax)
-    votes = top.groupBy("qkey").agg(
-        *[F.sum(F.when(F.col("_rank") <= k, F.col("lbl").cast("double"))).alias(f"ones_{k}") for k in ks],
-        *[F.count(F.when(F.col("_rank") <= k, F.lit(1))).alias(f"n_{k}") for k in ks],
-    )
-    out = None
-    for k in ks:
-        ones, n = F.col(f"ones_{k}"), F.col(f"n_{k}")
-        part = votes.select(
-            F.col("qkey").alias(query_key), F.lit(k).cast("int").alias("k"),
-            F.when(ones > n - ones, F.lit(1)).otherwise(F.lit(0)).alias("predicted"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    edges = train.where(F.col(x).isNotNull() & F.col(y).isNotNull()).agg(F.min(x), F.max(x), F.min(y), F.max(y)).first()
+    schema = f"node int, i int, j int, {x} double, {y} double"
+    if edges[0] is None:
+        nodes = spark.createDataFrame([], schema)
+        return nodes.select(F.col("node").alias("k"), "i", "j", x, y, F.col("node").alias("predicted"))
+    xs, ys = grid_axis(float(edges[0]), float(edges[1]), steps), grid_axis(float(edges[2]), float(edges[3]), steps)
+    nodes = spark.createDataFrame([(i * steps + j, i, j, xs[i], ys[j]) for i in range(steps) for j in range(steps)], schema)
+    return nodes.join(knn_classify(train, nodes, x, y, label, key, "node", ks), "node").select("k", "i", "j", x, y, "predicted")

@@ -286,6 +286,38 @@ def test_kmeans_trace_ends_below_threshold(spark, data_root):
     assert trace[-1]["shift"] < 20 and all(r["shift"] >= 20 for r in trace[:-1])
 
 
+def _clustered(n, seed):
+    """Half of the points in a tiny spot, a tenth spread wide, the rest on a line."""
+    rng = np.random.default_rng(seed)
+    spot = rng.normal(5, 1e-4, (n // 2, 2))
+    wide = rng.uniform(-100, 100, (n // 10, 2))
+    line = np.column_stack([rng.uniform(0, 50, n - len(spot) - len(wide)), np.zeros(n - len(spot) - len(wide))])
+    return np.concatenate([spot, wide, line])
+
+
+def test_candidates_stay_bounded_when_rows_grow():
+    compared = []
+    for n in (2_000, 20_000, 200_000):
+        points = _clustered(n, 1)
+        tree = knn.PlaneTree(points[:, 0], points[:, 1], np.arange(n))
+        for x, y in _clustered(200, 2):
+            tree.nearest(x, y, 9)
+        compared.append(tree.compared / 200)
+    assert max(compared) < 300 and compared[2] < 1.5 * compared[0] + 50
+
+
+def test_knn_on_uneven_rows_matches_brute_force(spark):
+    points = np.round(_clustered(3000, 3), 5)
+    train = spark.createDataFrame([(i, float(x), float(y), i % 2) for i, (x, y) in enumerate(points)], "id long, a double, b double, lab int")
+    asked = np.concatenate([np.round(_clustered(150, 4), 5), [[1e4, -1e4]], points[:20], points[:1], points[:1]])
+    queries = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(asked)] + [(-1, None, 1.0)], "q long, a double, b double")
+    got = {(r.q, r.k): r.predicted for r in knn.knn_classify(train, queries, "a", "b", "lab", "id", "q", [1, 5], region_rows=40).collect()}
+    assert len(got) == 2 * len(asked)
+    for q, (x, y) in enumerate(asked):
+        order = np.lexsort((np.arange(3000), (points[:, 0] - x) ** 2 + (points[:, 1] - y) ** 2))
+        assert [got[q, k] for k in (1, 5)] == [int(2 * (order[:k] % 2).sum() > k) for k in (1, 5)]
+
+
 def test_knn_classify_matches_brute_force(spark, data_root):
     from fathom.operators import sampling
 
@@ -293,7 +325,7 @@ def test_knn_classify_matches_brute_force(spark, data_root):
     rows = sampling.split_random(admissions.model_rows(spark, sf), ["applicant_id"], 0.3, 7)
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
     got = {(r["applicant_id"], r["k"]): r["predicted"] for r in knn.knn_classify(
-        train, test, "exam_one", "exam_two", "is_admitted", "applicant_id", "applicant_id", [1, 3, 9], cells=16
+        train, test, "exam_one", "exam_two", "is_admitted", "applicant_id", "applicant_id", [1, 3, 9], region_rows=20
     ).collect()}
     tr = train.select("applicant_id", "exam_one", "exam_two", "is_admitted").collect()
     ids = np.array([r[0] for r in tr])
