@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fathom.sources.storage import new_run_dir, write_table
+
 
 def impute_mean(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
     """Fill NULLs of each column with its mean over ``fit_on`` (default: ``df``)."""
@@ -27,12 +29,16 @@ def impute_mean(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = N
 
 def impute_group_mean(df: DataFrame, col: str, by: Sequence[str], fit_on: DataFrame | None = None, name: str | None = None) -> DataFrame:
     """Fill NULLs of ``col`` with the mean of its group; a NULL key or an all-NULL group
-    stays NULL. The result goes to ``name`` (default: ``col`` itself)."""
+    stays NULL. The result goes to ``name`` (default: ``col`` itself).
+
+    The means are stored first. Spark then knows how large they are: few groups are broadcast and the rows stay
+    where they are, many are joined by a shuffle."""
     source = fit_on if fit_on is not None else df
     keyed = source
     for b in by:
         keyed = keyed.where(F.col(b).isNotNull())
     means = keyed.groupBy(*by).agg(F.avg(col).alias("_group_mean"))
+    means = write_table(means, new_run_dir(df.sparkSession, "group_means"))
     out = df.join(means, list(by), "left")
     return out.withColumn(name or col, F.coalesce(F.col(col), F.col("_group_mean"))).drop("_group_mean")
 

@@ -130,11 +130,12 @@ def density_curve(df: DataFrame, col: str, points: int = 200, bandwidth: float |
     """``step, <col>, density``: Gaussian kernel density on an even grid from min to max.
 
     The bandwidth defaults to Scott's rule, s * n^(-1/5). Repeated values are collapsed
-    first; one aggregate then sums the weighted kernels of all grid points. If all
-    values are equal there is no bandwidth and the density is NULL.
+    first. Groups of distinct values then sum their weighted kernels for every grid point, so
+    that only one row per group and grid point is added up. If all values are equal there
+    is no bandwidth and the density is NULL.
     """
     x = F.col(col).cast("double")
-    vals = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("w"))
+    vals = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).cast("double").alias("w"))
     stats = df.where(x.isNotNull()).agg(
         F.count(F.lit(1)).alias("_n"), F.stddev_samp(x).alias("_s"), F.min(x).alias("_lo"), F.max(x).alias("_hi")
     )
@@ -144,18 +145,22 @@ def density_curve(df: DataFrame, col: str, points: int = 200, bandwidth: float |
     def grid_value(step: Column) -> Column:
         return F.when(step == F.lit(points - 1), F.col("_hi")).otherwise(F.col("_lo") + step.cast("double") * step_width)
 
-    measured = vals.crossJoin(F.broadcast(stats.withColumn("_h", h)))
-    kernels = []
-    for step in range(points):
-        u = F.try_divide(grid_value(F.lit(step)) - F.col("v"), F.col("_h"))
-        kernels.append(F.sum(F.col("w").cast("double") * F.exp(-(u * u) / F.lit(2.0))))
-    sums = measured.agg(F.array(*kernels).alias("_sums"))
+    # Ids are consecutive within a partition, so a group holds at most 1024 values.
+    grouped = vals.groupBy(F.shiftright(F.monotonically_increasing_id(), 10).alias("_group")).agg(F.collect_list(F.struct("v", "w")).alias("_values"))
+
+    def kernels(at: Column) -> Column:
+        def add(total: Column, value: Column) -> Column:
+            u = F.try_divide(at - value["v"], F.col("_h"))
+            return total + value["w"] * F.exp(-(u * u) / F.lit(2.0))
+
+        return F.aggregate("_values", F.lit(0.0), add)
+
+    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)), grid_value)
+    parts = grouped.crossJoin(F.broadcast(stats.withColumn("_h", h).withColumn("_grid", grid)))
+    sums = parts.select(F.posexplode(F.transform("_grid", kernels)).alias("step", "_part")).groupBy("step").agg(F.sum("_part").alias("_sum"))
     height = F.try_divide(F.col("_sum"), F.col("_n").cast("double") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
-    return (
-        stats.withColumn("_h", h).where(F.col("_n") > 0).crossJoin(F.broadcast(sums))
-        .select("*", F.posexplode("_sums").alias("step", "_sum"))
-        .select("step", grid_value(F.col("step")).alias(col), height.alias("density"))
-    )
+    measured = sums.crossJoin(F.broadcast(stats.withColumn("_h", h)))
+    return measured.select("step", grid_value(F.col("step")).alias(col), height.alias("density"))
 
 
 def compare_columns(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from fathom.operators import numbering
 from fathom.plans import admissions, articles, crime, houses, linkage, observations, passengers, postings, tallies
+from fathom.sources.storage import write_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -30,12 +32,27 @@ def test_no_python_in_plan(spark, data_root, job):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-def test_threshold_filter_reaches_scan(spark, data_root):
-    plan = _plan(houses.most_expensive_sales(spark, os.path.join(data_root, "sf0.01")))
-    assert "GreaterThanOrEqual(price,2000000.0)" in plan
+def test_threshold_filter_reaches_scan(spark, data_root, monkeypatch):
+    """The rows are stored before they are numbered, so the filter must be in the plan of what is stored."""
+    stored = []
 
+    def store(df, path):
+        stored.append(_plan(df))
+        return write_table(df, path)
 
-def test_scan_reads_only_needed_columns(spark, data_root):
-    plan = _plan(passengers.oldest_passengers(spark, os.path.join(data_root, "sf0.01")))
-    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+    monkeypatch.setattr(numbering, "write_table", store)
+    houses.most_expensive_sales(spark, os.path.join(data_root, "sf0.01"))
+    assert len(stored) == 1 and "GreaterThanOrEqual(price,2000000.0)" in stored[0]
+
+
+def test_scan_reads_only_needed_columns(spark, data_root, monkeypatch):
+    stored = []
+
+    def store(df, path):
+        stored.append(_plan(df))
+        return write_table(df, path)
+
+    monkeypatch.setattr(numbering, "write_table", store)
+    passengers.oldest_passengers(spark, os.path.join(data_root, "sf0.01"))
+    scan = next(line for line in stored[0].splitlines() if "FileScan parquet" in line)
     assert "fare" not in scan and "ticket" not in scan and "cabin" not in scan
