@@ -159,6 +159,31 @@ def survival_engineered_model(spark: SparkSession, data_dir: str, c: float = 1.0
         split.unpersist()
 
 
+CLASS_FEATURES = ["class_1", "class_2", "class_3", *ENGINEERED_FEATURES[1:]]
+
+
+def predict_survival(spark: SparkSession, data_dir: str, c: float = 1.0, seed: int = SPLIT_SEED) -> DataFrame:
+    """Survival of every unlabelled passenger, learned from all labelled ones: ``passenger_id, probability, predicted``.
+
+    Each passenger class has an indicator of its own. The run's folder gets the coefficients and the accuracy on a
+    stratified split with a quarter held out. If the labels are all alike, there is nothing to learn and probability
+    and predicted are NULL.
+    """
+    folder = new_run_dir(spark, "predict_survival")
+    classes = {f"class_{n}": features.indicator(F.col("pclass") == n) for n in (1, 2, 3)}
+    people = write_table(passenger_feature_frame(passengers(spark, data_dir)).withColumns(classes), f"{folder}/features")
+    known, unknown = people.where("survived IS NOT NULL"), people.where("survived IS NULL")
+    if known.select("survived").distinct().count() < 2:
+        return unknown.selectExpr("passenger_id", "CAST(NULL AS DOUBLE) AS probability", "CAST(NULL AS INT) AS predicted")
+    split = write_table(sampling.split_stratified(known, "survived", ["passenger_id"], TEST_FRACTION, seed), f"{folder}/split")
+    trial = classification.fit_logistic(split.where("split = 'train'"), CLASS_FEATURES, "survived", c)
+    write_table(_accuracy_by_part(split, trial), f"{folder}/accuracy")
+    model = classification.fit_logistic(known, CLASS_FEATURES, "survived", c)
+    terms = [("intercept", model.intercept), *zip(CLASS_FEATURES, model.coefficients, strict=True)]
+    write_table(spark.createDataFrame(terms, "feature string, coefficient double"), f"{folder}/coefficients")
+    return unknown.select("passenger_id", model.probability().alias("probability"), model.predicted().cast("int").alias("predicted"))
+
+
 def survival_coefficients(spark: SparkSession, data_dir: str, c: float = 1.0, seed: int = SPLIT_SEED) -> DataFrame:
     """Signed coefficient of each engineered feature, plus the intercept."""
     split = _engineered_split(spark, data_dir, seed)

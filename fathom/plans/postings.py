@@ -234,6 +234,20 @@ def cluster_report(compact: DataFrame, centres: list[tuple[int, int]], integer_s
     )
 
 
+def kmeans_cluster_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cluster of the fixed-seed k-means, the distinct best scores of its points and their range."""
+    compact = compact_question_points(vectorize_questions(spark, data_dir))
+    try:
+        centres = cluster.kmeans_compact(compact, initial_centres(), KMEANS_ETA, KMEANS_MAX_ITER).centres
+        assigned = cluster.assign_clusters(compact, centres)
+        rows = assigned.groupBy("centre_index").agg(
+            F.count_distinct("y").alias("distinct_scores"), (F.max("y") - F.min("y")).alias("score_range")
+        ).collect()  # at most one row per centre
+    finally:
+        compact.unpersist()
+    return spark.createDataFrame(rows, "centre_index int, distinct_scores bigint, score_range bigint")
+
+
 def kmeans_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convergence trace of the fixed-seed k-means: per step, the summed squared shift of
     the centres and the number of non-empty clusters after the step."""
@@ -417,6 +431,24 @@ def top_scored_questions(spark: SparkSession, data_dir: str, threshold: int = 10
     return relational.rank_extremes(q, "score", threshold, key=["id"]).select("position", "id", "tags", "score")
 
 
+def accepted_answer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, how many questions accept an answer that no other answer outscores.
+
+    Only questions that accept one of their own answers count. Questions and answers meet by the accepted
+    answer's id, and the best scores are folded per question, so a question with very many answers is one key.
+    """
+    valid = valid_distinct_postings(spark, data_dir)
+    asked = src.questions(valid).select(
+        F.col("id").alias("question_id"), "accepted_answer", _lang_name(threads.language_index("tags", LANGUAGES)).alias("lang")
+    ).where("lang IS NOT NULL AND accepted_answer IS NOT NULL")
+    answers = src.answers(valid).select(F.col("id").alias("accepted_answer"), F.col("parent_id").alias("question_id"), "score")
+    accepted = asked.join(answers, ["accepted_answer", "question_id"])
+    best = answers.groupBy("question_id").agg(F.max("score").alias("best"))
+    top = F.count_if(F.col("score") == F.col("best"))
+    counts = accepted.join(best, "question_id").groupBy("lang").agg(F.count(F.lit(1)).alias("questions"), top.alias("top_accepted"))
+    return counts.withColumn("share", F.col("top_accepted") / F.col("questions"))
+
+
 def answer_delay_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language: answered questions and the median-of-halves quartiles of the hours
     from each question to its first answer (negative when an answer predates its
@@ -653,6 +685,16 @@ SELECT CAST(row_number() OVER (ORDER BY score DESC, id) AS BIGINT) AS position,
 FROM q WHERE score >= 100
 """
 
+ACCEPTED_ANSWER_RANK_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM postings),
+q AS (SELECT id, accepted_answer, tags AS lang FROM p
+      WHERE posting_type = 1 AND parent_id IS NULL AND tags IN ({", ".join(f"'{v}'" for v in LANGUAGES)})),
+a AS (SELECT id, parent_id, score, max(score) OVER (PARTITION BY parent_id) AS best FROM p WHERE posting_type = 2 AND parent_id IS NOT NULL)
+SELECT lang, count(*) AS questions, count(*) FILTER (WHERE score = best) AS top_accepted,
+       count(*) FILTER (WHERE score = best) / count(*) AS share
+FROM q JOIN a ON a.id = q.accepted_answer AND a.parent_id = q.id GROUP BY lang
+"""
+
 ANSWER_DELAY_BY_LANGUAGE_SQL = _BASE_SQL + """,
 t AS (SELECT lq.lang, (epoch_us(min(a.posted_at)) - epoch_us(any_value(lq.posted_at))) / 3600000000.0 AS hours
       FROM lq JOIN a ON a.parent_id = lq.id GROUP BY lq.id, lq.lang),

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from fathom.operators import regression
-from fathom.plans import articles, houses, linkage, passengers, postings
+from fathom.plans import admissions, articles, crime, houses, linkage, observations, passengers, postings, tallies
 from fathom.plans.languages import LANGUAGES
 
 
@@ -191,3 +191,122 @@ def test_cluster_report_integer_share(spark):
     whole = postings.cluster_report(compact, [(0, 0)], integer_share=True).first()
     assert real["lang_percent"] == pytest.approx(200 / 3) and whole["lang_percent"] == 66.0
     assert real["median_score"] == 5 and real["cluster_size"] == 3
+
+
+def test_cluster_spread_matches_brute_force(spark, sf):
+    points = postings.vectorize_questions(spark, sf).collect()
+    final = {r.centre_index: (r.x, r.y) for r in postings.kmeans_fixed_seeds(spark, sf).collect()}
+    scores = defaultdict(set)
+    for r in points:
+        scores[_nearest((r.x, r.y), [final[i] for i in range(len(final))])].add(r.y)
+    got = {r.centre_index: (r.distinct_scores, r.score_range) for r in postings.kmeans_cluster_spread(spark, sf).collect()}
+    assert got == {c: (len(ys), max(ys) - min(ys)) for c, ys in scores.items()}
+
+
+def _phi(z):
+    return 0.5 * math.erfc(-z / math.sqrt(2))
+
+
+def test_tally_probabilities_match_the_normal_distribution(spark, sf):
+    values = defaultdict(list)
+    for r in tallies.tallies(spark, sf).collect():
+        values[r.series].append(r.value)
+    ranges = {r.series: r for r in tallies.tally_range_probability(spark, sf).collect()}
+    sums = {r.series: r for r in tallies.tally_sum_limit_probability(spark, sf).collect()}
+    assert ranges.keys() == sums.keys() == values.keys()
+    for series, own in values.items():
+        mu, sigma = np.mean(own), np.std(own)
+        r, s = ranges[series], sums[series]
+        assert (r.mu, r.sigma, s.mu, s.sigma) == pytest.approx((mu, sigma, mu, sigma))
+        if sigma:
+            low, high = _phi((20 - mu) / sigma), _phi((60 - mu) / sigma)
+            assert (r.below, r.above, r.between) == pytest.approx((low, 1 - high, high - low), abs=1e-12)
+            assert s.prob == pytest.approx(_phi((3000 - 100 * mu) / (sigma * 10)), abs=1e-12)
+        else:
+            assert (r.below, r.above, s.prob) == (mu < 20, mu > 60, 100 * mu < 3000)
+
+
+def test_descent_accuracy_and_boundary(spark, sf):
+    theta = list(admissions.admission_logistic_gd(spark, sf).orderBy("iteration").collect()[-1])[1:4]
+    rows = [(r.exam_one, r.exam_two, r.is_admitted) for r in admissions.model_rows(spark, sf).collect()]
+    right = [(theta[0] + theta[1] * a + theta[2] * b >= 0) == bool(y) for a, b, y in rows]
+    assert tuple(admissions.admission_accuracy(spark, sf).first()) == (len(rows), pytest.approx(np.mean(right)))
+    edges = [v for a, b, _ in rows for v in (a, b)]
+    line = admissions.admission_decision_boundary(spark, sf).orderBy("step").collect()
+    x = np.linspace(min(edges), max(edges), 50)
+    assert [r.step for r in line] == list(range(50))
+    assert [r.exam_one for r in line] == pytest.approx(list(x))
+    assert [r.exam_two for r in line] == pytest.approx(list(-(theta[0] + theta[1] * x) / theta[2]))
+
+
+def test_learning_rate_curves_match_numpy(spark, sf):
+    """Descent row by row. How long rounding lets the last costs differ may change by a few steps."""
+    raw = np.array([(r.population, r.violent_crimes) for r in crime.fitted_rows(spark, sf).collect()])
+    x, y = (raw[:, 0] - raw[:, 0].mean()) / raw[:, 0].std(ddof=1), raw[:, 1]
+    found = defaultdict(list)
+    for r in crime.crime_learning_rates(spark, sf).orderBy("alpha", "iteration").collect():
+        found[r.alpha].append(r.cost)
+    assert found.keys() == {0.01, 0.1, 1.0} and len(found[0.01]) == len(found[0.1]) == 100 and 3 <= len(found[1.0]) < 20
+    for alpha, costs in found.items():
+        a = b = 0.0
+        for cost in costs:
+            error = a + b * x - y
+            a, b = a - alpha * error.mean(), b - alpha * (error * x).mean()
+            assert cost == pytest.approx(((a + b * x - y) ** 2).mean() / 2, rel=1e-9)
+
+
+def test_predicted_lines_match_numpy(spark, sf):
+    rows = observations.sample_lines_ingest(spark, sf).collect()
+    known = [r for r in rows if r.label is not None]
+    x = np.array([[1, *r.features] for r in known])
+    weights = np.linalg.lstsq(x, np.array([r.label for r in known]), rcond=None)[0]
+    got = {r.line_no: r for r in observations.sample_lines_predict(spark, sf).collect()}
+    asked = {r.line_no: r.features for r in rows if r.label is None}
+    assert got.keys() == asked.keys()
+    for line, values in asked.items():
+        assert [got[line].f1, got[line].f2, got[line].f3] == values
+        assert got[line].predicted == pytest.approx(weights @ [1, *values], rel=1e-8)
+
+
+def _fitted(x, y, c=1.0):
+    """Newton's method on 0.5 |w|^2 + c * log loss, the intercept free."""
+    x = np.column_stack([np.ones(len(x)), x])
+    w, penalty = np.zeros(x.shape[1]), np.diag([0.0] + [1.0] * (x.shape[1] - 1))
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-x @ w))
+        w -= np.linalg.lstsq(c * x.T @ (x * (p * (1 - p))[:, None]) + penalty, c * x.T @ (p - y) + penalty @ w, rcond=None)[0]
+    return w
+
+
+def test_survival_predictions_match_numpy(spark, sf, tmp_path, monkeypatch):
+    monkeypatch.setattr(passengers, "new_run_dir", lambda spark, job: f"{tmp_path}/{job}")
+    got = {r.passenger_id: (r.probability, r.predicted) for r in passengers.predict_survival(spark, sf).collect()}
+    people = spark.read.parquet(f"{tmp_path}/predict_survival/features").toPandas()
+    assert (people[["class_1", "class_2", "class_3"]].sum(axis=1) == 1).all()
+    known, unknown = people[people.survived.notna()], people[people.survived.isna()]
+    names = passengers.CLASS_FEATURES
+    w = _fitted(known[names].to_numpy(float), known.survived.to_numpy(float))
+    p = 1 / (1 + np.exp(-(w[0] + unknown[names].to_numpy(float) @ w[1:])))
+    assert got.keys() == set(unknown.passenger_id)
+    for i, chance in zip(unknown.passenger_id, p, strict=True):
+        assert got[i] == (pytest.approx(chance, abs=1e-8), int(chance >= 0.5))
+    assert spark.read.parquet(f"{tmp_path}/predict_survival/accuracy").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/predict_survival/coefficients").count() == 1 + len(names)
+
+
+def test_feature_sets_and_baseline_match_numpy(spark, sf):
+    """Accuracy of each model, fitted row by row on the same split."""
+    rows = passengers._baseline_frame(spark, sf)
+    split = passengers.sampling.split_stratified(rows, "survived", ["passenger_id"], 0.25, passengers.SPLIT_SEED).toPandas()
+    train = split[split.split == "train"]
+    want = {}
+    for name, columns in (("numeric", passengers.NUMERIC_SET), ("sex", passengers.SEX_SET)):
+        w = _fitted(train[columns].to_numpy(float), train.survived.to_numpy(float))
+        right = (w[0] + split[columns].to_numpy(float) @ w[1:] >= 0) == (split.survived == 1)
+        want |= {(name, part): (int(n), a) for part, n, a in right.groupby(split.split).agg(["count", "mean"]).itertuples()}
+    compared = {(r.feature_set, r.part): (r.rows, r.accuracy) for r in passengers.compare_feature_sets(spark, sf).collect()}
+    assert len(compared) == 8
+    for key, (n, accuracy) in want.items():
+        assert compared[key] == (n, pytest.approx(accuracy))
+    baseline = {("sex", r.part): (r.rows, pytest.approx(r.accuracy)) for r in passengers.survival_baseline_model(spark, sf).collect()}
+    assert baseline == {key: value for key, value in want.items() if key[0] == "sex"}
