@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fathom.functions.columns import uniform_hash
 from fathom.sources.tables import table_path
 
 UNKNOWN = "und"
@@ -117,7 +118,8 @@ class ContextModel:
 def learn_languages(documents: DataFrame, texts: int = 500, least: int = 2) -> ContextModel:
     """Count the byte contexts of up to ``texts`` whole texts of each ``lang``, drawn by a hash of the text.
 
-    Rows with a NULL text or lang add nothing. Strings of bytes seen fewer than ``least`` times are left out. What
+    Each language's share of texts is set so that about twice as many pass, wherever they lie, and copies count once;
+    the first ones by hash are taken. Rows with a NULL text or lang add nothing. Strings of bytes seen fewer than ``least`` times are left out. What
     reaches the driver is the model, whose size is bounded by that of the drawn texts.
     """
 
@@ -130,8 +132,11 @@ def learn_languages(documents: DataFrame, texts: int = 500, least: int = 2) -> C
                     yield pd.DataFrame({"lang": lang, "span": found.astype(np.int64), "n": n})
 
     labelled = documents.select("lang", "text").where(F.col("lang").isNotNull() & (F.col("text") != ""))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    drawn = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts).select("lang", "text")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("size"))  # one row per language
+    place = uniform_hash(0, "text")
+    near = labelled.join(F.broadcast(sizes), "lang").where(place * F.col("size") <= 2 * texts).select("lang", "text").distinct()
+    order = Window.partitionBy("lang").orderBy(place, "text")
+    drawn = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts).select("lang", "text")
     counted = drawn.mapInPandas(count, "lang string, span long, n long").groupBy("lang", "span").agg(F.sum("n").alias("n"))
     return ContextModel(counted.where(F.col("n") >= least).toPandas())
 
