@@ -82,22 +82,23 @@ def mix_sources(df: DataFrame, weights: DataFrame, source: str, size: str, key:
     Each source's rows, in a repeatable random order, are cut into blocks of ``block_size`` units of
     ``size``. Slots follow :func:`pfair_schedule`. All rows are kept: when a source runs
     out, its slots stay empty and the others keep their order. A row longer than a block starts in
-    its first one. NULL sources form a source; NULL or 0 sizes count as 0. A source that ``weights`` doesn't
+    its first one. Columns of ``df`` named like the new ones are replaced. NULL sources form a source; NULL or 0 sizes count as 0. A source that ``weights`` doesn't
     name, or not with a weight over 0, is an error.
     """
     laid = running_total(df, source, [F.xxhash64(F.lit(seed), key), key], size, "__before")
-    laid = laid.withColumn("block", F.floor(F.col("__before") / block_size))
-    blocks = laid.groupBy(F.col(source).alias("__source")).agg((F.max("block") + 1).alias("blocks"))
+    laid = laid.withColumn("__at", F.floor(F.col("__before") / block_size))
+    blocks = laid.groupBy(F.col(source).alias("__source")).agg((F.max("__at") + 1).alias("blocks"))
     named = blocks.join(weights, F.col("__source").eqNullSafe(F.col("source")), "left")
     missing = F.raise_error(F.concat(F.lit("no weight over 0 for source "), F.coalesce(F.col("__source").cast("string"), F.lit("NULL"))))
     weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(missing.cast("double"))
     schedule = pfair_schedule(named.select(F.col("__source").alias("source"), weight.alias("weight"), "blocks"))
     slots = schedule.select(F.col("source").alias("__source"), F.col("block").alias("__block"), "release", "deadline", "slot")
-    mine = [F.col(f"`{c}`").alias(f"__own{n}") for n, c in enumerate(df.columns)]
-    found = laid.select(*mine, F.col(source).alias("__of"), "block").join(
+    kept = [c for c in df.columns if c.lower() not in ("block", "release", "deadline", "slot")]
+    mine = [F.col(f"`{c}`").alias(f"__own{n}") for n, c in enumerate(kept)]
+    found = laid.select(*mine, F.col(source).alias("__of"), F.col("__at").alias("block")).join(
         slots, F.col("__of").eqNullSafe(F.col("__source")) & (F.col("block") == F.col("__block"))
     )
-    return found.select(*[F.col(f"__own{n}").alias(c) for n, c in enumerate(df.columns)], "block", "release", "deadline", "slot")
+    return found.select(*[F.col(f"__own{n}").alias(c) for n, c in enumerate(kept)], "block", "release", "deadline", "slot")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

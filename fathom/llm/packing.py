@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm.tokenizing import word_encoder
+from fathom.llm.tokenizing import given_id, plain_id, word_encoder
 from fathom.sources.tables import table_path
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
@@ -81,7 +81,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, size: int
     ``documents`` needs doc_id and text; other columns are ignored. Returns one row per piece of
     a document: its place in the document, its sequence and place there, and its tokens
     (little-endian unsigned 32-bit ids). NULL and empty texts are the end id alone; repeated rows
-    are packed each on its own; an empty table gives no rows. Each partition packs its rows in one
+    are packed each on its own, and a NULL doc_id stays NULL; an empty table gives no rows. Each partition packs its rows in one
     pass with ``windows`` open sequences, so memory doesn't grow with the partition.
     """
 
@@ -105,7 +105,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, size: int
         if packer.done:
             yield rows()
 
-    return documents.select("doc_id", "text").mapInPandas(pack, PIECES)
+    packed = documents.select(plain_id(), "text").mapInPandas(pack, PIECES)
+    return packed.select(given_id(), *packed.columns[1:])
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

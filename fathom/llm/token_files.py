@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathom.llm.tokenizing import word_encoder
+from fathom.llm.tokenizing import given_id, plain_id, word_encoder
 from fathom.sources.storage import new_run_dir
 from fathom.sources.tables import table_path
 
@@ -101,7 +101,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     """Encode every whole text and write the ids, each document closed by ``end_id``, below ``folder``.
 
     ``documents`` needs doc_id and text; other columns are ignored. NULL and empty texts have the
-    end id alone. Documents are range-partitioned by id, so files follow one another in id order,
+    end id alone. Documents without an id come first; repeated ids follow one another. Documents are range-partitioned by id, so files follow one another in id order,
     and Spark's own committer writes them: a lost task leaves nothing behind. An empty table
     writes no token file.
     """
@@ -122,7 +122,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         if ids:
             yield pd.DataFrame({"content": [pack(ids, tokens)]})
 
-    ordered = documents.select("doc_id", "text").repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
+    ordered = documents.select(plain_id(), "text").repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
     files = ordered.mapInPandas(encode, "content binary")
     # The text writer passes bytes through unchanged and ends each row, here each file, with a line feed.
     files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).option("lineSep", "\n").text(folder)
@@ -137,24 +137,25 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         """A big-endian field of the head."""
         return F.conv(F.hex(F.substring("content", first, size)), 16, -10).cast("long")
 
-    heads = files.select(number(5, 8).alias("first_doc"), number(13, 8).alias("n"))
-    starts = heads.select("first_doc", (F.sum("n").over(Window.orderBy("first_doc")) - F.col("n")).alias("file_start"))
+    heads = files.select("path", number(5, 8).alias("first_doc"), number(13, 8).alias("n"))
+    # One id may fill several files; those of a task are named in order.
+    starts = heads.select("path", (F.sum("n").over(Window.orderBy("first_doc", "path")) - F.col("n")).alias("file_start"))
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content in batch["content"]:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
                 file = TokenFile(content)
                 tokens, ends = file.tokens(), np.cumsum(file.lengths)
                 for some in range(0, len(ends), 1000):
                     end, size = ends[some : some + 1000], file.lengths[some : some + 1000]
                     yield pd.DataFrame({
-                        "first_doc": file.doc_ids[0], "doc_id": file.doc_ids[some : some + 1000], "place": end - size, "n_tokens": size,
+                        "path": path, "doc_id": file.doc_ids[some : some + 1000], "place": end - size, "n_tokens": size,
                         "tokens": [tokens[e - n : e].tobytes() for e, n in zip(end, size, strict=True)],
                     })
 
-    documents = files.select("content").mapInPandas(decode, "first_doc long, doc_id long, place long, n_tokens long, tokens binary")
-    return documents.join(F.broadcast(starts), "first_doc").select(  # one small row per file
-        "doc_id", (F.col("file_start") + F.col("place")).alias("start"), "n_tokens", "tokens"
+    documents = files.select("path", "content").mapInPandas(decode, "path string, doc_id long, place long, n_tokens long, tokens binary")
+    return documents.join(starts, "path").select(
+        given_id(), (F.col("file_start") + F.col("place")).alias("start"), "n_tokens", "tokens"
     )
 
 

@@ -14,6 +14,8 @@ from array import array
 from unicodedata import normalize
 
 import regex
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: The byte-level alphabet: bytes that don't print have stand-ins from code point 256 on.
@@ -33,6 +35,18 @@ _RARE_SPACE = re.compile(r"[^\S \t-\r]")
 #: A space that is not followed by a word: such texts are cut by a pattern instead of at each space.
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
 _BEFORE_WORD = re.compile(r"(?= \S)")
+#: Stands for a missing id where ids are plain 64-bit numbers.
+NO_ID = -(1 << 63)
+
+
+def plain_id() -> Column:
+    """doc_id without NULLs, so that no id is turned into a floating-point number on its way to Python."""
+    return F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id")
+
+
+def given_id() -> Column:
+    """doc_id as it was before :func:`plain_id`."""
+    return F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id")
 
 
 class WordEncoder:

@@ -166,6 +166,15 @@ def test_mixing_keeps_all_rows(spark):
     assert mix_sources(empty, source_shares(empty, "source", "size", 1.0), "source", "size", "doc_id", 100).count() == 0
 
 
+def test_mixing_replaces_columns_of_the_same_name(spark):
+    rows = [(i, "ab"[i % 2], 10, -1, "x") for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, size long, block int, Slot string")
+    found = mix_sources(table, source_shares(table, "source", "size", 1), "source", "size", "doc_id", 50)
+    assert found.columns == ["doc_id", "source", "size", "block", "release", "deadline", "slot"]
+    assert sorted((r.doc_id, r.source, r.size) for r in found.collect()) == [row[:3] for row in rows]
+    assert {r.block for r in found.collect()} == {0, 1, 2, 3}
+
+
 def test_curve_visits_each_cell_and_steps_to_neighbours(spark):
     cells = spark.createDataFrame([(list(c),) for c in product(range(4), repeat=3)], "cell array<int>")
     rows = cells.withColumn("at", hilbert_index(F.col("cell"), 3, 2)).orderBy("at").collect()

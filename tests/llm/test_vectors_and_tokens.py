@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fathom.llm import token_files
 from fathom.llm.hash_search import nearest_by_codes
 from fathom.llm.packing import Packer, pack_documents
 from fathom.llm.token_files import TokenFile, pack, read_token_files, write_token_files
@@ -140,3 +141,28 @@ def test_packing_odd_documents(spark):
     assert all(n == total for n, total in rows.values())
     assert rows[0] == rows[1] == rows[2] == (1, 1)
     assert pack_documents(documents.where("false"), path, 1).count() == 0
+
+
+#: Missing, repeated and very large ids.
+ODD_IDS = [(None, "no id"), (7, "one two three"), (7, "four"), (7, None), (2**60 + 1, "large"), (-3, "below zero"), (None, "")]
+
+
+def test_token_files_keep_odd_ids(spark, tmp_path, monkeypatch):
+    """Files are closed after each document, so one id fills several of them."""
+    monkeypatch.setattr(token_files, "FILE_TOKENS", 1)
+    path = tokenizer_path("byte_bpe_50k.json")
+    write_token_files(spark.createDataFrame(ODD_IDS, "doc_id long, text string"), f"{tmp_path}/files", path)
+    rows = read_token_files(spark, f"{tmp_path}/files").orderBy("start").collect()
+    assert [r.doc_id for r in rows] == [None, None, -3, 7, 7, 7, 2**60 + 1]
+    assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:at]) for at in range(len(rows))]
+    library = Tokenizer.from_file(path)
+    want = sorted((str(i), library.encode(text or "", add_special_tokens=False).ids + [0]) for i, text in ODD_IDS)
+    assert sorted((str(r.doc_id), np.frombuffer(r.tokens, "<u4").tolist()) for r in rows) == want
+
+
+def test_packing_keeps_odd_ids(spark):
+    path = tokenizer_path("word_bpe_49k.json")
+    packed = pack_documents(spark.createDataFrame(ODD_IDS, "doc_id long, text string").coalesce(1), path, 1).collect()
+    library = Tokenizer.from_file(path)
+    want = sorted((str(i), library.encode(text or "", add_special_tokens=False).ids + [1]) for i, text in ODD_IDS)
+    assert sorted((str(r.doc_id), np.frombuffer(r.tokens, "<u4").tolist()) for r in packed) == want
