@@ -14,7 +14,7 @@ Conventions shared by every job here:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.columns import binomial_cdf_range
@@ -449,6 +449,28 @@ def accepted_answer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("top_accepted") / F.col("questions"))
 
 
+def language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's questions, share and rank in every month (UTC), and its change of share within a year.
+
+    All languages appear in every month from the first to the last with a question. A month without any
+    has NULL shares. Questions are counted first, so everything after that has one row per month and language.
+    """
+    asked = distinct_postings(spark, data_dir, where=src.is_question() & F.col("tags").isin(LANGUAGES) & F.col("posted_at").isNotNull())
+    month = F.trunc(utc_day(F.col("posted_at")), "month").alias("month")
+    counts = asked.groupBy(month, F.col("tags").alias("lang")).agg(F.count(F.lit(1)).alias("questions"))
+    span = counts.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL")
+    months = span.select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    every = months.select("month", F.explode(F.array(*[F.lit(name) for name in LANGUAGES])).alias("lang"))
+    found = every.join(counts, ["month", "lang"], "left").withColumn("questions", F.coalesce("questions", F.lit(0)))
+    in_month, by_time = Window.partitionBy("month"), Window.partitionBy("lang").orderBy("month")
+    total = F.sum("questions").over(in_month)
+    ranked = found.select(
+        "month", "lang", "questions", F.when(total > 0, F.col("questions") / total).alias("share"),
+        F.rank().over(in_month.orderBy(F.desc("questions"))).alias("rank"),
+    )
+    return ranked.withColumn("yearly_change", F.col("share") - F.lag("share", 12).over(by_time))
+
+
 def answer_delay_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language: answered questions and the median-of-halves quartiles of the hours
     from each question to its first answer (negative when an answer predates its
@@ -695,6 +717,19 @@ SELECT lang, count(*) AS questions, count(*) FILTER (WHERE score = best) AS top_
 FROM q JOIN a ON a.id = q.accepted_answer AND a.parent_id = q.id GROUP BY lang
 """
 
+LANGUAGE_TRENDS_SQL = _BASE_SQL + """,
+c AS (SELECT CAST(date_trunc('month', posted_at) AS DATE) AS month, lang, count(*) AS questions
+      FROM lq WHERE posted_at IS NOT NULL GROUP BY ALL),
+m AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM c),
+g AS (SELECT m.month, l.lang, coalesce(c.questions, 0) AS questions
+      FROM m CROSS JOIN langs l LEFT JOIN c ON c.month = m.month AND c.lang = l.lang),
+s AS (SELECT *, questions / nullif(sum(questions) OVER (PARTITION BY month), 0) AS share FROM g)
+SELECT s.month, s.lang, s.questions, s.share,
+       CAST(1 + (SELECT count(*) FROM g WHERE g.month = s.month AND g.questions > s.questions) AS INTEGER) AS rank,
+       s.share - y.share AS yearly_change
+FROM s LEFT JOIN s y ON y.lang = s.lang AND y.month = s.month - INTERVAL 12 MONTH
+"""
+
 ANSWER_DELAY_BY_LANGUAGE_SQL = _BASE_SQL + """,
 t AS (SELECT lq.lang, (epoch_us(min(a.posted_at)) - epoch_us(any_value(lq.posted_at))) / 3600000000.0 AS hours
       FROM lq JOIN a ON a.parent_id = lq.id GROUP BY lq.id, lq.lang),
