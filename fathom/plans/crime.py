@@ -7,6 +7,7 @@ national total rows are not agencies and are left out.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,6 +133,35 @@ def crime_surface_grid(spark: SparkSession, data_dir: str, steps: int = 50) -> D
     return regression.surface_grid(ranges, "p", "t", predicted.cast("double"), steps)
 
 
+def crime_anomalies(spark: SparkSession, data_dir: str, limit: float = 18.47) -> DataFrame:
+    """How far each report's mix of crime rates lies from the centre of all, in squared units of their spread.
+
+    The rates are those of homicides, rapes, assaults and robberies. One in a thousand normally distributed reports
+    lies beyond ``limit``. Distances are NULL where the rates' covariance matrix has no inverse. One aggregate gives
+    the centre and the matrix.
+    """
+    crimes = ["homicides", "rapes", "assaults", "robberies"]
+    complete = F.col("population") > 0
+    for name in crimes:
+        complete = complete & F.col(name).isNotNull()
+    rates = agency_reports(spark, data_dir, where=complete).select(
+        "report_year", "agency_code", *[(F.col(name) / F.col("population")).alias(name) for name in crimes]
+    )
+    pairs = [F.covar_pop(a, b) for a in crimes for b in crimes]
+    found = rates.agg(*[F.avg(name) for name in crimes], *pairs).first()
+    distance = F.lit(None).cast("double")
+    if found[0] is not None:
+        centre, spread = found[:4], np.array(found[4:]).reshape(4, 4)
+        scale = np.sqrt(np.diag(spread))
+        # Judged by correlations, so that the unit of the rates doesn't matter.
+        related = spread / np.outer(scale, scale) if scale.all() else np.zeros((4, 4))
+        if np.linalg.matrix_rank(related, tol=1e-10, hermitian=True) == 4:
+            inverse = np.linalg.inv(related)
+            off = [(F.col(name) - c) / s for name, c, s in zip(crimes, centre, scale.tolist(), strict=True)]
+            distance = sum(off[i] * off[j] * float(inverse[i, j]) for i in range(4) for j in range(4))
+    return rates.select("report_year", "agency_code", distance.alias("distance")).withColumn("is_anomaly", F.col("distance") > limit)
+
+
 def violent_totals_by_jurisdiction(spark: SparkSession, data_dir: str, year: int = FIT_YEAR) -> DataFrame:
     """Total violent crimes per trimmed jurisdiction name for one year."""
     rows = agency_reports(spark, data_dir, where=F.col("report_year") == year)
