@@ -35,13 +35,18 @@ from fathom.sources.tables import SCHEMAS
 DUMP_STOP_WORDS = ["the"]
 
 
+def _arriving(source_dir: str, name: str) -> str:
+    """The pattern of a table's files, ``<name>.parquet`` or ``<name>-*.parquet``. Each may be a folder of files."""
+    return f"{source_dir.rstrip('/')}/{name}{{,-*}}.parquet"
+
+
 def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files of table ``name`` arriving in ``source_dir``
-    (files ``<name>.parquet`` or ``<name>-*.parquet``), in file order."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}{{,-*}}.parquet")
+    (files or folders ``<name>.parquet`` or ``<name>-*.parquet``), in file order."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(_arriving(source_dir, name))
 
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"

@@ -170,6 +170,17 @@ def test_a_second_call_continues_its_run(spark, data_root, tmp_path, job):
     assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
 
 
+@pytest.mark.parametrize("job", [streams.open_questions_stream])
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path, job):
+    """Spark writes a table as a folder of part files, whose names don't tell the table."""
+    sf = os.path.join(data_root, "sf0.001")
+    name = "page_lines" if job is streams.word_count_stream else "postings"
+    spark.read.parquet(os.path.join(sf, f"{name}.parquet")).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got, want = job(spark, str(tmp_path)), job(spark, sf)
+    assert want.count() > 0
+    assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
 @pytest.mark.parametrize("order", [1, -1])
 def test_late_answers_take_questions_off_the_list(spark, tmp_path, order):
     """One file per row, in both orders: an answer may come before or after its question."""
