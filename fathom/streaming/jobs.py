@@ -21,6 +21,8 @@ names another provider.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -120,7 +122,8 @@ def word_count_stream(spark: SparkSession, data_dir: str, run_dir: str | None =
     run = run_dir or new_run_dir(spark, "word_count_stream")
     # The dump is one file here: spread its lines over the cores unless the source
     # already holds at least as many files.
-    files = spark.read.schema(SCHEMAS["page_lines"]).option("pathGlobFilter", "page_lines{,-*}.parquet").parquet(data_dir).inputFiles()
+    stored = spark.read.schema(SCHEMAS["page_lines"]).option("recursiveFileLookup", True).parquet(data_dir).inputFiles()
+    files = [path for path in stored if re.search(r"/page_lines(-[^/]*)?\.parquet(/|$)", path)]
     cores = spark.sparkContext.defaultParallelism
     spread_to = cores if len(files) < cores else None
     _run(start_word_count(spark, data_dir, f"{run}/counts", f"{run}/checkpoint", partitions=spread_to), None)

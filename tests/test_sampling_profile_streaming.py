@@ -170,7 +170,7 @@ def test_a_second_call_continues_its_run(spark, data_root, tmp_path, job):
     assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
 
 
-@pytest.mark.parametrize("job", [streams.open_questions_stream, streams.postings_dedupe_stream, streams.questions_per_hour_stream])
+@pytest.mark.parametrize("job", [streams.open_questions_stream, streams.postings_dedupe_stream, streams.questions_per_hour_stream, streams.word_count_stream])
 def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path, job):
     """Spark writes a table as a folder of part files, whose names don't tell the table."""
     sf = os.path.join(data_root, "sf0.001")
