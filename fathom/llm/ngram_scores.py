@@ -1,6 +1,7 @@
-"""Scores of texts under a word trigram model that is learned from the same table.
+"""Scores of texts under a word n-gram model that is learned from the same table.
 
-Every token becomes one event: its context, the word before that, and the token itself. Events meet by
+Every token becomes one event: its context, which is the two words before it, the word before those, and the
+token itself. A single frequent word so is no context, and the model is the same whatever the corpus' size. Events meet by
 context, in shards of bounded size, where the learning texts' events are counted into a trie and all
 events are looked up in it. So the model is never in one place, however large the corpus.
 
@@ -33,7 +34,8 @@ CHUNK_TOKENS, SHARD_TOKENS = 1 << 19, 1 << 20
 KNOWN_WORDS = 1 << 16
 #: What each seen n-gram gives up for unseen ones.
 DISCOUNT = 0.75
-JOINED = U64(1 << 63)
+#: Marks the number of a pair of words. The upper half of its hash tells pairs apart inside a shard.
+PAIR = U64(1 << 63)
 
 
 class _Hashes(dict):
@@ -80,16 +82,12 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Values as places in the list of those that occur, compressed."""
-    kinds, places = np.unique(values, return_inverse=True)
-    places = places.astype(np.min_scalar_type(len(kinds)))
-    return zstandard.compress(np.array([len(kinds)], U64).tobytes() + kinds.astype(U64).tobytes() + places.tobytes(), 1)
+    """Compressed numbers: the lowest bytes of all, then the next. Upper bytes are mostly alike."""
+    return zstandard.compress(values.astype(U64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    plain = zstandard.decompress(packed)
-    n = int(np.frombuffer(plain, U64, 1)[0])
-    return np.frombuffer(plain, U64, n, 8)[np.frombuffer(plain, np.min_scalar_type(n), -1, 8 + 8 * n)]
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view(U64).ravel()
 
 
 class Coded:
@@ -172,8 +170,8 @@ class ContextTrie:
 class Vocabulary:
     """What every task knows: the counts of the commonest words, all totals and how to deal out the events.
 
-    Its size is bounded by ``KNOWN_WORDS``. A common word's place among them, from 1, stands for it in the
-    events, which keeps these short.
+    Its size is bounded by ``KNOWN_WORDS``. A common word's place among them, from 1 for
+    the commonest, stands for it in the events, which keeps these short.
     """
 
     def __init__(self, words: DataFrame):
@@ -182,12 +180,11 @@ class Vocabulary:
         self.learned, distinct = total
         tokens = words.where("word = -1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
         self.shards = tokens // SHARD_TOKENS + 1
-        best = learned.orderBy(F.desc(F.col("word") == END), F.desc("n"), "word").limit(KNOWN_WORDS).toPandas().sort_values("word")
-        self.words = best["word"].to_numpy(U64)
+        best = learned.orderBy(F.desc(F.col("word") == END), F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+        order = np.argsort(best["word"].to_numpy())
+        self.words, self.ranks = best["word"].to_numpy(U64)[order], order + 1
         #: By place; 0 is for all other words.
         self.counts = np.concatenate([[0], best["n"].to_numpy(np.int64)])
-        #: Too common to be a context alone.
-        self.hot = self.counts > SHARD_TOKENS // 8
         #: The logarithm that every word's probability has below the line.
         self.whole = float(np.log10(self.learned + distinct + 1))
         #: Inside a shard words are told apart by fewer bits, but enough for all of them.
@@ -199,7 +196,7 @@ class Vocabulary:
         if not len(self.words):
             return np.zeros(len(wanted), np.int64)
         at = np.minimum(np.searchsorted(self.words, wanted), len(self.words) - 1)
-        return np.where(self.words[at] == wanted, at + 1, 0)
+        return np.where(self.words[at] == wanted, self.ranks[at], 0)
 
 
 #: ``texts`` are places in the chunk. A row without events has what the common words tell about the chunk's texts.
@@ -219,7 +216,9 @@ def _pressed(values: np.ndarray, kind: type) -> bytes:
 
 
 def _events(batches: Iterator[pd.DataFrame], vocabulary: Vocabulary) -> Iterator[pd.DataFrame]:
-    """The events of each chunk by shard, and one row with what the common words tell about its texts."""
+    """The events of each chunk by shard, and one row with what the common words tell about its texts.
+
+    A word that is not common has one more event, with itself as the context and nothing after it, which counts it."""
     before, after, rare = np.full(3, BEGIN, U64), np.full(1, END, U64), U64(vocabulary.rare)
     for keys, texts in _batched(batches):
         flat = np.concatenate([part for text in texts for part in (before, text, after)])
@@ -231,13 +230,15 @@ def _events(batches: Iterator[pd.DataFrame], vocabulary: Vocabulary) -> Iterator
         common = place[at] > 0
         base = np.bincount(doc[common], np.log10(vocabulary.counts[place[at[common]]] + 1), len(texts))
 
-        near, far, word = np.where(place > 0, place.astype(U64), flat)[at - 1], short[at - 2], short[at]
-        hot = vocabulary.hot[place[at - 1]]
-        joined = at[hot]
-        both = (flat[joined - 2] * U64(0x9E3779B97F4A7C15) ^ flat[joined - 1]) * U64(0xC2B2AE3D27D4EB4F)
-        near[hot], far[hot] = both ^ (both >> U64(32)) | JOINED, short[joined - 3]
+        pair = (flat[at - 2] * U64(0x9E3779B97F4A7C15) ^ flat[at - 1]) * U64(0xC2B2AE3D27D4EB4F)
+        pair ^= pair >> U64(32)
+        own = flat[at[~common]]
+        nothing = np.zeros(len(own), U64)
+        near = np.concatenate([pair >> U64(32) | PAIR, own])
+        far, word = np.concatenate([short[at - 3], nothing]), np.concatenate([short[at], nothing])
         text = (doc * 2 + (keys[doc] & 1)).astype(U64)
-        shard = near % U64(vocabulary.shards)
+        text = np.concatenate([text, text[~common]])
+        shard = np.concatenate([pair, own]) % U64(vocabulary.shards)
         order = np.argsort(shard, kind="stable")
         found, first = np.unique(shard[order], return_index=True)
         # The same texts in the same order always make the same chunk.
@@ -247,8 +248,8 @@ def _events(batches: Iterator[pd.DataFrame], vocabulary: Vocabulary) -> Iterator
             "n_tokens": _pressed(tokens, np.int64), "n_known": _pressed(np.bincount(doc[common], minlength=len(texts)), np.int64),
             "base": _pressed(base, np.float64),
         }]
-        for number, own in zip(found, np.split(order, first[1:]), strict=True):
-            packed = {name: _packed(values[own]) for name, values in (("near", near), ("far", far), ("word", word), ("texts", text))}
+        for number, inside in zip(found, np.split(order, first[1:]), strict=True):
+            packed = {name: _packed(values[inside]) for name, values in (("near", near), ("far", far), ("word", word), ("texts", text))}
             rows.append({"shard": int(number), "chunk": chunk, "packets": -1} | packed)
         yield _rows(EVENTS, rows)
 
@@ -268,11 +269,13 @@ def _scored_shard(parts: list[tuple], vocabulary: Vocabulary) -> Iterator[pd.Dat
     logs[learn], new[learn], seen[learn] = trie.learned
     logs[~learn], new[~learn], seen[~learn] = trie.score(near[~learn], far[~learn], word[~learn])
     del trie, far
+    # Events that only count a word have no probability.
+    counting = near < PAIR
+    logs[counting], new[counting] = 0, False
     common = word[new] < vocabulary.rare
     own = np.where(common, word[new], 0).astype(np.int64)
     logs[new] += np.log10(vocabulary.counts[own] + 1) - vocabulary.whole
-    # A rare word's own count is that of its events as a context.
-    rare = (near < JOINED) & (near > len(vocabulary.words)) & (seen > 0)
+    rare = counting & (seen > 0)
     sums = {"n_known": (rare, np.int64), "base": (np.where(rare, np.log10(seen + 1), 0.0), np.float64), "score": (logs, np.float32)}
     answers = {"chunk": chunks, "packets": -1}
     for name, (values, kind) in sums.items():
@@ -335,8 +338,8 @@ def score_documents(documents: DataFrame, learn: Column) -> DataFrame:
     A text's tokens are its words, cut at ASCII white space with A-Z as a-z, and one end. Gives doc_id with n_tokens;
     n_known, the tokens that were learned; train_tokens, the number of learned ones; base_score, the logarithm
     (base 10) of the text's probability by single words with one added to each count; and score, that by the
-    trigram model. A context is the word before a token; a very frequent word counts as a context only together
-    with the word before it, which keeps shards small. The probabilities of all tokens after a context add up to one
+    n-gram model: what follows the three words before a token, smoothed by what follows the last two, and that by
+    single words. The probabilities of all tokens after a context add up to one
     at most. NULL texts are empty. Repeated rows and NULL ids are scored like any other. Where ``learn`` is NULL
     nothing is learned. Other columns are ignored.
 

@@ -38,7 +38,7 @@ def test_packed_bits(width):
     assert (unpack_bits(pack_bits(values, width), width, places) == values[places]).all()
 
 
-def _plain_scores(rows, hot=()):
+def _plain_scores(rows):
     """The same model with dictionaries and exact probabilities."""
     texts = {i: re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + ["</s>"] for i, (_, text, _) in enumerate(rows)}
     learned = [texts[i] for i, row in enumerate(rows) if row[2]]
@@ -48,7 +48,7 @@ def _plain_scores(rows, hot=()):
     def events(text):
         full = ["<s>"] * 3 + text
         for a, b, c, word in zip(full, full[1:], full[2:], full[3:]):
-            yield ((b, c), a, word) if c in hot else (c, b, word)
+            yield (b, c), a, word
 
     long, short = Counter(), Counter()
     for text in learned:
@@ -95,10 +95,7 @@ def test_scores_equal_plain_counting(spark, monkeypatch, known_words, shard_toke
     rows += [(200, None, True), (201, "", False), (202, "\u00a0 a\x0bb\x1cc  D", True), (None, "the lost", False), (3, rows[3][1], True), (3, rows[3][1], True)]
     table = spark.createDataFrame([(*row, 0) for row in rows], SCHEMA).repartition(3)
     found = score_documents(table, F.col("learn")).collect()
-    counts = Counter(w for _, text, learn in rows if learn for w in (text or "").lower().split(" "))
-    # The end of a text is always among the known words.
-    hot = {w for w, n in counts.most_common(known_words - 1) if n > shard_tokens // 8}
-    want = {(row[0], row[1]): values for row, values in zip(rows, _plain_scores(rows, hot), strict=True)}
+    want = {(row[0], row[1]): values for row, values in zip(rows, _plain_scores(rows), strict=True)}
     by_id = {i: values for (i, _), values in want.items()}
     assert sorted(str(r.doc_id) for r in found) == sorted(str(row[0]) for row in rows)
     for r in found:
@@ -109,6 +106,17 @@ def test_scores_equal_plain_counting(spark, monkeypatch, known_words, shard_toke
         assert r.score == pytest.approx(score, rel=0.01, abs=0.05)
 
 
+def test_scores_do_not_depend_on_the_size_of_shards(spark, monkeypatch):
+    """A frequent word is a context like any other, whether or not its events would fill a shard."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(["the", "a", "of", "sea", "sky", "sun"], [9, 3, 3, 1, 1, 1], k=40)), i % 3 > 0, 0) for i in range(60)]
+    table, found = spark.createDataFrame(rows, SCHEMA), []
+    for tokens in (1 << 20, 300):
+        monkeypatch.setattr(ngram_scores, "SHARD_TOKENS", tokens)
+        found.append({r.doc_id: r.score for r in score_documents(table, F.col("learn")).collect()})
+    assert found[0] == pytest.approx(found[1], rel=0.01)
+
+
 def test_nothing_to_learn_and_no_rows(spark):
     table = spark.createDataFrame([(1, "a b", False, 0), (2, None, None, 0)], SCHEMA)
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.base_score, r.score) for r in score_documents(table, F.col("learn")).collect()) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
