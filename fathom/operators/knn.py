@@ -131,16 +131,16 @@ def _nearest_rows(train: DataFrame, queries: DataFrame, k: int, region_rows: int
             limit = min(limit, far[-1])
         return [int(n) for n in numbers[_gap(boxes, x, y) <= limit] if n != region]
 
-    columns = "qx double, qy double, found array<struct<d2 double, key long, lbl double>>, more array<int>"
+    # Arrays of numbers take a fraction of the memory of one object per row found.
+    columns = "qx double, qy double, d2 array<double>, key array<long>, lbl array<double>, more array<int>"
 
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         tree = PlaneTree(rows["px"].to_numpy(float), rows["py"].to_numpy(float), rows["key"].to_numpy())
         keys, labels, out = rows["key"].to_numpy(), rows["lbl"].to_numpy(float), []
         for x, y, region, first in zip(queries["qx"], queries["qy"], queries["region"], queries["first"], strict=True):
             best, far = tree.nearest(x, y, k)
-            found = [{"d2": float(d), "key": int(keys[b]), "lbl": float(labels[b])} for b, d in zip(best, far, strict=True)]
-            out.append((x, y, found, visits(x, y, region, far) if first else []))
-        return pd.DataFrame(out, columns=["qx", "qy", "found", "more"])
+            out.append((x, y, far, keys[best], labels[best], visits(x, y, region, far) if first else []))
+        return pd.DataFrame(out, columns=["qx", "qy", "d2", "key", "lbl", "more"])
 
     def searched(asked: DataFrame) -> DataFrame:
         return asked.groupBy("region").cogroup(placed.groupBy("region")).applyInPandas(search, columns)
@@ -149,7 +149,7 @@ def _nearest_rows(train: DataFrame, queries: DataFrame, k: int, region_rows: int
     home = checkpointed(searched(asked))
     away = searched(home.select("qx", "qy", F.explode("more").alias("region"), F.lit(False).alias("first")))
     rank = Window.partitionBy("qx", "qy").orderBy("d2", "key")
-    near = home.unionByName(away).select("qx", "qy", F.inline("found")).withColumn("_rank", F.row_number().over(rank))
+    near = home.unionByName(away).select("qx", "qy", F.inline(F.arrays_zip("d2", "key", "lbl"))).withColumn("_rank", F.row_number().over(rank))
     return near.where(F.col("_rank") <= k).select("qx", "qy", "lbl", "_rank")
 
 
