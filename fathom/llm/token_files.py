@@ -154,7 +154,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     })
 
     documents = files.select("path", "content").mapInPandas(decode, "path string, doc_id long, place long, n_tokens long, tokens binary")
-    return documents.join(starts, "path").select(
+    # One short row per file: sending these along spares moving all tokens.
+    return documents.join(F.broadcast(starts), "path").select(
         given_id(), (F.col("file_start") + F.col("place")).alias("start"), "n_tokens", "tokens"
     )
 

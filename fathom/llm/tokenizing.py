@@ -11,6 +11,7 @@ import functools
 import os
 import re
 from array import array
+from collections.abc import Callable
 from unicodedata import normalize
 
 import regex
@@ -49,16 +50,34 @@ def given_id() -> Column:
     return F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id")
 
 
+class _Known(dict):
+    """Remembered ids by word. Words that were not met since the last :meth:`turn` but one are forgotten."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode, self.before = encode, {}
+
+    def __missing__(self, word: str) -> bytes:
+        if (ids := self.before.get(word)) is None:
+            ids = self.encode(word)
+        if len(word) <= LONGEST_KEPT:
+            self[word] = ids
+        return ids
+
+    def turn(self) -> None:
+        self.before = dict(self)
+        self.clear()
+
+
 class WordEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit bytes.
 
     ``spaced`` tells that the vocabulary has words with their leading space (byte-level BPE);
     otherwise case and white space are dropped. Strings of added tokens get those tokens' ids.
-    At most ``cache_words`` distinct words and pieces are remembered, none longer than ``LONGEST_KEPT``; the
-    cache then starts anew. More would cost memory in every Python worker and save no time.
+    About ``cache_words`` distinct words and pieces are remembered, none longer than ``LONGEST_KEPT``. Beyond
+    that, those not met lately are forgotten.
     """
 
-    def __init__(self, path: str, spaced: bool, cache_words: int = 100_000):
+    def __init__(self, path: str, spaced: bool, cache_words: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = self.tokenizer.model.tokenize
@@ -66,8 +85,13 @@ class WordEncoder:
         self.lead = " " if spaced else ""
         self.ascii_pieces = re.compile(_SPACED if spaced else _BARE, re.ASCII).findall
         self.any_pieces = regex.compile(_SPACED_ANY if spaced else _BARE_ANY).findall
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words, self.pieces = _Known(self._encode_led), _Known(self._merge_piece)
+
+    def _encode_led(self, word: str) -> bytes:
+        """Ids of a word with its lead. Plain letters are one piece."""
+        if word.isascii() and word.isalpha():
+            return self._merge_shown(_SPACE + word if self.spaced else word.lower())
+        return self._encode_word(self.lead + word)
 
     def _encode_word(self, word: str) -> bytes:
         if word.isascii():
@@ -78,22 +102,21 @@ class WordEncoder:
             pieces = self.any_pieces("".join(map(str.lower, normalize("NFC", word))))
         if len(pieces) == 1:
             return self._merge_piece(pieces[0])
-        out = []
-        for piece in pieces:
-            # A word's ids are those of the same piece with its lead, so both share their entries.
-            known, key = (self.words, piece[len(self.lead) :]) if piece.startswith(self.lead) else (self.pieces, piece)
-            if (ids := known.get(key)) is None:
-                ids = self._merge_piece(piece)
-                if len(key) <= LONGEST_KEPT:
-                    known[key] = ids
-            out.append(ids)
-        return b"".join(out)
+        # A plain word's ids are those of the same piece with its lead, so both share their entries.
+        words, lead = self.words, self.lead
+        return b"".join([
+            words[piece[len(lead) :]] if piece.startswith(lead) and piece[len(lead) :].isalpha() and piece.isascii() else self.pieces[piece]
+            for piece in pieces
+        ])
 
     def _merge_piece(self, piece: str) -> bytes:
         if piece.isascii() and piece.isprintable():
             shown = piece.replace(" ", _SPACE)
         else:
             shown = piece.encode().decode("latin-1").translate(_ALPHABET)
+        return self._merge_shown(shown)
+
+    def _merge_shown(self, shown: str) -> bytes:
         return array("I", [token.id for token in self.merge(shown)]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
@@ -102,9 +125,9 @@ class WordEncoder:
             return b""
         if _RARE_SPACE.search(text) or any(token in text for token in self.added):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if len(self.words) + len(self.pieces) > self.cache_words:
-            self.words.clear()
-            self.pieces.clear()
+        if len(self.words) + len(self.pieces) > self.cache_words // 2:
+            self.words.turn()
+            self.pieces.turn()
         if not self.spaced:
             head, words = b"", text.split()
         elif _ODD_SPACE.search(text):
@@ -112,14 +135,7 @@ class WordEncoder:
         else:
             first, *words = text.split(" ")
             head = self._encode_word(first)
-        found = list(map(self.words.get, words))
-        if None in found:
-            for at, ids in enumerate(found):
-                if ids is None:
-                    found[at] = ids = self._encode_word(self.lead + words[at])
-                    if len(words[at]) <= LONGEST_KEPT:
-                        self.words[words[at]] = ids
-        return head + b"".join(found)
+        return head + b"".join(map(self.words.__getitem__, words))
 
 
 @functools.cache

@@ -89,6 +89,18 @@ def test_encoder_equals_the_library(name, spaced):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, ascii(text)
 
 
+@pytest.mark.parametrize(("name", "spaced"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_encoder_remembers_common_words(name, spaced):
+    """Rare words push out one another, not the words that come all the time."""
+    encoder = WordEncoder(tokenizer_path(name), spaced, cache_words=50)
+    merge, merged = encoder.merge, []
+    encoder.merge = lambda piece: merged.append(piece) or merge(piece)
+    for at in range(200):
+        encoder.encode(f"{at} common rare{chr(97 + at % 26)}{chr(97 + at // 26)}")
+    assert sum("common" in piece for piece in merged) == 1
+    assert len(encoder.words) + len(encoder.words.before) < 100
+
+
 def test_any_token_of_a_file_is_found_directly():
     rng = np.random.default_rng(2)
     tokens = [rng.choice([0, 3, 255, 256, 50256, 65535, 65536, 2**32 - 1], size).astype("<u4") for size in (1, 0, 5000, 17)]
@@ -114,6 +126,20 @@ def test_token_files_round_trip(spark, tmp_path):
     assert read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_reading_token_files_moves_no_tokens(spark, tmp_path):
+    """Only the files' short heads are sent about, however large the session takes them to be."""
+    write_token_files(spark.createDataFrame([(1, "one")], "doc_id long, text string"), f"{tmp_path}/files", tokenizer_path("byte_bpe_50k.json"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = read_token_files(spark, f"{tmp_path}/files")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
 def test_packer_fills_windows_and_loses_nothing():
     rng = np.random.default_rng(3)
     packer, documents = Packer(64, 4), {}
