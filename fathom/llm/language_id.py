@@ -162,7 +162,8 @@ def identify_languages(documents: DataFrame, model: ContextModel) -> DataFrame:
                 held, size = [], 0
         return pd.DataFrame(found, columns=["lang_pred", "lang_score", "lang_bits"])
 
-    return documents.withColumn("__found", predict("text")).select(
+    # Spark copies a deterministic function into filters on its result, and so would score each text twice.
+    return documents.withColumn("__found", predict.asNondeterministic()("text")).select(
         *[F.col(f"`{c}`") for c in documents.columns if c not in ("lang_pred", "lang_score", "lang_bits")], "__found.*"
     )
 

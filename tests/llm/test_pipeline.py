@@ -37,6 +37,13 @@ def test_documents_without_any_language_label_stay(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
 
 
+def test_each_text_is_scored_once(spark):
+    docs = spark.createDataFrame([(i, text, lang, "a", 9) for i in range(3) for text, lang in (("the old house", "en"), ("das alte Haus", "de"))], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert kept.count() == 6
+
+
 def test_missing_and_repeated_ids(spark):
     texts = ["red fox runs over green hills", "seven ships sail north at dawn", "cold rain fell on empty streets", "bakers sell warm bread here daily"]
     rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[2]), (5, texts[3]), (9, texts[3]), (None, texts[3])]
