@@ -53,23 +53,33 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+UNLOAD_CONF = "spark.sql.streaming.stateStore.unloadOnCommit"
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     """Start a query with its state in RocksDB, unless the session itself names another provider.
 
+    Every loaded partition of the state keeps some files open. A query that ends with the available input closes
+    each partition after its task, unless the session says otherwise; else many partitions exceed the
+    executors' limit of open files. A query that goes on keeps them loaded for its next batch.
+
     A query copies the session's settings when it starts, so the session's own are put back. A
     checkpoint keeps the provider that it was made with."""
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    own = spark.conf.get(STATE_STORE_CONF, None)
-    if own and not own.endswith("HDFSBackedStateStoreProvider"):
-        return writer.start()
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+    own = {name: spark.conf.get(name, None) for name in (STATE_STORE_CONF, UNLOAD_CONF)}
+    wanted = {}
+    if not own[STATE_STORE_CONF] or own[STATE_STORE_CONF].endswith("HDFSBackedStateStoreProvider"):
+        wanted[STATE_STORE_CONF] = ROCKSDB_PROVIDER
+    if available_now and own[UNLOAD_CONF] is None:
+        wanted[UNLOAD_CONF] = "true"
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         return writer.start()
     finally:
-        spark.conf.set(STATE_STORE_CONF, own) if own else spark.conf.unset(STATE_STORE_CONF)
+        for name in wanted:
+            spark.conf.set(name, own[name]) if own[name] else spark.conf.unset(name)
 
 
 def _append_batch(sink_dir: str):

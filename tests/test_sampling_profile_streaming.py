@@ -153,6 +153,21 @@ def test_streams_keep_their_state_in_rocksdb(spark, data_root, tmp_path):
     assert spark.conf.get(streams.STATE_STORE_CONF, None) == before
 
 
+@pytest.mark.parametrize("job", [streams.questions_per_hour_stream])
+def test_ended_streams_leave_no_state_open(spark, tmp_path, job):
+    """Open files would add up over partitions and runs until the process may open no more."""
+    rows = [(1, i, None, None, 0, "Java", datetime(2010, 1, 1, i % 24)) for i in range(50)]
+    spark.createDataFrame(rows, streams.SCHEMAS["postings"]).write.parquet(str(tmp_path / "postings.parquet"))
+
+    def open_state():
+        folder = f"/proc/{spark._jvm.java.lang.ProcessHandle.current().pid()}/fd"
+        return {link for fd in os.listdir(folder) if "StateStoreId" in (link := os.readlink(f"{folder}/{fd}"))}
+
+    before = open_state()
+    assert job(spark, str(tmp_path)).count() > 0
+    assert not open_state() - before
+
+
 @pytest.mark.parametrize("job", [streams.word_count_stream, streams.postings_dedupe_stream, streams.questions_per_hour_stream, streams.open_questions_stream])
 def test_a_second_call_continues_its_run(spark, data_root, tmp_path, job):
     """The first call sees half of the files, the second all of them."""
