@@ -153,7 +153,7 @@ def test_streams_keep_their_state_in_rocksdb(spark, data_root, tmp_path):
     assert spark.conf.get(streams.STATE_STORE_CONF, None) == before
 
 
-@pytest.mark.parametrize("job", [streams.questions_per_hour_stream])
+@pytest.mark.parametrize("job", [streams.postings_dedupe_stream, streams.questions_per_hour_stream])
 def test_ended_streams_leave_no_state_open(spark, tmp_path, job):
     """Open files would add up over partitions and runs until the process may open no more."""
     rows = [(1, i, None, None, 0, "Java", datetime(2010, 1, 1, i % 24)) for i in range(50)]
