@@ -22,6 +22,7 @@ names another provider.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,7 +144,7 @@ def word_count_stream(spark: SparkSession, data_dir: str, run_dir: str | None =
 # --- postings ingest with de-duplication ------------------------------------
 
 
-def start_postings_dedupe(
+def _postings_dedupe(
     spark: SparkSession,
     source_dir: str,
     clean_dir: str,
@@ -151,26 +152,39 @@ def start_postings_dedupe(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
-    """Two queries over one source: valid postings de-duplicated by ``id`` into the
-    clean table, and rejected rows with their reason into the quarantine."""
+) -> Iterator[StreamingQuery]:
+    """The queries of ``start_postings_dedupe``, each started when it is asked for."""
     raw = stream_table(spark, source_dir, "postings", max_files_per_trigger)
     valid = raw.where(src.is_question() | src.is_answer()).dropDuplicates(["id"]).select(*src.POSTING_COLUMNS)
     rejected = raw.where(~(src.is_question() | src.is_answer())).select(
         *src.POSTING_COLUMNS, src.reject_reason().alias("reject_reason")
     )
-    queries = []
     for name, frame, path in (("clean", valid, clean_dir), ("quarantine", rejected, quarantine_dir)):
         writer = frame.writeStream.format("parquet").outputMode("append").option("path", path)
-        queries.append(_start(spark, writer, f"{checkpoint_dir}/{name}", available_now))
-    return queries
+        yield _start(spark, writer, f"{checkpoint_dir}/{name}", available_now)
+
+
+def start_postings_dedupe(
+    spark: SparkSession,
+    source_dir: str,
+    clean_dir: str,
+    quarantine_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Two queries over one source: valid postings de-duplicated by ``id`` into the
+    clean table, and rejected rows with their reason into the quarantine."""
+    return list(_postings_dedupe(spark, source_dir, clean_dir, quarantine_dir, checkpoint_dir, available_now, max_files_per_trigger))
 
 
 def postings_dedupe_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream the postings into a clean table keyed by id (and a quarantine) and return the clean
     table once the available input is consumed. A ``run_dir`` used before is continued."""
     run = run_dir or new_run_dir(spark, "postings_dedupe_stream")
-    for q in start_postings_dedupe(spark, data_dir, f"{run}/postings", f"{run}/quarantine", f"{run}/checkpoint"):
+    # One after the other: beside a second query, the tasks that write the shuffle crowd on fewer executors,
+    # and each of them has a file open for every shuffle partition.
+    for q in _postings_dedupe(spark, data_dir, f"{run}/postings", f"{run}/quarantine", f"{run}/checkpoint"):
         _run(q, None)
     return spark.read.parquet(f"{run}/postings")
 

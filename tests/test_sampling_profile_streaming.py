@@ -168,6 +168,20 @@ def test_ended_streams_leave_no_state_open(spark, tmp_path, job):
     assert not open_state() - before
 
 
+def test_ingest_runs_its_streams_one_after_the_other(spark, data_root, tmp_path, monkeypatch):
+    """Two at once would crowd the shuffle's tasks, with all their open files, on fewer executors."""
+    start, before, active = streams._start, len(spark.streams.active), []
+
+    def counted(*args):
+        active.append(len(spark.streams.active) - before)
+        return start(*args)
+
+    monkeypatch.setattr(streams, "_start", counted)
+    assert streams.postings_dedupe_stream(spark, os.path.join(data_root, "sf0.001"), str(tmp_path)).count() > 0
+    assert active == [0, 0]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() > 0
+
+
 @pytest.mark.parametrize("job", [streams.word_count_stream, streams.postings_dedupe_stream, streams.questions_per_hour_stream, streams.open_questions_stream])
 def test_a_second_call_continues_its_run(spark, data_root, tmp_path, job):
     """The first call sees half of the files, the second all of them."""
